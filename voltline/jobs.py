@@ -157,3 +157,23 @@ def distinct_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def conform_fact_types(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.conform_fact_types(Tables(spark, base).flow_forecast_batch)
+
+
+def import_trade_text(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Typed tape parsed from the exported text lines, written below the shared scratch folder by default."""
+    import os
+    import uuid
+
+    from voltline.session import shared_dir
+    from voltline.sources.text import import_trade_text as run_import
+
+    out = out_path or os.path.join(shared_dir(spark), f"typed-tape-{uuid.uuid4().hex}")
+    return run_import(Tables(spark, base).tape_text, out)
+
+
+def parameterized_sql(spark: SparkSession, base: str, lookback_hours: int = 24) -> DataFrame:
+    """Trades and volume per hourly delivery, from caller SQL with a bound lookback parameter."""
+    from voltline.sources.sql import TAPE_COUNT_SQL, register_market_views, run_sql
+
+    register_market_views(spark, base)
+    return run_sql(spark, TAPE_COUNT_SQL, lookback_hours)
