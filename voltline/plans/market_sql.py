@@ -133,3 +133,16 @@ SELECT trade_id, received_at,
        date_trunc('hour', received_at + INTERVAL 2 HOUR) AS deadline
 FROM trades
 """
+
+STREAM_TRADE_TAPE_SQL = f"""
+SELECT t.trade_id, c.dlvrystart AS datetime_begin, t.trade_exec_time, c.prod,
+       CAST(t.px AS DOUBLE) / 100 AS price, CAST(t.qty AS DOUBLE) / 1000 AS qt, t.received_at
+FROM trades t JOIN contracts c ON t.contract_id = c.contract_id
+WHERE c.prod = 'XBID_Hour_Power' AND c.dlvrystart >= {TRADE_CUTOFF}
+  AND t.trade_exec_time BETWEEN c.dlvrystart - INTERVAL 4 HOUR AND c.dlvrystart - INTERVAL 2 HOUR
+"""
+
+STREAM_SIGNAL_CONTEXT_SQL = f"""
+SELECT coalesce(s.datetime_begin, l.datetime_begin) AS datetime_begin, s.spot, l.pct_delta_filled, l.forecasted_delta
+FROM ({HOURLY_SPOT_SQL}) s FULL OUTER JOIN ({LOAD_FORECAST_DELTA_SQL}) l ON s.datetime_begin = l.datetime_begin
+"""

@@ -23,11 +23,12 @@ def table_path(base: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType, where: str) -> DataFrame:
     """Scan Parquet at ``path`` with ``schema``, failing if the files lack one of its columns."""
-    present = set(spark.read.parquet(path).columns)
+    present = set(spark.read.option("recursiveFileLookup", "true").parquet(path).columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{where}: missing columns {missing} in {path}")
-    return spark.read.schema(schema).parquet(path)
+    # Loads append whole folders below a table's root, so files are looked up recursively.
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
