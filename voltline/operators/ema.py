@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltline.operators.checks import require_columns
-from voltline.operators.ordered import CHUNK, N_CHUNKS
+from voltline.operators.ordered import CHUNK, N_CHUNKS, TAPE_ORDER
 
 
 def alpha(span: float) -> float:
@@ -107,7 +107,7 @@ def add_grouped_emas(
     df: DataFrame,
     spans: Mapping[str, float],
     group_col: str = "datetime_begin",
-    order_cols: Sequence[str] = ("trade_exec_time", "trade_id"),
+    order_cols: Sequence[str] = TAPE_ORDER,
     price_col: str = "price",
 ) -> DataFrame:
     """Add one EMA column per ``{output column: span}`` to chunked rows (``_chunk``, ``_n_chunks``)."""
@@ -130,7 +130,7 @@ def add_grouped_emas(
     summary_schema = T.StructType(summary_fields)
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
+        pdf = pdf.sort_values(order, kind="mergesort", na_position="last")
         prices = pdf[price_col].to_numpy(dtype="float64", na_value=np.nan)
         row = _chunk_summary(prices, spans)
         row[group_col] = pdf[group_col].iloc[0]
@@ -174,7 +174,7 @@ def add_grouped_emas(
     out_cols = [f.name for f in out_schema.fields]
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
+        pdf = pdf.sort_values(order, kind="mergesort", na_position="last")
         prices = pdf[price_col].to_numpy(dtype="float64", na_value=np.nan)
         gap_in = pdf["_gap_in"].iloc[0]
         gap_in = 0 if pd.isna(gap_in) else int(gap_in)

@@ -24,6 +24,15 @@ CHUNK = "_chunk"
 N_CHUNKS = "_n_chunks"
 DEFAULT_TARGET_ROWS = 1_000_000
 
+TAPE_ORDER = ("trade_exec_time", "trade_id", "price", "qt")
+"""Trade order within a delivery: execution time, then trade id; price and quantity only
+break ties between otherwise interchangeable copies, so every run picks the same order."""
+
+
+def ascending(cols: Sequence[str]) -> list[Column]:
+    """Ascending sort keys with NULLs last, the order used for scans and their checks alike."""
+    return [F.col(c).asc_nulls_last() for c in cols]
+
 
 def assign_chunks(
     df: DataFrame,
@@ -66,7 +75,7 @@ def chunk_running_totals(
     """
     in_chunk = (
         Window.partitionBy(group_col, CHUNK)
-        .orderBy(*order_cols)
+        .orderBy(*ascending(order_cols))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = df.withColumns({f"{n}_local": F.sum(e).over(in_chunk) for n, e in sums.items()})

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.operators.checks import require_columns
-from voltline.operators.ordered import CHUNK, chunk_running_totals
+from voltline.operators.ordered import CHUNK, TAPE_ORDER, ascending, chunk_running_totals
 
 UNITS_PER_MW = 1000
 
@@ -46,7 +46,7 @@ def add_volume_window_vwaps(
     df: DataFrame,
     windows: Mapping[str, float],
     group_col: str = "datetime_begin",
-    order_cols: Sequence[str] = ("trade_exec_time", "trade_id"),
+    order_cols: Sequence[str] = TAPE_ORDER,
     price_col: str = "price",
     qty_col: str = "qt",
 ) -> DataFrame:
@@ -76,7 +76,7 @@ def add_volume_window_vwaps(
     )
     in_chunk = (
         Window.partitionBy(group_col, CHUNK)
-        .orderBy(*order_cols)
+        .orderBy(*ascending(order_cols))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = rows.withColumn("_bar_local", F.max(F.when(F.col("_bar"), F.col("_c"))).over(in_chunk))

@@ -34,6 +34,7 @@ from voltline import schemas
 from voltline.functions import time as tfn
 from voltline.operators.ema import ewm_recursive
 from voltline.operators.series import filter_series
+from voltline.operators.ordered import TAPE_ORDER
 from voltline.operators.vwap import window_units
 from voltline.plans import market
 from voltline.plans.signals import SIGNAL_COLUMNS, SignalParams
@@ -215,7 +216,7 @@ def _pct(forecast, actual):
 
 def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
     kind = pdf["kind"]
-    trades = pdf[kind == "trade"].sort_values(["trade_exec_time", "trade_id"], kind="mergesort")
+    trades = pdf[kind == "trade"].sort_values(list(TAPE_ORDER), kind="mergesort", na_position="last")
     delivery = pdf["delivery"].iloc[0]
     deadline = delivery - pd.Timedelta(hours=2)
     trades = trades[trades["arrived"] < deadline]

@@ -106,8 +106,13 @@ def first_per_delivery(flags: DataFrame, flag: Column, payload: Sequence[str]) -
     A ``min`` over a struct led by the order columns: a partial aggregate, so a
     busy delivery contributes one candidate per map task to the shuffle.
     """
-    rest = [c for c in payload if c not in ("datetime_begin", "trade_exec_time", "trade_id")]
-    best = F.min(F.when(flag, F.struct("trade_exec_time", "trade_id", *rest))).alias("_first")
+    rest = [c for c in payload if c != "datetime_begin"]
+    key = F.struct(
+        "trade_exec_time",
+        "trade_id",
+        *(F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in ("price", "qt")),
+    )
+    best = F.min_by(F.struct(*rest), F.when(flag, key)).alias("_first")
     return (
         flags.groupBy("datetime_begin")
         .agg(best)

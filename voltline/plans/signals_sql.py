@@ -40,7 +40,7 @@ def _indicator_ctes(windows: dict[str, float], spans: dict[str, float], tape_sql
     )
     return f"""
 o AS (
-  SELECT *, row_number() OVER (PARTITION BY datetime_begin ORDER BY trade_exec_time, trade_id) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY datetime_begin ORDER BY trade_exec_time, trade_id, price NULLS LAST, qt NULLS LAST) AS rn,
          CASE WHEN qt > 0 THEN CAST(round(qt * 1000) AS BIGINT) ELSE 0 END AS q,
          (qt IS NULL OR qt < 0) AS bar
   FROM ({tape_sql})
