@@ -137,7 +137,7 @@ def add_grouped_emas(
         row[CHUNK] = int(pdf[CHUNK].iloc[0])
         return pd.DataFrame([row])[[f.name for f in summary_fields]]
 
-    multi = df.where(F.col(N_CHUNKS) > 1).select(group_col, CHUNK, *order, price_col)
+    multi = df.where(F.col(N_CHUNKS) > 1).select(*dict.fromkeys([group_col, CHUNK, *order, price_col]))
     summaries = multi.groupBy(group_col, CHUNK).applyInPandas(summarize, summary_schema)
 
     # Pass 2: the state entering each chunk, one small group per delivery.
