@@ -18,8 +18,8 @@ passes that keep every Python group small (see :mod:`ordered`):
    entering each chunk: the EMA value and the current run of unpriced rows;
 3. per chunk, the row values, starting from that state.
 
-Single-chunk deliveries skip the first two passes' work (they enter with no
-state), so for them the result is exactly the sequential pandas value.
+Deliveries that fit in one chunk (nearly all of them) skip all this: one
+grouped pass computes the sequential pandas value directly.
 """
 
 from __future__ import annotations
@@ -109,14 +109,24 @@ def add_grouped_emas(
     group_col: str = "datetime_begin",
     order_cols: Sequence[str] = TAPE_ORDER,
     price_col: str = "price",
+    state_source: DataFrame | None = None,
+    any_split: bool = True,
 ) -> DataFrame:
-    """Add one EMA column per ``{output column: span}`` to chunked rows (``_chunk``, ``_n_chunks``)."""
+    """Add one EMA column per ``{output column: span}`` to chunked rows (``_chunk``, ``_n_chunks``).
+
+    ``state_source`` (default ``df``) holds the same trades; the chunk states
+    are summarized from it, so ``df`` itself is read only once. With
+    ``any_split=False`` (no delivery has several chunks) no states are needed.
+    """
     require_columns(df, [group_col, *order_cols, price_col, CHUNK, N_CHUNKS], "grouped_ema")
     for span in spans.values():
         alpha(span)
     names = list(spans)
     order = list(order_cols)
 
+    out_schema = T.StructType(df.schema.fields + [T.StructField(n, T.DoubleType()) for n in names])
+    out_cols = [f.name for f in out_schema.fields]
+
     # Pass 1: summaries of the chunks of multi-chunk deliveries.
     summary_fields = [
         T.StructField(group_col, df.schema[group_col].dataType),
@@ -137,7 +147,8 @@ def add_grouped_emas(
         row[CHUNK] = int(pdf[CHUNK].iloc[0])
         return pd.DataFrame([row])[[f.name for f in summary_fields]]
 
-    multi = df.where(F.col(N_CHUNKS) > 1).select(*dict.fromkeys([group_col, CHUNK, *order, price_col]))
+    source = df if state_source is None else state_source
+    multi = source.where(F.col(N_CHUNKS) > 1).select(*dict.fromkeys([group_col, CHUNK, *order, price_col]))
     summaries = multi.groupBy(group_col, CHUNK).applyInPandas(summarize, summary_schema)
 
     # Pass 2: the state entering each chunk, one small group per delivery.
@@ -167,21 +178,62 @@ def add_grouped_emas(
         return pd.DataFrame(out, columns=[f.name for f in state_fields])
 
     states = summaries.groupBy(group_col).applyInPandas(carry, state_schema)
+    if not any_split:
+        states = df.sparkSession.createDataFrame([], state_schema)
+
+    # Pass 3: row values, one ordered scan over rows clustered by (delivery, chunk). Deliveries
+    # that fit in one chunk enter with no state; the others join the state entering each chunk.
+    state_cols = ["_gap_in", *(f"_y_in_{n}" for n in names)]
+    rows = df.join(states, [group_col, CHUNK], "left").select(*df.columns, *state_cols)
+    clustered = rows.repartition(group_col, CHUNK).sortWithinPartitions(
+        group_col, CHUNK, *(F.col(c).asc_nulls_last() for c in order)
+    )
+    key_cols = [group_col, CHUNK]
+
+    def scan(batches):
+        carry_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key_cols]
+            starts = np.flatnonzero(
+                np.concatenate([[True], (keys.iloc[1:].to_numpy() != keys.iloc[:-1].to_numpy()).any(axis=1)])
+            )
+            ends = np.append(starts[1:], len(pdf))
+            prices = pdf[price_col].to_numpy(dtype="float64", na_value=np.nan)
+            results = {n: np.empty(len(pdf)) for n in names}
+            for lo, hi in zip(starts, ends):
+                key = tuple(keys.iloc[lo])
+                seg = prices[lo:hi]
+                for n in names:
+                    if lo == 0 and key == carry_key:
+                        y_in, gap_in = carry[n]
+                    else:
+                        y = pdf[f"_y_in_{n}"].iloc[lo]
+                        g = pdf["_gap_in"].iloc[lo]
+                        y_in = None if pd.isna(y) else float(y)
+                        gap_in = 0 if pd.isna(g) else int(g)
+                    results[n][lo:hi] = ewm_from_state(seg, spans[n], y_in, gap_in)
+            last_key = tuple(keys.iloc[-1])
+            lo = starts[-1]
+            tail = prices[lo:]
+            carry_state = {}
+            for n in names:
+                vals = results[n][lo:]
+                valid = np.flatnonzero(~np.isnan(tail))
+                if len(valid):
+                    carry_state[n] = (float(vals[-1]), len(tail) - 1 - int(valid[-1]))
+                elif last_key == carry_key:
+                    y_prev, g_prev = carry[n]
+                    carry_state[n] = (y_prev, g_prev + len(tail))
+                else:
+                    y = pdf[f"_y_in_{n}"].iloc[lo]
+                    g = pdf["_gap_in"].iloc[lo]
+                    carry_state[n] = (None if pd.isna(y) else float(y), (0 if pd.isna(g) else int(g)) + len(tail))
+            carry_key, carry = last_key, carry_state
+            out = pdf.drop(columns=state_cols)
+            for n in names:
+                out[n] = results[n]
+            yield out[out_cols]
 
-    # Pass 3: row values per chunk.
-    rows = df.join(states, [group_col, CHUNK], "left")
-    out_schema = T.StructType(df.schema.fields + [T.StructField(n, T.DoubleType()) for n in names])
-    out_cols = [f.name for f in out_schema.fields]
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort", na_position="last")
-        prices = pdf[price_col].to_numpy(dtype="float64", na_value=np.nan)
-        gap_in = pdf["_gap_in"].iloc[0]
-        gap_in = 0 if pd.isna(gap_in) else int(gap_in)
-        for n in names:
-            y_in = pdf[f"_y_in_{n}"].iloc[0]
-            y_in = None if pd.isna(y_in) else float(y_in)
-            pdf[n] = ewm_from_state(prices, spans[n], y_in, gap_in)
-        return pdf[out_cols]
-
-    return rows.groupBy(group_col, CHUNK).applyInPandas(apply, out_schema)
+    return clustered.mapInPandas(scan, out_schema)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.operators.checks import require_columns
-from voltline.operators.ordered import CHUNK, TAPE_ORDER, ascending, chunk_running_totals
+from voltline.operators.ordered import CHUNK, N_CHUNKS, TAPE_ORDER, ascending, chunk_running_totals
 
 UNITS_PER_MW = 1000
 
@@ -42,6 +42,46 @@ def window_units(window_mw: float) -> int:
     return int(units)
 
 
+def _frame_columns(units: Mapping[str, int], group_cols: Sequence[str], price_col: str) -> dict:
+    positive = F.col("_q") > 0
+    out = {}
+    for name, w in units.items():
+        frame = Window.partitionBy(*group_cols).orderBy("_c").rangeBetween(-(w - 1), 0)
+        s_pq = F.sum(F.when(positive, F.col(price_col) * F.col("_q"))).over(frame)
+        s_q = F.sum("_q").over(frame)
+        n_null = F.sum(F.when(positive & F.col(price_col).isNull(), 1).otherwise(0)).over(frame)
+        oldest = F.min(
+            F.when(positive, F.struct((F.col("_c") - F.col("_q")).alias("s"), F.col(price_col).alias("p")))
+        ).over(frame)
+        out[name] = F.when(
+            (F.col("_c") - F.col("_c_bar") >= w) & (n_null == 0),
+            (s_pq - (s_q - F.lit(w)) * oldest["p"]) / F.lit(float(w)),
+        )
+    return out
+
+
+def _quantities(df: DataFrame, qty_col: str) -> DataFrame:
+    qt = F.col(qty_col)
+    return df.withColumns(
+        {
+            "_q": F.when(qt > 0, F.round(qt * UNITS_PER_MW).cast("long")).otherwise(F.lit(0)),
+            "_bar": qt.isNull() | (qt < 0),
+        }
+    )
+
+
+def _single_chunk(df, units, group_col, order_cols, price_col, qty_col) -> DataFrame:
+    """Deliveries that are one chunk: one shuffle by delivery, running volume, then range frames."""
+    running = (
+        Window.partitionBy(group_col)
+        .orderBy(*ascending(order_cols))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    rows = _quantities(df, qty_col).withColumn("_c", F.sum("_q").over(running))
+    rows = rows.withColumn("_c_bar", F.coalesce(F.max(F.when(F.col("_bar"), F.col("_c"))).over(running), F.lit(0)))
+    return rows.withColumns(_frame_columns(units, [group_col], price_col)).select(*df.columns, *units.keys())
+
+
 def add_volume_window_vwaps(
     df: DataFrame,
     windows: Mapping[str, float],
@@ -49,13 +89,33 @@ def add_volume_window_vwaps(
     order_cols: Sequence[str] = TAPE_ORDER,
     price_col: str = "price",
     qty_col: str = "qt",
+    any_split: bool = True,
 ) -> DataFrame:
     """Add one VWAP column per ``{output column: window in MW}`` to chunked rows.
 
-    ``df`` must carry ``_chunk`` from :func:`ordered.assign_chunks`. All windows
-    share one running-volume pass and one frame pass.
+    ``df`` must carry ``_chunk`` and ``_n_chunks`` from :func:`ordered.assign_chunks`.
+    Deliveries that fit in one chunk take a single shuffle; split deliveries
+    take the two-level path below; ``any_split=False`` states that there are
+    none, which leaves that path out of the plan.
     """
-    require_columns(df, [group_col, *order_cols, price_col, qty_col, CHUNK], "volume_window_vwap")
+    require_columns(df, [group_col, *order_cols, price_col, qty_col, CHUNK, N_CHUNKS], "volume_window_vwap")
+    units = {name: window_units(w) for name, w in windows.items()}
+    one = _single_chunk(df.where(F.col(N_CHUNKS) == 1), units, group_col, order_cols, price_col, qty_col)
+    if not any_split:
+        return one
+    many = _split_chunks(df.where(F.col(N_CHUNKS) > 1), windows, group_col, order_cols, price_col, qty_col)
+    return one.unionByName(many)
+
+
+def _split_chunks(
+    df: DataFrame,
+    windows: Mapping[str, float],
+    group_col: str = "datetime_begin",
+    order_cols: Sequence[str] = TAPE_ORDER,
+    price_col: str = "price",
+    qty_col: str = "qt",
+) -> DataFrame:
+    """Two-level VWAP for deliveries split into several chunks (see the module notes)."""
     units = {name: window_units(w) for name, w in windows.items()}
     reach = max(units.values())
     cols = df.columns
@@ -114,16 +174,5 @@ def add_volume_window_vwaps(
     )
     framed = rows.withColumn("_own", F.lit(True)).unionByName(tails, allowMissingColumns=True)
 
-    positive = F.col("_q") > 0
-    out_cols = {}
-    for name, w in units.items():
-        frame = Window.partitionBy(group_col, CHUNK).orderBy("_c").rangeBetween(-(w - 1), 0)
-        s_pq = F.sum(F.when(positive, F.col(price_col) * F.col("_q"))).over(frame)
-        s_q = F.sum("_q").over(frame)
-        n_null = F.sum(F.when(positive & F.col(price_col).isNull(), 1).otherwise(0)).over(frame)
-        oldest = F.min(F.when(positive, F.struct((F.col("_c") - F.col("_q")).alias("s"), F.col(price_col).alias("p")))).over(frame)
-        out_cols[name] = F.when(
-            (F.col("_c") - F.col("_c_bar") >= w) & (n_null == 0),
-            (s_pq - (s_q - F.lit(w)) * oldest["p"]) / F.lit(float(w)),
-        )
+    out_cols = _frame_columns(units, [group_col, CHUNK], price_col)
     return framed.withColumns(out_cols).where(F.col("_own")).select(*cols, *units.keys())

@@ -24,6 +24,7 @@ from voltline.operators.ema import add_grouped_emas
 from voltline.operators.ordered import CHUNK, DEFAULT_TARGET_ROWS, N_CHUNKS, assign_chunks
 from voltline.operators.vwap import add_volume_window_vwaps
 from voltline.plans import market
+from voltline.session import materialize
 
 SIGNAL_COLUMNS = [f.name for f in schemas.SIGNALS.fields]
 FLAG_COLUMNS = [f.name for f in schemas.SIGNAL_FLAGS.fields]
@@ -56,9 +57,12 @@ def add_indicators(
     Deliveries are cut into chunks of about ``chunk_rows`` rows once, and both
     indicators reuse that cut.
     """
-    chunked = assign_chunks(tape, "datetime_begin", "trade_exec_time", chunk_rows)
-    with_vwap = add_volume_window_vwaps(chunked, windows) if windows else chunked
-    with_ema = add_grouped_emas(with_vwap, spans) if spans else with_vwap
+    # Many steps below read the chunked tape, so it is computed once and its lineage cut.
+    chunked = materialize(assign_chunks(tape, "datetime_begin", "trade_exec_time", chunk_rows), "chunked-tape")
+    # One tiny read of the materialized table: are any deliveries split into several chunks?
+    any_split = chunked.where(F.col(N_CHUNKS) > 1).limit(1).count() > 0
+    with_vwap = add_volume_window_vwaps(chunked, windows, any_split=any_split) if windows else chunked
+    with_ema = add_grouped_emas(with_vwap, spans, state_source=chunked, any_split=any_split) if spans else with_vwap
     return with_ema.drop(CHUNK, N_CHUNKS)
 
 

@@ -8,7 +8,10 @@ splits skewed shuffle partitions, so it must stay enabled.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,12 +58,28 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared scratch folder.
 
-    Jobs that must cut lineage or stage a table write below this folder, never
-    into a machine-local temporary directory.
+    This is ``spark.checkpoint.dir`` when the cluster names one, else a
+    ``voltline-scratch`` folder below ``spark.sql.warehouse.dir`` (where the
+    cluster keeps managed tables). Jobs that must cut lineage or stage a table
+    write below it, never into a machine-local temporary directory.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for staging")
-    return path
+    if path:
+        return path
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "voltline-scratch")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for an intermediate that many later steps read.
+
+    The rows are written as a Parquet table below :func:`shared_dir` and read
+    back, so the later steps neither recompute the inputs nor depend on any
+    executor's memory. (A reliable ``checkpoint()`` of an uncached frame would
+    compute it twice.)
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
