@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from voltline import schemas
 from voltline.functions import time as tfn
 from voltline.operators.ema import ewm_recursive
+from voltline.operators.grouped import apply_sorted_groups
 from voltline.operators.series import filter_series
 from voltline.operators.ordered import TAPE_ORDER
 from voltline.operators.vwap import window_units
@@ -112,7 +113,7 @@ def load_steps(load_forecast: DataFrame, load_actual: DataFrame, params: SignalP
                 F.lit(side).alias("side"),
             )
         )
-    return sides[0].unionByName(sides[1]).groupBy("hour").applyInPandas(_load_steps_of_hour, _LOAD_STEP)
+    return apply_sorted_groups(sides[0].unionByName(sides[1]), ["hour"], _load_steps_of_hour, _LOAD_STEP)
 
 
 def _spot_steps_of_hour(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -149,7 +150,7 @@ def spot_steps(day_ahead: DataFrame, params: SignalParams) -> DataFrame:
         F.col("row_insert_datetime").alias("ins"),
         "fact_value",
     )
-    return rows.groupBy("hour").applyInPandas(_spot_steps_of_hour, _SPOT_STEP)
+    return apply_sorted_groups(rows, ["hour"], _spot_steps_of_hour, _SPOT_STEP)
 
 
 # --- Indicators over one visible tape (numpy) ------------------------------------------------
@@ -381,7 +382,7 @@ def replay_live_signals(
         "delivery", F.lit("load").alias("kind"), "hour", "at", "forecast", "actual"
     )
     both = trade_rows.unionByName(spot_rows, allowMissingColumns=True).unionByName(load_rows, allowMissingColumns=True)
-    return both.groupBy("delivery").applyInPandas(lambda pdf: _replay_delivery(pdf, p), LIVE_SIGNAL)
+    return apply_sorted_groups(both, ["delivery"], lambda pdf: _replay_delivery(pdf, p), LIVE_SIGNAL)
 
 
 def deadline_expiry(
