@@ -256,6 +256,24 @@ def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
     prices = trades["price"].to_numpy(dtype="float64", na_value=np.nan)
     qts = trades["qt"].to_numpy(dtype="float64", na_value=np.nan)
     arrived = np.array([pd.Timestamp(v).value for v in trades["arrived"]], dtype=np.int64)
+
+    def indicators(px, qx):
+        return (
+            vwap_array(px, qx, p.short_window),
+            vwap_array(px, qx, p.long_window),
+            ewm_recursive(px, p.ema_short_span),
+            ewm_recursive(px, p.ema_long_span),
+        )
+
+    def flagged(ind, s):
+        v_short, v_long, e_short, e_long = ind
+        with np.errstate(invalid="ignore"):
+            return np.flatnonzero((v_short > v_long + p.threshold) & (v_short > s) & (e_short > e_long))
+
+    # When the arrived trades are a prefix of the execution order, their indicators are those of the
+    # whole tape cut to that prefix (each value depends only on earlier trades), so compute them once.
+    whole = indicators(prices, qts)
+    whole_hits: dict[float, np.ndarray] = {}
     last_key = None
     for t_ns in sorted(instants):
         has_row, measures = load_measures(t_ns)
@@ -266,18 +284,20 @@ def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
         if s is None:
             continue
         vis = arrived <= t_ns
-        key = (int(vis.sum()), s)
+        m = int(vis.sum())
+        key = (m, s)
         if key == last_key:
             continue
         last_key = key
-        px, qx = prices[vis], qts[vis]
-        v_short = vwap_array(px, qx, p.short_window)
-        v_long = vwap_array(px, qx, p.long_window)
-        e_short = ewm_recursive(px, p.ema_short_span)
-        e_long = ewm_recursive(px, p.ema_long_span)
-        with np.errstate(invalid="ignore"):
-            flag = (v_short > v_long + p.threshold) & (v_short > s) & (e_short > e_long)
-        hits = np.flatnonzero(flag)
+        if vis[:m].all():
+            if s not in whole_hits:
+                whole_hits[s] = flagged(whole, s)
+            hits = whole_hits[s][whole_hits[s] < m]
+            v_short, v_long, e_short, e_long = (a[:m] for a in whole)
+        else:
+            ind = indicators(prices[vis], qts[vis])
+            hits = flagged(ind, s)
+            v_short, v_long, e_short, e_long = ind
         if len(hits) == 0:
             continue
         k = hits[0]

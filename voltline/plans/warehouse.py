@@ -132,22 +132,28 @@ def _append_batches(
     base: dt.datetime,
     batch_col: str | None = "batch_id",
 ) -> dict[int, int]:
-    """Append staged rows to the target, one load per batch in batch order, each stamped later than the last."""
-    counts: dict[int, int] = {}
+    """Append staged rows to the target: one folder per batch, stamped later than the batch before.
+
+    The batches are written by one job (one folder ``load-<id>/batch=<n>`` each),
+    so the table ends as if each batch had been loaded in order, without one
+    job per batch. Returns the appended row count per batch, also logged.
+    """
     if batch_col is None:
-        batches = [None]
-    else:
-        batches = [r[0] for r in staged.select(batch_col).distinct().orderBy(batch_col).collect()]
-    for i, b in enumerate(batches):
-        rows = staged if b is None else staged.where(F.col(batch_col) == F.lit(b))
-        stamp = base + dt.timedelta(seconds=i)
-        out = rows.withColumn("row_insert_datetime", F.lit(stamp).cast(T.TimestampType()))
-        if "row_update_datetime" in target_columns and "row_update_datetime" not in rows.columns:
-            out = out.withColumn("row_update_datetime", F.lit(None).cast(T.TimestampType()))
-        out.select(*target_columns).write.mode("append").parquet(target_path)
-        n = rows.count()
-        counts[b] = n
-        log.info("loaded %s rows of batch %s into %s", n, b, target_path)
+        staged = staged.withColumn("_batch", F.lit(0).cast("long"))
+        batch_col = "_batch"
+    counts = {r[0]: r[1] for r in staged.groupBy(batch_col).count().collect()}
+    order = sorted(counts)
+    stamps = spark.createDataFrame(
+        [(b, i, base + dt.timedelta(seconds=i)) for i, b in enumerate(order)],
+        f"{batch_col} bigint, _load bigint, row_insert_datetime timestamp",
+    )
+    out = staged.drop("row_insert_datetime").join(F.broadcast(stamps), batch_col, "inner")
+    if "row_update_datetime" in target_columns and "row_update_datetime" not in out.columns:
+        out = out.withColumn("row_update_datetime", F.lit(None).cast(T.TimestampType()))
+    folder = os.path.join(target_path, f"load-{uuid.uuid4().hex}")
+    out.select(*target_columns, "_load").write.partitionBy("_load").parquet(folder)
+    for b in order:
+        log.info("loaded %s rows of batch %s into %s", counts[b], b, target_path)
     return counts
 
 
