@@ -8,11 +8,20 @@ in :mod:`voltline.plans.warehouse`; the read-only jobs are here.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import market, signals, warehouse
+from voltline.plans import market, replay, signals, warehouse
+from voltline.session import shared_dir
+from voltline.sources.sql import TAPE_COUNT_SQL, register_market_views, run_sql
 from voltline.sources.tables import Tables
+from voltline.sources.text import import_trade_text as run_import
+from voltline.streaming import context
+from voltline.streaming.feeds import read_feed
+from voltline.streaming.trade_tape import start_tape_stream
 
 
 def trade_tape(spark: SparkSession, base: str) -> DataFrame:
@@ -161,56 +170,34 @@ def conform_fact_types(spark: SparkSession, base: str) -> DataFrame:
 
 def import_trade_text(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Typed tape parsed from the exported text lines, written below the shared scratch folder by default."""
-    import os
-    import uuid
-
-    from voltline.session import shared_dir
-    from voltline.sources.text import import_trade_text as run_import
-
     out = out_path or os.path.join(shared_dir(spark), f"typed-tape-{uuid.uuid4().hex}")
     return run_import(Tables(spark, base).tape_text, out)
 
 
 def parameterized_sql(spark: SparkSession, base: str, lookback_hours: int = 24) -> DataFrame:
     """Trades and volume per hourly delivery, from caller SQL with a bound lookback parameter."""
-    from voltline.sources.sql import TAPE_COUNT_SQL, register_market_views, run_sql
-
     register_market_views(spark, base)
     return run_sql(spark, TAPE_COUNT_SQL, lookback_hours)
 
 
 def replay_live_signals(spark: SparkSession, base: str) -> DataFrame:
-    from voltline.plans import replay
-
     t = Tables(spark, base)
     return replay.replay_live_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
 
 
 def stream_deadline_expiry(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries tracked but abandoned at their deadline, from the replay of the live service."""
-    from voltline.plans import replay
-
     t = Tables(spark, base)
     emitted = replay.replay_live_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
     return replay.deadline_expiry(t.trades, t.contracts, emitted)
 
 
 def _scratch(spark: SparkSession, name: str) -> str:
-    import os
-    import uuid
-
-    from voltline.session import shared_dir
-
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
 def stream_trade_tape(spark: SparkSession, base: str, work_root: str | None = None) -> DataFrame:
     """Run the tape stream over everything available in the trade feed and return the sink's rows."""
-    import os
-
-    from voltline.streaming.feeds import read_feed
-    from voltline.streaming.trade_tape import start_tape_stream
-
     root = work_root or _scratch(spark, "tape-stream")
     out = os.path.join(root, "tape")
     query = start_tape_stream(read_feed(spark, base, "trades"), Tables(spark, base).contracts, out, os.path.join(root, "checkpoint"))
@@ -220,11 +207,6 @@ def stream_trade_tape(spark: SparkSession, base: str, work_root: str | None = No
 
 def stream_signal_context(spark: SparkSession, base: str, work_root: str | None = None) -> DataFrame:
     """Run the context stream over everything available in the three context feeds; return the newest snapshot."""
-    import os
-
-    from voltline.streaming import context
-    from voltline.streaming.feeds import read_feed
-
     root = work_root or _scratch(spark, "context-stream")
     feeds = {n: read_feed(spark, base, n) for n in context.CONTEXT_SOURCES}
     query = context.start_context_stream(
