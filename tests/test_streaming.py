@@ -47,3 +47,22 @@ def test_context_stream_equals_batch_context(spark, data_dir, scratch_dir):
     ctx = jobs.stream_signal_context(spark, sf(data_dir), scratch_dir)
     spot = jobs.hourly_spot(spark, sf(data_dir))
     assert ctx.where("spot IS NOT NULL").count() == spot.count()
+
+
+def test_live_service_restart_emits_nothing_twice(spark, data_dir, scratch_dir):
+    from voltline.streaming import live
+
+    t = Tables(spark, sf(data_dir))
+    target = os.path.join(scratch_dir, "fact")
+    t.fact_signal.write.parquet(target)
+    root, ck = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "ck")
+    counts = []
+    for _ in range(2):
+        feeds = {n: read_feed(spark, sf(data_dir), n) for n in live.LIVE_SOURCES}
+        live.start_live_service(spark, feeds, t.contracts, t.dimension_members, target, root, ck).awaitTermination()
+        counts.append((live.emitted_signals(spark, root).count(), spark.read.option("recursiveFileLookup", "true").parquet(target).count()))
+    assert counts[0] == counts[1]
+    replayed = jobs.replay_live_signals(spark, sf(data_dir))
+    assert live.emitted_signals(spark, root).select("datetime_begin", "trade_id", "emitted_at").exceptAll(
+        replayed.select("datetime_begin", "trade_id", "emitted_at")
+    ).count() == 0

@@ -96,3 +96,33 @@ def test_export_lines(spark, scratch_dir):
     target = stored(spark, os.path.join(scratch_dir, "fact"))
     lines = sorted(r["line"] for r in warehouse.export_facts_csv(read_parquet(spark, target, schemas.FACT_SIGNAL, "t"), os.path.join(scratch_dir, "csv")).collect())
     assert lines[0] == "2025-01-15 12:00:00+00:00,price,10.0000000000,1003,2001,4003,5001,6001,7001,8001,2025-01-14 01:00:00+00:00,"
+
+
+FLOW_MEMBERS = [
+    (2001, "power_price_area", "HU", "10YHU-TEST-----1"),
+    (2002, "power_price_area", "RO", "10YRO-TEST-----2"),
+    (1001, "data_provider", "ENTSOE", None),
+    (4003, "granularity", "60_MIN", None),
+]
+
+
+def test_flow_loads_compare_in_single_precision(spark, scratch_dir):
+    # made-up flow forecasts: stored 244.2 in single precision; reissues differ only beyond it
+    target = os.path.join(scratch_dir, "flows")
+    spark.createDataFrame(
+        [(H1, D(2025, 1, 14, 10), 244.2, 2001, 2002, 1001, 4003, D(2025, 1, 14, 10, 1), None)],
+        schemas.FACT_POWER_FLOW_FORECAST,
+    ).write.parquet(target)
+    members = spark.createDataFrame(FLOW_MEMBERS, schemas.DIMENSION_MEMBERS)
+    incoming = spark.createDataFrame(
+        [
+            (1, H1, D(2025, 1, 15, 9), 244.2000000001, "10YHU-TEST-----1", "10YRO-TEST-----2", "ENTSOE", "60_MIN"),
+            (1, H2, D(2025, 1, 15, 9), 10.0, "10yhu-test-----1", "10YRO-TEST-----2", "ENTSOE", "60_MIN"),
+            (2, H1, D(2025, 1, 15, 10), 250.0, "10YHU-TEST-----1", "10YRO-TEST-----2", "ENTSOE", "60_MIN"),
+            (3, H1, D(2025, 1, 15, 11), 244.2, "10YHU-TEST-----1", "10YRO-TEST-----2", "ENTSOE", "60_MIN"),
+        ],
+        schemas.FLOW_FORECAST_BATCH,
+    )
+    out = warehouse.load_flow_forecasts(spark, incoming, members, target, os.path.join(scratch_dir, "st")).collect()
+    got = sorted((r["batch_id"], r["dim_power_price_area_sk_from"], round(r["fact_value"], 3)) for r in out)
+    assert got == [(1, None, 10.0), (2, 2001, 250.0), (3, 2001, 244.2)]
