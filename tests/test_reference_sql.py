@@ -35,6 +35,7 @@ CASES = {
     "batch_time_bounds": warehouse_sql.BATCH_TIME_BOUNDS_SQL,
     "distinct_labels": warehouse_sql.DISTINCT_LABELS_SQL,
     "conform_fact_types": warehouse_sql.CONFORM_FACT_TYPES_SQL,
+    "tape_bars": market_sql.TAPE_BARS_SQL,
 }
 
 

@@ -214,3 +214,8 @@ def stream_signal_context(spark: SparkSession, base: str, work_root: str | None
     )
     query.awaitTermination()
     return context.current_context(spark, os.path.join(root, "context"))
+
+
+def tape_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Fifteen-minute bars of the lead-window tape of every hourly delivery."""
+    return market.tape_bars(trade_tape(spark, base))

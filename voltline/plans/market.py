@@ -265,3 +265,29 @@ def tracking_horizon(trades: DataFrame) -> DataFrame:
         tfn.tracking_target(now).alias("target_delivery"),
         tfn.tracking_deadline(now).alias("deadline"),
     )
+
+
+def tape_bars(tape: DataFrame, bucket: str = "15 minutes") -> DataFrame:
+    """Per delivery and execution-time bucket: trades, volume, VWAP and first, last, low and high price.
+
+    The VWAP uses rows with both a price and a quantity; first and last follow
+    execution order (then trade id, then price) among priced trades. Every
+    measure is a partial aggregate, so a busy delivery costs one partial row
+    per map task and bucket.
+    """
+    require_columns(tape, ["datetime_begin", "trade_exec_time", "trade_id", "price", "qt"], "tape_bars")
+    priced = F.col("price").isNotNull()
+    order = F.when(priced, F.struct("trade_exec_time", "trade_id", "price"))
+    both = priced & F.col("qt").isNotNull()
+    return (
+        tape.groupBy("datetime_begin", F.window("trade_exec_time", bucket).start.alias("bucket_start"))
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.sum("qt").alias("volume_mw"),
+            F.try_divide(F.sum(F.when(both, F.col("price") * F.col("qt"))), F.sum(F.when(both, F.col("qt")))).alias("vwap"),
+            F.min_by("price", order).alias("first_price"),
+            F.max_by("price", order).alias("last_price"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+        )
+    )

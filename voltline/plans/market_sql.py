@@ -146,3 +146,15 @@ STREAM_SIGNAL_CONTEXT_SQL = f"""
 SELECT coalesce(s.datetime_begin, l.datetime_begin) AS datetime_begin, s.spot, l.pct_delta_filled, l.forecasted_delta
 FROM ({HOURLY_SPOT_SQL}) s FULL OUTER JOIN ({LOAD_FORECAST_DELTA_SQL}) l ON s.datetime_begin = l.datetime_begin
 """
+
+TAPE_BARS_SQL = f"""
+SELECT datetime_begin, time_bucket(INTERVAL 15 MINUTE, trade_exec_time) AS bucket_start,
+       count(*) AS trades, sum(qt) AS volume_mw,
+       CASE WHEN sum(qt) FILTER (WHERE price IS NOT NULL AND qt IS NOT NULL) = 0 THEN NULL
+            ELSE sum(price * qt) / sum(qt) FILTER (WHERE price IS NOT NULL AND qt IS NOT NULL) END AS vwap,
+       arg_min(price, struct_pack(e := trade_exec_time, i := trade_id, p := price)) FILTER (WHERE price IS NOT NULL) AS first_price,
+       arg_max(price, struct_pack(e := trade_exec_time, i := trade_id, p := price)) FILTER (WHERE price IS NOT NULL) AS last_price,
+       min(price) AS low, max(price) AS high
+FROM ({TRADE_TAPE_SQL})
+GROUP BY ALL
+"""

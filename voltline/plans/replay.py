@@ -43,7 +43,7 @@ from voltline.plans.signals import SignalParams
 LIVE_SIGNAL = T.StructType(schemas.SIGNALS.fields + [T.StructField("emitted_at", T.TimestampType())])
 LIVE_COLUMNS = [f.name for f in LIVE_SIGNAL.fields]
 
-DEFAULT_FILL_LOOKBACK_HOURS = 48
+DEFAULT_FILL_LOOKBACK_HOURS = 24 * 7
 """How far back (in delivery hours) the error fill of a replayed delivery may reach."""
 
 
