@@ -58,3 +58,24 @@ def test_parse_instant(spark, text, expected):
 def test_parse_number(spark, text, expected):
     got = spark.createDataFrame([(text,)], "s string").select(parse_number(F.col("s")).alias("x")).first()["x"]
     assert got == expected
+
+
+def test_csv_export_round_trip(spark, scratch_dir):
+    import os
+
+    from voltline.sources.text import parse_trade_text, read_tape_csv
+
+    # made-up export: a header, a repeated header line, junk and unreadable fields
+    path = os.path.join(scratch_dir, "tape_20250104_00.csv")
+    with open(path, "w") as fh:
+        fh.write("datetime_begin,trade_exec_time,prod,price,qt\n")
+        fh.write("2025-01-04 15:00:00+00,2025-01-04T12:37:32.961+00:00,XBID_Hour_Power,103.39,1.200\n")
+        fh.write("datetime_begin,trade_exec_time,prod,price,qt\n")
+        fh.write("NA,31/01/2025 14:00, XBID_Hour_Power,\"1,234.50\",n/a\n")
+    raw = read_tape_csv(spark, scratch_dir).withColumn("line_id", F.monotonically_increasing_id())
+    rows = parse_trade_text(raw).orderBy("line_id").collect()
+    assert len(rows) == 3 and {r["file_name"] for r in rows} == {"tape_20250104_00.csv"}
+    assert rows[0]["datetime_begin"] == D(2025, 1, 4, 15) and rows[0]["trade_exec_time"] == D(2025, 1, 4, 12, 37, 32, 961000)
+    assert rows[0]["price"] == 103.39 and rows[0]["qt"] == 1.2
+    assert all(r["datetime_begin"] is None and r["price"] is None for r in rows[1:])
+    assert rows[2]["prod"] == " XBID_Hour_Power"

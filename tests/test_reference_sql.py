@@ -36,6 +36,9 @@ CASES = {
     "distinct_labels": warehouse_sql.DISTINCT_LABELS_SQL,
     "conform_fact_types": warehouse_sql.CONFORM_FACT_TYPES_SQL,
     "tape_bars": market_sql.TAPE_BARS_SQL,
+    "point_in_time_load_delta": market_sql.POINT_IN_TIME_LOAD_DELTA_SQL,
+    "parameterized_sql": market_sql.PARAMETERIZED_SQL_SQL,
+    "delivery_signal": signals_sql.DELIVERY_SIGNAL_SQL,
 }
 
 

@@ -158,3 +158,15 @@ SELECT datetime_begin, time_bucket(INTERVAL 15 MINUTE, trade_exec_time) AS bucke
 FROM ({TRADE_TAPE_SQL})
 GROUP BY ALL
 """
+
+KNOWN_BY = "(row_insert_datetime IS NULL OR row_insert_datetime <= TIMESTAMPTZ '2025-01-02 00:00:00+00')"
+
+POINT_IN_TIME_LOAD_DELTA_SQL = _load_delta("", f"{LOAD_FILTER} AND datetime_begin >= {LOCAL_CUTOFF} AND {KNOWN_BY}")
+"""The load delta as known at 2025-01-02 00:00 UTC, the job's default knowledge time."""
+
+PARAMETERIZED_SQL_SQL = f"""
+SELECT c.dlvrystart AS datetime_begin, count(*) AS trades, CAST(sum(t.qty) AS DOUBLE) / 1000 AS volume_mw
+FROM trades t JOIN contracts c ON t.contract_id = c.contract_id
+WHERE c.prod = 'XBID_Hour_Power' AND c.dlvrystart >= {TRADE_CUTOFF}
+GROUP BY c.dlvrystart
+"""

@@ -123,3 +123,12 @@ SELECT datetime_begin, 'REGULATION_STATE', 1.0, 'SIGNAL_DESK', 'MAVIR', '60_MIN'
        'DIRECTION', 'BUY'
 FROM ({MOMENTUM_SIGNALS_SQL})
 """
+
+DELIVERY_SIGNAL_SQL = f"""
+WITH busiest AS (
+  SELECT datetime_begin FROM ({TRADE_TAPE_SQL}) GROUP BY datetime_begin
+  ORDER BY count(*) DESC, datetime_begin LIMIT 1
+)
+SELECT * FROM ({MOMENTUM_SIGNALS_SQL}) WHERE datetime_begin IN (SELECT datetime_begin FROM busiest)
+"""
+"""The signal of the busiest delivery hour, the job's default target."""

@@ -16,7 +16,7 @@ from voltline.sources.tables import Tables
 MARKET_TABLES = ("trades", "contracts", "day_ahead", "load_forecast", "load_actual")
 
 TAPE_COUNT_SQL = """
-SELECT c.dlvrystart AS datetime_begin, count(*) AS trades, sum(t.qty) / 1000.0 AS volume_mw
+SELECT c.dlvrystart AS datetime_begin, count(*) AS trades, CAST(sum(t.qty) AS DOUBLE) / 1000 AS volume_mw
 FROM trades t JOIN contracts c ON t.contract_id = c.contract_id
 WHERE c.prod = 'XBID_Hour_Power'
   AND c.dlvrystart >= TIMESTAMP '2025-01-01 00:00:00' - make_dt_interval(0, :lookback_hours, 0, 0)
