@@ -2,12 +2,12 @@
 
 Trades and the three context feeds arrive as one tagged stream. Each
 micro-batch stores its arrivals (epoch folders), then replays the service's
-decisions (:mod:`voltline.plans.replay`) over everything arrived so far for
+decisions (:mod:`voltline.plans.replay`) over the rows arrived so far for
 the deliveries whose deadline has not passed before this micro-batch's first
-arrival and that have not emitted yet. New signals are written once per
+arrival and that have not emitted yet; trades of expired deliveries are no
+longer read (their files are skipped by their arrival-time statistics). New signals are written once per
 epoch and published, shaped as limit-price and direction facts, through the
-change-only load into the signal fact table. Deliveries past their deadline
-are never evaluated again, so their trades stop costing anything.
+change-only load into the signal fact table.
 
 Because a signal is the earliest instant at which the arrived rows give one,
 feeding the same rows in any number of micro-batches (in arrival order) gives
@@ -57,6 +57,10 @@ def start_live_service(
             F.min(F.coalesce("received_at", "row_insert_datetime", F.lit("1970-01-01").cast("timestamp")))
         ).first()[0]
         trades = arrived(spark, arrived_root, "trades")
+        if first is not None:
+            # Open deliveries start after first + 2 h, so their lead-window trades were executed, and
+            # arrived, after first - 2 h: older arrivals belong to expired deliveries and stay unread.
+            trades = trades.where(F.col("received_at") > F.lit(first).cast("timestamp") - tfn.duration_hours(2))
         emitted = read_epochs(spark, emitted_root, replay.LIVE_SIGNAL, before_epoch=epoch_id)
         tape = replay.arrived_tape(trades, contracts, params)
         open_deliveries = tape.select("datetime_begin").distinct().join(
