@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltline import schemas
 from voltline.operators.checks import MissingColumnsError
@@ -95,3 +96,21 @@ def test_sweep_contains_default_combination(spark):
     default = [r for r in sweep if (r["short_window"], r["long_window"], r["threshold"]) == (5.0, 20.0, 5.0)]
     assert [r["trade_id"] for r in default] == [3]
     assert len({(r["short_window"], r["long_window"], r["threshold"]) for r in sweep}) == len(sweep)
+
+
+@pytest.mark.parametrize("combo", [(2, 10, 0), (5, 20, 5), (10, 40, 10), (10, 10, 5)])
+def test_sweep_equals_signal_with_same_parameters(spark, data_dir, combo):
+    import os
+
+    from voltline.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    args = (t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
+    sweep = signals.signal_parameter_sweep(*args).where(
+        (F.col("short_window") == combo[0]) & (F.col("long_window") == combo[1]) & (F.col("threshold") == combo[2])
+    )
+    params = signals.SignalParams(short_window=combo[0], long_window=combo[1], threshold=combo[2])
+    direct = signals.momentum_signals(*args, params)
+    got = sorted((r["datetime_begin"], r["trade_id"], round(r["ivwap_short"], 9)) for r in sweep.collect())
+    want = sorted((r["datetime_begin"], r["trade_id"], round(r["ivwap_5mw"], 9)) for r in direct.collect())
+    assert got == want

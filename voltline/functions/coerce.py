@@ -23,7 +23,7 @@ _INSTANT = (
 )
 
 # Accepted number layout: optional sign, digits with optional point and fraction, optional exponent.
-_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
+_NUMBER = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?$"
 _INFINITY = r"^([+-]?)(?i:inf|infinity)$"
 
 
