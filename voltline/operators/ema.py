@@ -65,6 +65,31 @@ def ewm_from_state(prices: np.ndarray, span: float, y_in: float | None, gap_in:
     return full[len(prefix):]
 
 
+def ewm_extend(prices: np.ndarray, span: float, y_in: float | None, gap_in: int) -> np.ndarray:
+    """:func:`ewm_from_state` for a few rows, stepping pandas' own recurrence in scalars.
+
+    Same arithmetic, operation by operation, as the non-adjusted EMA of pandas,
+    so the values are identical; long segments go through pandas itself.
+    """
+    if y_in is None or len(prices) > 32:
+        return ewm_from_state(prices, span, y_in, gap_in)
+    alpha_ = 1.0 / (1.0 + (span - 1) / 2.0)
+    factor = 1.0 - alpha_
+    weighted, old_wt = float(y_in), 1.0
+    for _ in range(min(int(gap_in), _gap_cap(alpha_))):
+        old_wt *= factor
+    out = np.empty(len(prices))
+    for i, cur in enumerate(prices.tolist()):
+        old_wt *= factor
+        if cur == cur:
+            if weighted != cur:
+                weighted = old_wt * weighted + alpha_ * cur
+                weighted /= old_wt + alpha_
+            old_wt = 1.0
+        out[i] = weighted
+    return out
+
+
 def _chunk_summary(prices: np.ndarray, spans: Mapping[str, float]) -> dict:
     n = len(prices)
     priced = np.flatnonzero(~np.isnan(prices))

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from voltline import schemas
 from voltline.functions import time as tfn
-from voltline.operators.ema import ewm_recursive
+from voltline.operators.ema import ewm_extend
 from voltline.operators.grouped import apply_sorted_groups
 from voltline.operators.ordered import TAPE_ORDER
 from voltline.operators.series import filter_series
@@ -154,12 +154,15 @@ def spot_steps(day_ahead: DataFrame, params: SignalParams) -> DataFrame:
 # --- Indicators over one visible tape (numpy) ------------------------------------------------
 
 
-def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float) -> np.ndarray:
-    """Volume-window VWAP at every row of one ordered delivery tape (NaN where undefined)."""
+def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int = 0) -> np.ndarray:
+    """Volume-window VWAP at every row of one ordered delivery tape (NaN where undefined).
+
+    With ``start`` only rows from ``start`` on are computed (the result holds those rows).
+    """
     w = window_units(window_mw)
     n = len(price)
-    out = np.full(n, np.nan)
-    if n == 0:
+    out = np.full(n - start, np.nan)
+    if n == start:
         return out
     bar = np.isnan(qt) | (qt < 0)
     q = np.where(~bar & (qt > 0), np.round(np.nan_to_num(qt) * 1000.0), 0.0).astype(np.int64)
@@ -173,6 +176,7 @@ def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float) -> np.ndarra
     qp = q[pos]
     pq = np.concatenate([[0.0], np.cumsum(np.where(np.isnan(pp), 0.0, pp * qp))])
     nulls = np.concatenate([[0], np.cumsum(np.isnan(pp))])
+    c, c_bar = c[start:], c_bar[start:]
     k1 = np.searchsorted(cp, c, "right") - 1
     k0 = np.searchsorted(cp, c - w + 1, "left")
     ok = (c - c_bar >= w) & (k1 >= 0) & (k0 <= k1)
@@ -193,7 +197,8 @@ class _Steps:
     def __init__(self, frame: pd.DataFrame, cols: Sequence[str]):
         frame = frame.sort_values("at", na_position="first", kind="mergesort")
         at = frame["at"]
-        self.at = np.array([np.iinfo(np.int64).min if pd.isna(v) else pd.Timestamp(v).value for v in at], dtype=np.int64)
+        # NaT is the smallest int64, which is exactly "in effect from the start".
+        self.at = at.to_numpy(dtype="datetime64[ns]").view(np.int64)
         self.values = {c: frame[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols}
 
     def value(self, t_ns: int, col: str) -> float | None:
@@ -207,6 +212,29 @@ class _Steps:
         return len(self.at) > 0 and self.at[0] <= t_ns
 
 
+def _tail_start(units: np.ndarray, first: int, reach: int) -> int:
+    """Start of the shortest tail before ``first`` that holds at least ``reach`` units (or 0)."""
+    k = 64
+    while True:
+        lo = max(0, first - k)
+        if lo == 0 or int(units[lo:first].sum()) >= reach:
+            return lo
+        k *= 4
+
+
+def _trailing_unpriced(prices: np.ndarray, first: int) -> int:
+    """How many rows right before ``first`` have no price."""
+    k = 64
+    while True:
+        lo = max(0, first - k)
+        priced = np.flatnonzero(~np.isnan(prices[lo:first]))
+        if len(priced):
+            return first - lo - int(priced[-1]) - 1
+        if lo == 0:
+            return first
+        k *= 4
+
+
 def _pct(forecast, actual):
     if forecast is None or actual is None or actual == 0:
         return None
@@ -248,32 +276,43 @@ def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
 
     first_arrival = trades["arrived"].min()
     lo, hi = pd.Timestamp(first_arrival).value, pd.Timestamp(deadline).value
-    instants = {pd.Timestamp(v).value for v in trades["arrived"]}
+    instants = set(trades["arrived"].to_numpy(dtype="datetime64[ns]").view(np.int64).tolist())
     for steps in [spot, *load_by_hour.values()]:
         instants.update(int(v) for v in steps.at[(steps.at >= lo) & (steps.at < hi)])
     prices = trades["price"].to_numpy(dtype="float64", na_value=np.nan)
     qts = trades["qt"].to_numpy(dtype="float64", na_value=np.nan)
-    arrived = np.array([pd.Timestamp(v).value for v in trades["arrived"]], dtype=np.int64)
-
-    def indicators(px, qx):
-        return (
-            vwap_array(px, qx, p.short_window),
-            vwap_array(px, qx, p.long_window),
-            ewm_recursive(px, p.ema_short_span),
-            ewm_recursive(px, p.ema_long_span),
-        )
-
-    def flagged(ind, s):
-        v_short, v_long, e_short, e_long = ind
-        with np.errstate(invalid="ignore"):
-            return np.flatnonzero((v_short > v_long + p.threshold) & (v_short > s) & (e_short > e_long))
-
-    # When the arrived trades are a prefix of the execution order, their indicators are those of the
-    # whole tape cut to that prefix (each value depends only on earlier trades), so compute them once.
-    whole = indicators(prices, qts)
-    whole_hits: dict[float, np.ndarray] = {}
-    last_key = None
+    arrived = trades["arrived"].to_numpy(dtype="datetime64[ns]").view(np.int64)
+
+    order_of_arrival = np.argsort(arrived, kind="mergesort")
+    arrival_sorted = arrived[order_of_arrival]
+    spans = (p.ema_short_span, p.ema_long_span)
+    windows = (p.short_window, p.long_window)
+    reach = max(window_units(w) for w in windows)
+    units = np.where(qts > 0, np.round(np.nan_to_num(qts) * 1000.0), 0.0).astype(np.int64)
+    v_idx = np.array([], dtype=np.int64)
+    px_v, qx_v, u_v = np.array([]), np.array([]), np.array([], dtype=np.int64)
+    ind = [np.array([]) for _ in range(4)]
+    checked, checked_spot = 0, None
+    seen = 0
     for t_ns in sorted(instants):
+        # Trades that became visible: only rows from the first insertion point on change.
+        upto = int(np.searchsorted(arrival_sorted, t_ns, "right"))
+        if upto > seen:
+            new = np.sort(order_of_arrival[seen:upto])
+            seen = upto
+            at = np.searchsorted(v_idx, new)
+            first = int(at[0])
+            v_idx = np.insert(v_idx, at, new)
+            px_v, qx_v, u_v = np.insert(px_v, at, prices[new]), np.insert(qx_v, at, qts[new]), np.insert(u_v, at, units[new])
+            # The frames of the changed rows reach back at most `reach` units of volume before them.
+            lo = _tail_start(u_v, first, reach)
+            fresh = [vwap_array(px_v[lo:], qx_v[lo:], w, first - lo) for w in windows]
+            gap = _trailing_unpriced(px_v, first)
+            for k, span in enumerate(spans):
+                prev = ind[2 + k][first - 1] if first > 0 else np.nan
+                fresh.append(ewm_extend(px_v[first:], span, None if np.isnan(prev) else float(prev), gap))
+            ind = [np.concatenate([old[:first], f]) for old, f in zip(ind, fresh)]
+            checked = min(checked, first)
         has_row, measures = load_measures(t_ns)
         delta = measures[5]
         if not has_row or delta is None or not delta < p.gate:
@@ -281,23 +320,17 @@ def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
         s = spot.value(t_ns, "spot")
         if s is None:
             continue
-        vis = arrived <= t_ns
-        m = int(vis.sum())
-        key = (m, s)
-        if key == last_key:
-            continue
-        last_key = key
-        if vis[:m].all():
-            if s not in whole_hits:
-                whole_hits[s] = flagged(whole, s)
-            hits = whole_hits[s][whole_hits[s] < m]
-            v_short, v_long, e_short, e_long = (a[:m] for a in whole)
-        else:
-            ind = indicators(prices[vis], qts[vis])
-            hits = flagged(ind, s)
-            v_short, v_long, e_short, e_long = ind
+        if s != checked_spot:
+            checked, checked_spot = 0, s
+        v_short, v_long, e_short, e_long = ind
+        with np.errstate(invalid="ignore"):
+            f = (v_short[checked:] > v_long[checked:] + p.threshold) & (v_short[checked:] > s) & (e_short[checked:] > e_long[checked:])
+        hits = np.flatnonzero(f) + checked
+        checked = len(v_idx)
         if len(hits) == 0:
             continue
+        vis = np.zeros(len(trades), dtype=bool)
+        vis[v_idx] = True
         k = hits[0]
         row = trades[vis].iloc[k]
 
