@@ -31,10 +31,13 @@ FLOAT_FACT_TABLES = (
 """Fact tables whose ``fact_value`` is stored in single precision."""
 
 
-def conformed_type(name: str, current: T.DataType, target: str, overrides: Mapping[str, str]) -> T.DataType:
-    """The column type a fact table uses for ``name``: the first matching naming rule wins."""
+def conformed_type(name: str, current: T.DataType, target: str, overrides: Mapping[str, str]) -> T.DataType | str:
+    """The column type a fact table uses for ``name``: the first matching naming rule wins.
+
+    An override is a type in SQL syntax, such as ``"int"`` or ``"decimal(20,4)"``.
+    """
     if name in overrides:
-        return T._parse_datatype_string(overrides[name])
+        return overrides[name]
     if "datetime" in name:
         return T.TimestampType()
     if name.startswith("dim_") and "_sk" in name:
@@ -68,7 +71,7 @@ def newest_revisions(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def time_bounds(df: DataFrame, time_col: str = "datetime_begin"):
-    """The smallest and largest ``time_col`` (one tiny row to the driver), or ``(None, None)``."""
+    """The smallest and largest ``time_col`` (one tiny row to the Spark driver), or ``(None, None)``."""
     row = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     return row["lo"], row["hi"]
 
@@ -118,7 +121,7 @@ def changed_in_batch_order(
     load's time) become the key's newest revisions. Rows of one batch are not
     compared with each other. The replay is sequential per key only, so keys
     are hashed into ``buckets`` groups and each group replays its keys in one
-    Python call over Arrow batches; no key's history crosses the driver.
+    Python call over Arrow batches; no key's history crosses the Spark driver.
     """
     require_columns(incoming, [batch_col, *keys, value_col], "changed_in_batch_order")
     out_schema = incoming.schema

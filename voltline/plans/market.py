@@ -40,9 +40,6 @@ LOAD_SERIES: Mapping[str, object] = {
 }
 """The grid load series the signal's gate reads: MAVIR net load."""
 
-TAPE_COLUMNS = [f.name for f in schemas.TAPE.fields]
-LOAD_DELTA_MEASURES = ["actual", "forecast", "pct_delta", "pct_delta_filled", "estimated_actual", "forecasted_delta"]
-
 
 def trade_tape(
     trades: DataFrame,

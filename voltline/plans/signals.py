@@ -170,15 +170,6 @@ def momentum_signals(
     return gated.select(*SIGNAL_COLUMNS)
 
 
-SWEEP_COLUMNS = [
-    ("short_window", T.DoubleType()),
-    ("long_window", T.DoubleType()),
-    ("ema_short_span", T.IntegerType()),
-    ("ema_long_span", T.IntegerType()),
-    ("threshold", T.DoubleType()),
-]
-
-
 def signal_parameter_sweep(
     trades: DataFrame,
     contracts: DataFrame,
