@@ -10,6 +10,7 @@ as with ``applyInPandas``, so a group must fit in one Python worker's memory.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -41,8 +42,13 @@ def apply_sorted_groups(
         ends = np.append(starts[1:], len(pdf))
         outs = [fn(pdf.iloc[lo:hi].reset_index(drop=True)) for lo, hi in zip(starts, ends) if lo < upto]
         outs = [o[cols] for o in outs if len(o)]
-        if outs:
-            yield pd.concat(outs, ignore_index=True) if len(outs) > 1 else outs[0]
+        if len(outs) == 1:
+            yield outs[0]
+        elif outs:
+            # Groups with no value in a column give all-NA columns; Arrow casts to the schema anyway.
+            with warnings.catch_warnings():
+                warnings.simplefilter("ignore", FutureWarning)
+                yield pd.concat(outs, ignore_index=True)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
