@@ -48,7 +48,8 @@ def apply_sorted_groups(
             # Groups with no value in a column give all-NA columns; Arrow casts to the schema anyway.
             with warnings.catch_warnings():
                 warnings.simplefilter("ignore", FutureWarning)
-                yield pd.concat(outs, ignore_index=True)
+                merged = pd.concat(outs, ignore_index=True)
+            yield merged
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
