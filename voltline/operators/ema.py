@@ -209,7 +209,12 @@ def add_grouped_emas(
     # Pass 3: row values, one ordered scan over rows clustered by (delivery, chunk). Deliveries
     # that fit in one chunk enter with no state; the others join the state entering each chunk.
     state_cols = ["_gap_in", *(f"_y_in_{n}" for n in names)]
-    rows = df.join(states, [group_col, CHUNK], "left").select(*df.columns, *state_cols)
+    if any_split:
+        rows = df.join(states, [group_col, CHUNK], "left").select(*df.columns, *state_cols)
+    else:
+        rows = df.withColumns(
+            {"_gap_in": F.lit(None).cast("long"), **{f"_y_in_{n}": F.lit(None).cast("double") for n in names}}
+        )
     clustered = rows.repartition(group_col, CHUNK).sortWithinPartitions(
         group_col, CHUNK, *(F.col(c).asc_nulls_last() for c in order)
     )

@@ -58,7 +58,8 @@ def assign_chunks(
         "_sec",
         (F.dense_rank().over(dense) - 1).cast("int").alias(CHUNK),
     ).withColumn(N_CHUNKS, F.max(CHUNK).over(whole) + 1)
-    return df.withColumn("_sec", sec).join(chunk_map, [group_col, "_sec"], "inner").drop("_sec")
+    joined = df.withColumn("_sec", sec).join(chunk_map, [group_col, "_sec"], "inner")
+    return joined.select(*df.columns, CHUNK, N_CHUNKS)
 
 
 def chunk_running_totals(

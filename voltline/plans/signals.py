@@ -57,13 +57,19 @@ def add_indicators(
     Deliveries are cut into chunks of about ``chunk_rows`` rows once, and both
     indicators reuse that cut.
     """
-    # Many steps below read the chunked tape, so it is computed once and its lineage cut.
-    chunked = materialize(assign_chunks(tape, "datetime_begin", "trade_exec_time", chunk_rows), "chunked-tape")
-    # One tiny read of the materialized table: are any deliveries split into several chunks?
-    any_split = chunked.where(F.col(N_CHUNKS) > 1).limit(1).count() > 0
+    # One small aggregate: does any delivery need splitting? If none does, every delivery is one
+    # chunk and the tape feeds a single chain of steps. Otherwise the chunked tape is read by many
+    # steps, so it is computed once and its lineage cut.
+    largest = tape.groupBy("datetime_begin").count().agg(F.max("count")).first()[0]
+    any_split = largest is not None and largest > chunk_rows
+    if any_split:
+        chunked = materialize(assign_chunks(tape, "datetime_begin", "trade_exec_time", chunk_rows), "chunked-tape")
+        any_split = chunked.where(F.col(N_CHUNKS) > 1).limit(1).count() > 0
+    else:
+        chunked = tape.withColumns({CHUNK: F.lit(0), N_CHUNKS: F.lit(1)})
     with_vwap = add_volume_window_vwaps(chunked, windows, any_split=any_split) if windows else chunked
     with_ema = add_grouped_emas(with_vwap, spans, state_source=chunked, any_split=any_split) if spans else with_vwap
-    return with_ema.drop(CHUNK, N_CHUNKS)
+    return with_ema.select(*tape.columns, *windows, *spans)
 
 
 def momentum_flag(v_short: Column, v_long: Column, e_short: Column, e_long: Column, spot: Column, threshold: float) -> Column:
