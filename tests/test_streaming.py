@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from voltline import jobs
 from voltline.sources.tables import Tables
 from voltline.streaming import loader
@@ -66,3 +68,54 @@ def test_live_service_restart_emits_nothing_twice(spark, data_dir, scratch_dir):
     assert live.emitted_signals(spark, root).select("datetime_begin", "trade_id", "emitted_at").exceptAll(
         replayed.select("datetime_begin", "trade_id", "emitted_at")
     ).count() == 0
+
+
+def _append_feed(spark, folder, name, rows, schema):
+    """Drop one more made-up file into a feed folder, as an upstream writer would."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_context_stream_applies_late_revisions(spark, scratch_dir):
+    from voltline import schemas
+    from voltline.streaming import context
+
+    feeds_dir = os.path.join(scratch_dir, "feeds")
+    D = dt.datetime
+    attrs = ("DA", "15_MIN", "HU", "EPEX", "EUR/MWh", "price", "ENTSOE", False)
+    load = ("MAVIR", "MAVIR", "LOAD_NET")
+    _append_feed(spark, feeds_dir, "day_ahead", [(D(2025, 1, 2, 10), 90.0, D(2025, 1, 1, 12), *attrs)], schemas.DAY_AHEAD)
+    _append_feed(spark, feeds_dir, "load_forecast", [(D(2025, 1, 2, h), 4500.0, D(2025, 1, 1, 9), *load) for h in (9, 10)], schemas.LOAD)
+    _append_feed(spark, feeds_dir, "load_actual", [(D(2025, 1, 2, 9), 5000.0, D(2025, 1, 2, 9, 30), *load)], schemas.LOAD)
+    root = os.path.join(scratch_dir, "ctx")
+    args = (os.path.join(root, "context"), os.path.join(root, "arrived"), os.path.join(root, "ck"))
+
+    def run():
+        feeds = {n: read_feed(spark, feeds_dir, n) for n in context.CONTEXT_SOURCES}
+        context.start_context_stream(spark, feeds, *args).awaitTermination()
+        return {r["datetime_begin"].hour: r for r in context.current_context(spark, args[0]).collect()}
+
+    first = run()
+    assert first[10]["pct_delta_filled"] == pytest.approx(-10.0) and first[10]["spot"] == pytest.approx(90.0)
+    # a corrected actual for 09:00 and a spot revision arrive later
+    _append_feed(spark, feeds_dir, "load_actual", [(D(2025, 1, 2, 9), 4000.0, D(2025, 1, 2, 11), *load)], schemas.LOAD)
+    _append_feed(spark, feeds_dir, "day_ahead", [(D(2025, 1, 2, 10), 100.0, D(2025, 1, 2, 8), *attrs)], schemas.DAY_AHEAD)
+    second = run()
+    assert sorted(second) == [9, 10]
+    assert second[9]["pct_delta_filled"] == pytest.approx(12.5) and second[10]["pct_delta_filled"] == pytest.approx(12.5)
+    assert second[10]["spot"] == pytest.approx(100.0)
+
+
+def test_tape_stream_adds_only_new_rows_after_restart(spark, data_dir, scratch_dir):
+    from voltline import schemas
+
+    feeds_dir = os.path.join(scratch_dir, "feeds")
+    t = Tables(spark, sf(data_dir))
+    trades = t.trades.orderBy("trade_id").collect()
+    half = len(trades) // 2
+    _append_feed(spark, feeds_dir, "trades", trades[:half], schemas.TRADES)
+    t.contracts.write.parquet(os.path.join(feeds_dir, "contracts.parquet"))
+    root = os.path.join(scratch_dir, "tape")
+    first = jobs.stream_trade_tape(spark, feeds_dir, root).count()
+    _append_feed(spark, feeds_dir, "trades", trades[half:], schemas.TRADES)
+    both = jobs.stream_trade_tape(spark, feeds_dir, root)
+    assert first <= both.count() == jobs.trade_tape(spark, sf(data_dir)).count()
