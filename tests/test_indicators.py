@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from voltline import schemas
@@ -151,3 +152,27 @@ def test_chunked_scan_equals_single_pass_on_random_tape(spark):
 def test_weighted_average_price(spark, rows, expected):
     got = market.weighted_average_price(tape(spark, rows)).first()["wap"]
     assert got == (None if expected is None else pytest.approx(expected))
+
+
+def test_results_ignore_partition_count_and_input_order(spark, data_dir):
+    import os
+
+    from voltline import jobs
+
+    base = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = jobs.signal_flags(spark, base).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = jobs.signal_flags(spark, base).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    key = ["datetime_begin", "trade_exec_time", "trade_id", "price", "qt"]
+    a = one.sort_values(key, na_position="last").reset_index(drop=True)
+    b = seven.sort_values(key, na_position="last").reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
+    shuffled = tape(spark, VWAP_EXAMPLE).orderBy(F.col("trade_id").desc()).repartition(3)
+    got = signals.add_indicators(shuffled, {"v": 5}, {}).orderBy("trade_id").toPandas()["v"].tolist()
+    for g, e in zip(got, VWAP_EXPECTED):
+        assert (e is None and math.isnan(g)) or g == pytest.approx(e)
