@@ -10,6 +10,7 @@ import pytest
 
 from voltline import jobs, schemas
 from voltline.plans import market_sql, signals_sql, warehouse_sql
+from voltline.sources import text_sql
 
 CASES = {
     "trade_tape": market_sql.TRADE_TAPE_SQL,
@@ -39,6 +40,7 @@ CASES = {
     "point_in_time_load_delta": market_sql.POINT_IN_TIME_LOAD_DELTA_SQL,
     "parameterized_sql": market_sql.PARAMETERIZED_SQL_SQL,
     "delivery_signal": signals_sql.DELIVERY_SIGNAL_SQL,
+    "import_trade_text": text_sql.IMPORT_TRADE_TEXT_SQL,
 }
 
 
