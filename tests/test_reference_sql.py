@@ -41,6 +41,7 @@ CASES = {
     "parameterized_sql": market_sql.PARAMETERIZED_SQL_SQL,
     "delivery_signal": signals_sql.DELIVERY_SIGNAL_SQL,
     "import_trade_text": text_sql.IMPORT_TRADE_TEXT_SQL,
+    "signal_parameter_sweep": signals_sql.SIGNAL_PARAMETER_SWEEP_SQL,
 }
 
 

@@ -132,3 +132,36 @@ WITH busiest AS (
 SELECT * FROM ({MOMENTUM_SIGNALS_SQL}) WHERE datetime_begin IN (SELECT datetime_begin FROM busiest)
 """
 """The signal of the busiest delivery hour, the job's default target."""
+
+
+def momentum_sql(short_window, long_window, short_span, long_span, threshold, gate=-300) -> str:
+    flags = signal_flags_sql(short_window, long_window, short_span, long_span, threshold)
+    return f"""
+SELECT f.*, l.forecasted_delta FROM (
+  SELECT {FLAG_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY datetime_begin ORDER BY trade_exec_time, trade_id, rn) AS pick
+    FROM ({flags}) WHERE signal
+  ) WHERE pick = 1
+) f JOIN ({LOAD_FORECAST_DELTA_SQL}) l USING (datetime_begin)
+WHERE l.forecasted_delta < {gate}
+"""
+
+
+def _sweep_sql(short_windows=(2, 5, 10), long_windows=(10, 20, 40), short_spans=(5,), long_spans=(20,), thresholds=(0, 5, 10)) -> str:
+    parts = []
+    for sw in short_windows:
+        for lw in long_windows:
+            for ss in short_spans:
+                for ls in long_spans:
+                    for th in thresholds:
+                        parts.append(
+                            f"SELECT {float(sw)} AS short_window, {float(lw)} AS long_window, {int(ss)} AS ema_short_span, "
+                            f"{int(ls)} AS ema_long_span, {float(th)} AS threshold, datetime_begin, trade_id, trade_exec_time, "
+                            f"price, ivwap_5mw AS ivwap_short, ivwap_20mw AS ivwap_long, ema_short, ema_long, spot, forecasted_delta "
+                            f"FROM ({momentum_sql(sw, lw, ss, ls, th)})"
+                        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SIGNAL_PARAMETER_SWEEP_SQL = _sweep_sql()
+"""Every combination of the sweep's default parameter lists, each the signal query with those parameters."""
