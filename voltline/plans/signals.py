@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltline import schemas
 from voltline.functions import time as tfn
