@@ -6,12 +6,17 @@ Each function takes ``(spark, folder)``, where the folder holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import decontaminate, near_duplicates, toxicity
+from voltline.llm import decontaminate, near_duplicates, pieces, pseudonyms, toxicity
 
 TOXIC_SCORE = 0.7
+#: Names the environment variable with the secret of the pseudonyms; without it, they are only stable, not secret.
+KEY_VARIABLE = "PSEUDONYM_KEY"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +49,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and which one document of a group to keep."""
     return near_duplicates.near_duplicate_groups(spark, table(spark, folder, "documents"))
+
+
+def pseudonym_key() -> str:
+    return os.environ.get(KEY_VARIABLE, "voltline")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with card, phone, network, date, e-mail and credential values replaced by pseudonyms."""
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), pseudonym_key())
+
+
+def piece_vocabulary() -> pieces.Vocabulary:
+    return pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives back the exact text."""
+    return encode_checked(spark, table(spark, folder, "documents")).select("row.doc_id", "n_tokens", "token_ids", "lossless")
+
+
+def encode_checked(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``row``, ``token_ids``, ``n_tokens``, and ``lossless``: decoding gives back the text (NULL as empty)."""
+    vocabulary = piece_vocabulary()
+    decoded = pieces.decode_tokens(spark, pieces.encode_texts(spark, docs, vocabulary), vocabulary)
+    return decoded.select(
+        "row", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("lossless")
+    )
