@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import decontaminate, near_duplicates, pieces, pseudonyms, toxicity
+from voltline.llm import decontaminate, near_duplicates, pieces, pseudonyms, repeated_bytes, toxicity
 
 TOXIC_SCORE = 0.7
 #: Names the environment variable with the secret of the pseudonyms; without it, they are only stable, not secret.
@@ -71,8 +71,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_checked(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``row``, ``token_ids``, ``n_tokens``, and ``lossless``: decoding gives back the text (NULL as empty)."""
-    vocabulary = piece_vocabulary()
-    decoded = pieces.decode_tokens(spark, pieces.encode_texts(spark, docs, vocabulary), vocabulary)
-    return decoded.select(
-        "row", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), (F.coalesce("row.text", F.lit("")) == F.col("decoded")).alias("lossless")
-    )
+    encoded = pieces.encode_texts(spark, docs, piece_vocabulary())
+    return encoded.select("row", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), "lossless")
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many bytes repeat a 100-byte string from earlier in the corpus, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(spark, table(spark, folder, "documents"))
+    n_removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.first)")
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")

@@ -199,15 +199,45 @@ def encode(vocabulary: Vocabulary, prints: Fingerprints, raw: np.ndarray, offset
     return pa.ListArray.from_arrays(pa.array(np.cumsum(per_text).astype(np.int32)), pa.array(pieces.astype(np.int32)))
 
 
+class Decoder:
+    """Piece bytes end to end, so that lists of ids turn into text by one gather."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        raw_bytes = set(vocabulary.byte_ids.tolist())
+        texts = [p if i in raw_bytes else p.replace(bytes([MARKER]), b" ") for i, p in enumerate(vocabulary.pieces)]
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+
+    def bytes_of(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes and byte offsets of the texts ``ids[offsets[k]:offsets[k + 1]]``, without each one's first space."""
+        lengths = self.lengths[ids]
+        data = self.data[spread(self.starts[ids], lengths)]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[offsets]
+        first = ends[:-1][np.diff(ends) > 0]
+        drop = first[data[first] == 0x20]
+        return np.delete(data, drop), ends - np.searchsorted(drop, ends)
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``row`` (a struct of all input columns) and ``token_ids``; NULL and empty texts have no tokens."""
+    """``row`` (a struct of all input columns), ``token_ids``, and ``lossless``: decoding gives back the exact text.
+
+    NULL and empty texts have no tokens.
+    """
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def start():
-        known, prints = shared.value, Fingerprints()
-        return lambda raw, offsets: [encode(known, prints, raw, offsets)]
+        known, prints, decoder = shared.value, Fingerprints(), Decoder(shared.value)
+
+        def run(raw: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+            lists = encode(known, prints, raw, offsets)
+            data, ends = decoder.bytes_of(lists.values.to_numpy(), lists.offsets.to_numpy())
+            same = [np.array_equal(data[a:b], raw[c:d]) for a, b, c, d in zip(ends, ends[1:], offsets, offsets[1:])]
+            return [lists, pa.array(same, pa.bool_())]
 
-    return map_texts(docs, text, "token_ids array<int>", start)
+        return run
+
+    return map_texts(docs, text, "token_ids array<int>, lossless boolean", start, slice_bytes=1 << 20)
 
 
 def decode_tokens(spark: SparkSession, tokens: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -216,19 +246,18 @@ def decode_tokens(spark: SparkSession, tokens: DataFrame, vocabulary: Vocabulary
     Markers become spaces and the first one is dropped. Bytes that are not UTF-8, which only
     lists that no text gives can hold, become replacement characters. NULL counts as an empty list.
     """
-    raw_bytes = set(vocabulary.byte_ids.tolist())
-    shared = spark.sparkContext.broadcast(
-        [p if i in raw_bytes else p.replace(bytes([MARKER]), b" ") for i, p in enumerate(vocabulary.pieces)]
-    )
+    shared = spark.sparkContext.broadcast(vocabulary)
     schema = T.StructType([*tokens.schema.fields, T.StructField(text, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(shared.value, dtype=object)
+        decoder = Decoder(shared.value)
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(token_ids))
-            offsets, values = lists.offsets.to_numpy(), pieces[lists.values.to_numpy(zero_copy_only=False)]
-            texts = [b"".join(values[a:b].tolist()) for a, b in zip(offsets, offsets[1:])]
-            decoded = pa.array([t.removeprefix(b" ").decode("utf-8", "replace") for t in texts], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], schema.fieldNames())
+            for lo in range(0, batch.num_rows, 256):
+                part = batch.slice(lo, 256)
+                lists = part.column(part.schema.get_field_index(token_ids)).fill_null([])
+                offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+                data, ends = decoder.bytes_of(lists.flatten().to_numpy(zero_copy_only=False), offsets)
+                texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.fieldNames())
 
     return tokens.mapInArrow(run, schema)
