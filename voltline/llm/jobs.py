@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import decontaminate, near_duplicates, pieces, pseudonyms, repeated_bytes, toxicity
+from voltline.llm import decontaminate, html_text, near_duplicates, pieces, pseudonyms, repeated_bytes, search, toxicity
 
 TOXIC_SCORE = 0.7
 #: Names the environment variable with the secret of the pseudonyms; without it, they are only stable, not secret.
@@ -80,3 +80,15 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_bytes.remove_repeated_bytes(spark, table(spark, folder, "documents"))
     n_removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.first)")
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.extract_text(spark, table(spark, folder, "pages"), html_text.fit_trees(spark))
+    return found.select("row.page_id", "row.url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches, among all documents, of every document whose id is divisible by 100."""
+    docs = table(spark, folder, "documents")
+    return search.bm25_search(spark, docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))

@@ -52,17 +52,17 @@ def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nda
                 children[key[: n + 1]] = []
                 children[key[:n]].append(key[n])
     base, check, value = [np.full(1 << 20, fill, np.int32) for fill in (0, -1, -1)]
-    check[0], free, state = 0, 1, {b"": 0}
+    check[0], free, roomy, state = 0, 1, 1, {b"": 0}
     for prefix in sorted(children, key=lambda p: (len(p), p)):
         labels = np.array(children[prefix], np.int64)
         s = state.pop(prefix)
         value[s] = keys.get(prefix, -1)
         if not len(labels):
             continue
-        # First fit: the lowest free cell for the first label that leaves room for the others.
+        # First fit for one label; several labels start where the last such set found room.
         while check[free] >= 0:
             free += 1
-        window, at = free, free - int(labels[0]) if len(labels) == 1 else -1
+        window, at = max(free, roomy), free - int(labels[0]) if len(labels) == 1 else -1
         while at < 0:
             if window + 8192 > len(check):
                 base, check, value = [np.append(a, np.full(len(a), fill, np.int32)) for a, fill in ((base, 0), (check, -1), (value, -1))]
@@ -70,7 +70,7 @@ def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nda
             places = places[places >= 0]
             fits = np.flatnonzero((check[places[:, None] + labels] < 0).all(axis=1))
             at = int(places[fits[0]]) if len(fits) else -1
-            window += 4096
+            roomy, window = window, window + 4096
         base[s] = at
         check[at + labels] = s
         for label in labels.tolist():
