@@ -185,7 +185,7 @@ def test_search_equals_scoring_every_document(spark):
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["doc_id"], round(r["score"], 6)))
     for query in [i for i, _ in docs if i % 4 == 0]:
-        terms = sorted({w for w in words[query] if df[w] > 1}, key=lambda w: (-words[query].count(w) * idf[w], number(w)))[:8]
+        terms = sorted({w for w in words[query] if df[w] > 1}, key=lambda w: (-words[query].count(w) / (words[query].count(w) + 1.2) * idf[w], number(w)))[:8]
         scored = []
         for doc, own in words.items():
             tf = [own.count(w) for w in terms]

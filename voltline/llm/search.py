@@ -54,16 +54,18 @@ def term_statistics(docs: DataFrame) -> DataFrame:
             for lo, hi, raw, offsets in text_slices(batch, "text"):
                 terms, rows = _terms(prints, raw, offsets)
                 distinct, df = np.unique(_counts(rows, terms)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None, *distinct.tolist()], pa.int64()), pa.array([hi - lo, *df.tolist()], pa.int64()), pa.array([len(terms)] + [0] * len(df), pa.int64())],
-                    ["term", "df", "words"],
-                )
+                for key, count, words in ((pa.nulls(1, pa.int64()), [hi - lo], [len(terms)]), (pa.array(distinct), df, np.zeros(len(df), np.int64))):
+                    yield pa.RecordBatch.from_arrays([key, pa.array(count, pa.int64()), pa.array(words, pa.int64())], ["term", "df", "words"])
 
     return docs.select("text").mapInArrow(run, "term bigint, df bigint, words bigint").groupBy("term").agg(F.sum("df").alias("df"), F.sum("words").alias("words"))
 
 
 def query_terms(queries: DataFrame, statistics: DataFrame, documents: int, max_terms: int) -> DataFrame:
-    """The ``max_terms`` words of each query text with the highest tf-idf weight that at least two documents hold."""
+    """The ``max_terms`` words of each query text with the highest BM25 weight that at least two documents hold.
+
+    The weight is the one of :func:`bm25_search` for a text of average length, so a word that many
+    documents hold does not win by being repeated.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints()
@@ -76,7 +78,7 @@ def query_terms(queries: DataFrame, statistics: DataFrame, documents: int, max_t
     idf = F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
     counted = queries.select("query_id", "text").mapInArrow(run, "query_id bigint, term bigint, tf bigint")
     ranked = counted.join(statistics.where("df > 1").select("term", "df"), "term").withColumn("idf", idf)
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("idf")), "term")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") / (F.col("tf") + K1) * F.col("idf")), "term")
     return ranked.withColumn("n", F.row_number().over(best)).where(F.col("n") <= max_terms).select("query_id", "term", "idf")
 
 
