@@ -66,7 +66,8 @@ def canon(df: pd.DataFrame) -> list[tuple]:
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     base = os.path.join(data_dir, folder)
-    got = getattr(jobs, name)(spark, base).toPandas()
+    arguments = {"target_delivery": "2025-01-01 09:00:00"} if name == "delivery_signal" else {}
+    got = getattr(jobs, name)(spark, base, **arguments).toPandas()
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for table in schemas.TABLES:

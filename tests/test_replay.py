@@ -18,7 +18,7 @@ EXEC = {1: D(2025, 1, 15, 8, 0), 2: D(2025, 1, 15, 8, 30), 3: D(2025, 1, 15, 9,
 PX = {1: (10000, 20000), 2: (10400, 5000), 3: (12000, 5000), 4: (14000, 5000)}
 
 
-def market(spark, arrivals, forecasts):
+def market(spark, arrivals, forecasts, known_error_at=D(2025, 1, 15, 9)):
     """Made-up market: trade arrival times by trade id, and (published, value) load forecasts for hour 12."""
     contracts = spark.createDataFrame([(1, DELIVERY, DELIVERY + dt.timedelta(hours=1), "XBID_Hour_Power")], schemas.CONTRACTS)
     trades = spark.createDataFrame(
@@ -33,8 +33,8 @@ def market(spark, arrivals, forecasts):
     def load(rows):
         return spark.createDataFrame([(t, v, ins, "MAVIR", "MAVIR", "LOAD_NET") for t, v, ins in rows], schemas.LOAD)
 
-    fc = load([(D(2025, 1, 15, 9), 4500.0, D(2025, 1, 15, 1))] + [(DELIVERY, v, ins) for ins, v in forecasts])
-    ac = load([(D(2025, 1, 15, 9), 5000.0, D(2025, 1, 15, 1))])
+    fc = load([(known_error_at, 4500.0, D(2025, 1, 15, 1))] + [(DELIVERY, v, ins) for ins, v in forecasts])
+    ac = load([(known_error_at, 5000.0, D(2025, 1, 15, 1))])
     return trades, contracts, day_ahead, fc, ac
 
 
@@ -86,3 +86,24 @@ def test_replay_matches_brute_force(spark, arrivals, forecasts, expect):
         assert got[0][name] == pytest.approx(row[name]), name
     if arrivals[2] != ON_TIME[2]:
         assert got[0]["ivwap_20mw"] == pytest.approx(106.0)
+
+
+def test_last_known_error_may_be_weeks_old(spark):
+    params = signals.SignalParams(as_of="2025-01-01 00:00:00")
+    inputs = market(spark, ON_TIME, [(D(2025, 1, 15, 1), 5400.0)], known_error_at=D(2025, 1, 2, 9))
+    (got,) = replay.replay_live_signals(*inputs, params=params).collect()
+    assert (got["trade_id"], got["emitted_at"]) == (3, D(2025, 1, 15, 9, 0, 1))
+    assert got["pct_delta_filled"] == pytest.approx(-10)
+
+
+def test_error_fill_reads_back_to_the_newest_settled_hour(spark):
+    # Hour 3 is settled by 06:00, hour 5 loses its actual again at 09:00.
+    at = lambda h: D(2025, 1, 15, h)
+    steps = [(at(1), at(2), 1.0, 1.0), (at(3), at(4), 1.0, None), (at(3), at(6), 1.0, 1.0), (at(5), at(6), 1.0, 1.0), (at(5), at(9), 1.0, 0.0)]
+    deliveries = [(at(12), at(8)), (at(7), at(3)), (at(2), at(1))]
+    found = replay.fill_hours(
+        spark.createDataFrame(steps, "hour timestamp, at timestamp, forecast double, actual double"),
+        spark.createDataFrame(deliveries, "delivery timestamp, first_arrival timestamp"),
+    )
+    starts = {r[0].hour: r[1].hour for r in found.groupBy("delivery").agg(F.min("hour")).collect()}
+    assert starts == {12: 3, 7: 1, 2: 1}

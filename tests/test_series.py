@@ -66,3 +66,19 @@ def test_forward_fill_crosses_day_blocks(spark):
     got = {r["t"]: r["f"] for r in forward_fill(df, [], "t", "v", "f").collect()}
     assert got[D(2024, 12, 31, 1)] is None
     assert got[D(2025, 1, 2, 5)] == 1.0 and got[D(2025, 1, 4, 1)] == 1.0 and got[D(2025, 1, 4, 2)] == 3.0
+
+
+def test_quantities_that_cancel_out_give_no_average_price(spark):
+    from voltline.plans import market
+
+    tape = spark.createDataFrame([(1, 10.0, q) for q in (0.1, 0.2, -0.3)], "datetime_begin int, price double, qt double")
+    assert market.weighted_average_price(tape).collect()[0]["wap"] is None
+
+
+def test_lookback_reaches_the_trades_scan(spark, data_dir):
+    from voltline.plans import market
+    from voltline.sources.tables import Tables
+
+    t = Tables(spark, data_dir + "/sf0.001")
+    plan = market.trade_tape(t.trades, t.contracts)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(trade_exec_time" in plan

@@ -119,3 +119,27 @@ def test_tape_stream_adds_only_new_rows_after_restart(spark, data_dir, scratch_d
     _append_feed(spark, feeds_dir, "trades", trades[half:], schemas.TRADES)
     both = jobs.stream_trade_tape(spark, feeds_dir, root)
     assert first <= both.count() == jobs.trade_tape(spark, sf(data_dir)).count()
+
+
+def test_loader_restarts_after_partly_committed_staging(spark, data_dir, scratch_dir):
+    """A crash between two committed part files leaves rows without a success marker."""
+    import os
+
+    from voltline import schemas
+    from voltline.sources.tables import Tables, read_parquet
+    from voltline.streaming import loader
+    from voltline.streaming.feeds import epoch_path
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    target, staging = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "staging")
+    t.fact_signal.write.parquet(target)
+    whole = loader.stage_changes(spark, t.signal_batch, t.dimension_members, target)
+    wanted = whole.count()
+    assert wanted > 1
+    part = epoch_path(staging, 0)
+    whole.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(part)
+    loader.load_epoch(spark, t.signal_batch, t.dimension_members, target, staging, 0)
+    loader.load_epoch(spark, t.signal_batch, t.dimension_members, target, staging, 0)
+    assert loader.loaded_rows(spark, staging).count() == wanted
+    stored = read_parquet(spark, target, schemas.FACT_SIGNAL, "fact_signal")
+    assert stored.count() == t.fact_signal.count() + wanted

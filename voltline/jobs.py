@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,18 +108,9 @@ def momentum_signals(spark: SparkSession, base: str) -> DataFrame:
     return signals.momentum_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
 
 
-def delivery_signal(spark: SparkSession, base: str, target_delivery=None) -> DataFrame:
-    """The signal of one delivery; by default the busiest delivery hour of the tape."""
+def delivery_signal(spark: SparkSession, base: str, target_delivery: str | dt.datetime) -> DataFrame:
+    """The gated signal of one delivery hour, as a live run computes it."""
     t = Tables(spark, base)
-    if target_delivery is None:
-        busiest = (
-            market.trade_tape(t.trades, t.contracts)
-            .groupBy("datetime_begin")
-            .count()
-            .orderBy(F.col("count").desc(), F.col("datetime_begin"))
-            .first()
-        )
-        target_delivery = busiest["datetime_begin"] if busiest else "2025-01-01 18:00:00"
     return signals.momentum_signals(
         t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual, target_delivery=target_delivery
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltline import schemas
@@ -41,6 +41,15 @@ LOAD_SERIES: Mapping[str, object] = {
 """The grid load series the signal's gate reads: MAVIR net load."""
 
 
+def executed_since(trades: DataFrame, as_of, total_hours: float) -> DataFrame:
+    """Trades that can lie in the lead window of a delivery within the lookback.
+
+    The lead window opens 4 h before delivery, so this drops no tape row; as a bound with a literal
+    it reaches the scan, which the join's own condition cannot.
+    """
+    return trades.where(F.col("trade_exec_time") >= tfn.lookback_cutoff(as_of, total_hours) - tfn.duration_hours(4))
+
+
 def trade_tape(
     trades: DataFrame,
     contracts: DataFrame,
@@ -60,7 +69,7 @@ def trade_tape(
     if products is not None:
         listed = listed.where(F.col("prod").isin(list(products)))
     listed = listed.select("contract_id", F.col("dlvrystart").alias("datetime_begin"), "prod")
-    joined = trades.select("trade_id", "contract_id", "trade_exec_time", "px", "qty").join(
+    joined = executed_since(trades, as_of, total_hours).select("trade_id", "contract_id", "trade_exec_time", "px", "qty").join(
         listed, "contract_id", "inner"
     )
     return joined.where(tfn.in_lead_window(F.col("trade_exec_time"), F.col("datetime_begin"))).select(
@@ -73,6 +82,11 @@ def trade_tape(
     )
 
 
+def exact_quantity(column: str) -> Column:
+    """MW as a decimal, so that quantities which cancel out sum to exactly 0."""
+    return F.col(column).cast("decimal(28,6)")
+
+
 def weighted_average_price(tape: DataFrame) -> DataFrame:
     """One quantity-weighted price per delivery.
 
@@ -86,7 +100,7 @@ def weighted_average_price(tape: DataFrame) -> DataFrame:
         .groupBy("datetime_begin")
         .agg(
             F.coalesce(F.sum(F.col("price") * F.col("qt")), F.lit(0.0)).alias("_s"),
-            F.sum("qt").alias("_q"),
+            F.sum(exact_quantity("qt")).cast("double").alias("_q"),
         )
         .select("datetime_begin", F.try_divide(F.col("_s"), F.col("_q")).alias("wap"))
     )
@@ -281,7 +295,7 @@ def tape_bars(tape: DataFrame, bucket: str = "15 minutes") -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trades"),
             F.sum("qt").alias("volume_mw"),
-            F.try_divide(F.sum(F.when(both, F.col("price") * F.col("qt"))), F.sum(F.when(both, F.col("qt")))).alias("vwap"),
+            F.try_divide(F.sum(F.when(both, F.col("price") * F.col("qt"))), F.sum(F.when(both, exact_quantity("qt"))).cast("double")).alias("vwap"),
             F.min_by("price", order).alias("first_price"),
             F.max_by("price", order).alias("last_price"),
             F.min("price").alias("low"),

@@ -23,7 +23,7 @@ TRADE_TAPE_SQL = f"SELECT * FROM ({TAPE_ALL_PRODUCTS_SQL}) WHERE prod = 'XBID_Ho
 
 WEIGHTED_AVERAGE_PRICE_SQL = f"""
 SELECT datetime_begin,
-       CASE WHEN sum(qt) = 0 THEN NULL ELSE coalesce(sum(price * qt), 0) / sum(qt) END AS wap
+       coalesce(sum(price * qt), 0) / nullif(CAST(sum(CAST(qt AS DECIMAL(28,6))) AS DOUBLE), 0) AS wap
 FROM ({TRADE_TAPE_SQL})
 GROUP BY datetime_begin
 """

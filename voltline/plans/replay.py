@@ -26,7 +26,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,10 +43,6 @@ from voltline.plans.signals import SignalParams
 LIVE_SIGNAL = T.StructType(schemas.SIGNALS.fields + [T.StructField("emitted_at", T.TimestampType())])
 LIVE_COLUMNS = [f.name for f in LIVE_SIGNAL.fields]
 
-DEFAULT_FILL_LOOKBACK_HOURS = 24 * 7
-"""How far back (in delivery hours) the error fill of a replayed delivery may reach."""
-
-
 # --- Context step functions ------------------------------------------------------------------
 
 _LOAD_STEP = T.StructType(
@@ -374,7 +370,8 @@ def arrived_tape(trades: DataFrame, contracts: DataFrame, params: SignalParams)
         .select("contract_id", F.col("dlvrystart").alias("datetime_begin"), "prod")
     )
     return (
-        trades.select(*require)
+        market.executed_since(trades, params.as_of, params.total_hours)
+        .select(*require)
         .join(listed, "contract_id", "inner")
         .where(tfn.in_lead_window(F.col("trade_exec_time"), F.col("datetime_begin")))
         .select(
@@ -389,6 +386,33 @@ def arrived_tape(trades: DataFrame, contracts: DataFrame, params: SignalParams)
     )
 
 
+def fill_hours(steps: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The load hours each delivery's error fill can reach: ``delivery``, ``hour``.
+
+    The fill takes the last known error at or before the delivery. It never looks past an hour
+    whose error is known by the delivery's ``first_arrival`` and stays known, so hours from the
+    newest such hour on are enough, however old it is; without one, all earlier hours are needed.
+    The scan over time holds one row per load hour and delivery, under two million in a century.
+    """
+    start = F.coalesce("at", F.lit("1900-01-01").cast("timestamp"))
+    known = F.coalesce(F.col("forecast").isNotNull() & (F.col("actual") != 0), F.lit(False))
+    gap = F.max(F.when(~known, start)).over(Window.partitionBy("hour"))
+    settled = (
+        steps.select("hour", start.alias("at"), known.alias("known"), gap.alias("gap"))
+        .groupBy("hour")
+        .agg(F.min(F.when(F.col("known") & (F.col("gap").isNull() | (F.col("at") > F.col("gap"))), F.col("at"))).alias("at"))
+    )
+    # An hour settled before it began could lie after the delivery; leaving it out only adds hours.
+    events = settled.select(
+        F.when(F.col("at") >= F.col("hour"), F.col("at")).alias("at"), "hour", F.lit(None).cast("timestamp").alias("delivery")
+    ).unionAll(deliveries.select("first_arrival", F.lit(None).cast("timestamp"), "delivery"))
+    so_far = Window.orderBy(F.col("at").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    settled_hour = F.max(F.when(F.col("at").isNotNull(), F.col("hour"))).over(so_far)
+    first_hour = F.min("hour").over(Window.partitionBy())
+    spans = events.select("delivery", F.coalesce(settled_hour, first_hour).alias("from")).where("delivery is not null and `from` <= delivery")
+    return spans.select("delivery", F.explode(F.sequence("from", "delivery", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+
+
 def replay_live_signals(
     trades: DataFrame,
     contracts: DataFrame,
@@ -396,7 +420,6 @@ def replay_live_signals(
     load_forecast: DataFrame,
     load_actual: DataFrame,
     params: SignalParams = SignalParams(),
-    fill_lookback_hours: int = DEFAULT_FILL_LOOKBACK_HOURS,
     deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """One row per delivery the live service would emit, with the instant it would emit it."""
@@ -416,20 +439,13 @@ def replay_live_signals(
         "qt",
         F.col("received_at").alias("arrived"),
     )
-    wanted = tape.select(F.col("datetime_begin").alias("delivery")).distinct()
+    wanted = tape.groupBy(F.col("datetime_begin").alias("delivery")).agg(F.min("received_at").alias("first_arrival"))
     sp = spot_steps(day_ahead, p)
     spot_rows = wanted.join(sp, wanted["delivery"] == sp["hour"], "inner").select(
         "delivery", F.lit("spot").alias("kind"), "hour", "at", "spot"
     )
     ld = load_steps(load_forecast, load_actual, p)
-    # The fill reads hours up to the delivery; ship each hour's steps to the deliveries within the lookback.
-    fan = ld.select(
-        "*",
-        F.explode(
-            F.sequence(F.col("hour"), F.col("hour") + tfn.duration_hours(fill_lookback_hours), F.expr("INTERVAL 1 HOUR"))
-        ).alias("delivery"),
-    )
-    load_rows = fan.join(wanted, "delivery", "left_semi").select(
+    load_rows = fill_hours(ld, wanted).join(ld, "hour").select(
         "delivery", F.lit("load").alias("kind"), "hour", "at", "forecast", "actual"
     )
     both = trade_rows.unionByName(spot_rows, allowMissingColumns=True).unionByName(load_rows, allowMissingColumns=True)

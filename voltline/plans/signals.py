@@ -78,6 +78,9 @@ def momentum_flag(v_short: Column, v_long: Column, e_short: Column, e_long: Colu
 
 
 def _inputs_tape(trades: DataFrame, contracts: DataFrame, p: SignalParams, target_delivery=None) -> DataFrame:
+    if target_delivery is not None:
+        # The delivery's lead window as literal bounds, which the scan can prune by.
+        trades = trades.where(tfn.in_lead_window(F.col("trade_exec_time"), tfn.instant(target_delivery)))
     tape = market.trade_tape(trades, contracts, p.as_of, p.total_hours)
     if target_delivery is not None:
         # Narrow before the indicators so other deliveries are never read or computed.

@@ -125,13 +125,9 @@ FROM ({MOMENTUM_SIGNALS_SQL})
 """
 
 DELIVERY_SIGNAL_SQL = f"""
-WITH busiest AS (
-  SELECT datetime_begin FROM ({TRADE_TAPE_SQL}) GROUP BY datetime_begin
-  ORDER BY count(*) DESC, datetime_begin LIMIT 1
-)
-SELECT * FROM ({MOMENTUM_SIGNALS_SQL}) WHERE datetime_begin IN (SELECT datetime_begin FROM busiest)
+SELECT * FROM ({MOMENTUM_SIGNALS_SQL}) WHERE datetime_begin = TIMESTAMP '2025-01-01 09:00:00'
 """
-"""The signal of the busiest delivery hour, the job's default target."""
+"""The signal of one delivery hour that has one in a span of several days."""
 
 
 def momentum_sql(short_window, long_window, short_span, long_span, threshold, gate=-300) -> str:

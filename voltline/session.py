@@ -32,7 +32,7 @@ def configure(spark: SparkSession) -> SparkSession:
 def build_session(
     master: str = "local[*]",
     app_name: str = "voltline",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -40,14 +40,18 @@ def build_session(
 
     ``checkpoint_dir`` is used only when the cluster does not already name one
     in ``spark.checkpoint.dir``; on a cluster it must be a shared file system.
+    ``shuffle_partitions`` defaults to 8 for a local master and to the cluster's own setting elsewhere.
     """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**REQUIRED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

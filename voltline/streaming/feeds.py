@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` has finished, which its success marker shows; part files alone do not."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_epochs(spark: SparkSession, root: str, schema, before_epoch: int | None = None) -> DataFrame:
     """All epoch folders of a sink as one table, or only those before ``before_epoch``.
 

@@ -58,9 +58,9 @@ def start_live_service(
         ).first()[0]
         trades = arrived(spark, arrived_root, "trades")
         if first is not None:
-            # Open deliveries start after first + 2 h, so their lead-window trades were executed, and
-            # arrived, after first - 2 h: older arrivals belong to expired deliveries and stay unread.
-            trades = trades.where(F.col("received_at") > F.lit(first).cast("timestamp") - tfn.duration_hours(2))
+            # Open deliveries start after first + 2 h, so their lead-window trades were executed after
+            # first - 2 h: older ones belong to expired deliveries and stay unread.
+            trades = trades.where(F.col("trade_exec_time") > F.lit(first).cast("timestamp") - tfn.duration_hours(2))
         emitted = read_epochs(spark, emitted_root, replay.LIVE_SIGNAL, before_epoch=epoch_id)
         tape = replay.arrived_tape(trades, contracts, params)
         open_deliveries = tape.select("datetime_begin").distinct().join(
@@ -93,7 +93,3 @@ def start_live_service(
 
 def emitted_signals(spark: SparkSession, work_root: str) -> DataFrame:
     return read_epochs(spark, os.path.join(work_root, "emitted"), replay.LIVE_SIGNAL)
-
-
-def feed_columns() -> dict[str, list[str]]:
-    return {n: schemas.TABLES[n].fieldNames() for n in LIVE_SOURCES}

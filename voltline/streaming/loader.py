@@ -23,7 +23,7 @@ from voltline import schemas
 from voltline.operators import facts
 from voltline.plans import warehouse
 from voltline.sources.tables import read_parquet
-from voltline.streaming.feeds import epoch_path, exists, read_epochs
+from voltline.streaming.feeds import committed, epoch_path, read_epochs
 
 STAGED = T.StructType(schemas.RESOLVED_SIGNAL_ROWS.fields + [T.StructField("row_insert_datetime", T.TimestampType())])
 
@@ -46,7 +46,7 @@ def stage_changes(spark: SparkSession, batch: DataFrame, members: DataFrame, tar
 
 def load_epoch(spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, staging_root: str, epoch_id: int) -> None:
     staged_path = epoch_path(staging_root, epoch_id)
-    if not exists(spark, staged_path):
+    if not committed(spark, staged_path):
         stage_changes(spark, batch, members, target_path).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(STAGED).parquet(staged_path)
     out = staged.withColumn("row_update_datetime", F.lit(None).cast(T.TimestampType())).select(
