@@ -80,6 +80,27 @@ def test_ema_worked_examples(spark, prices, span, expected, chunk_rows):
         assert all(g == 0.1 for g in got)
 
 
+@pytest.mark.parametrize("chunk_rows", [2, 5, 7])
+def test_equal_prices_stay_exact_in_chunks(spark, chunk_rows):
+    got = run(spark, [(77.13, 0.7)] * 40, chunk_rows, {"v": 2, "w": 5}, {"s": 5, "l": 20})
+    assert set(got["s"]) == set(got["l"]) == {77.13}
+    assert set(got["v"].dropna()) == set(got["w"].dropna()) == {77.13}
+
+
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 6])
+def test_vwap_comparison_agrees_with_integers(spark, chunk_rows):
+    rng = np.random.default_rng(3)
+    cents = np.where(rng.random(120) < 0.8, 1003, 1007)
+    thousandths = rng.integers(1, 12, 120) * 100
+    got = run(spark, list(zip((cents / 100).tolist(), (thousandths / 1000).tolist())), chunk_rows, {"a": 1, "b": 2}, {"e": 5})
+    units = np.repeat(cents, thousandths)
+    ends = np.cumsum(thousandths)
+    want = [e >= 2000 and 2 * int(units[e - 1000 : e].sum()) > int(units[e - 2000 : e].sum()) for e in ends]
+    assert (got["a"] > got["b"]).tolist() == want
+    whole = vwap_array(cents / 100, thousandths / 1000, 1) > vwap_array(cents / 100, thousandths / 1000, 2)
+    assert whole.tolist() == want
+
+
 def brute_vwap(prices, qts, w):
     out = []
     for i in range(len(prices)):

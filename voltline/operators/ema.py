@@ -12,8 +12,9 @@ The recurrence is sequential, so it runs in Python on Arrow batches, in three
 passes that keep every Python group small (see :mod:`ordered`):
 
 1. per chunk of a multi-chunk delivery, a summary: row count, leading and
-   trailing unpriced rows, first price, and per span the affine map
-   ``y_end = A * y_first + B`` of the rest of the chunk;
+   trailing unpriced rows, first price, and per span the value ``L`` the chunk ends with
+   when it starts afresh, and the weight ``A`` its first value keeps: entered otherwise, it ends
+   with ``L + A * (y_first - first price)``, which is exact for equal prices and long chunks;
 2. per delivery, over its chunk summaries only (one row per chunk), the state
    entering each chunk: the EMA value and the current run of unpriced rows;
 3. per chunk, the row values, starting from that state.
@@ -98,23 +99,21 @@ def _chunk_summary(prices: np.ndarray, spans: Mapping[str, float]) -> dict:
         out.update(lead=n, trail=n, has_price=False, x_first=None)
         for name in spans:
             out[f"A_{name}"] = None
-            out[f"B_{name}"] = None
+            out[f"L_{name}"] = None
         return out
     first, last = int(priced[0]), int(priced[-1])
     out.update(lead=first, trail=n - 1 - last, has_price=True, x_first=float(prices[first]))
-    rest = prices[first + 1:]
     rest_idx = priced[1:] - (first + 1)
     for name, span in spans.items():
         a = alpha(span)
         if len(rest_idx):
             gaps = np.diff(np.concatenate([[-1], rest_idx])) - 1
             d = np.power(1.0 - a, gaps + 1.0)
-            big_a = float(np.prod(d / (d + a)))
-            big_b = float(ewm_recursive(np.concatenate([[0.0], rest]), span)[-1])
+            kept = float(np.prod(d / (d + a)))
         else:
-            big_a, big_b = 1.0, 0.0
-        out[f"A_{name}"] = big_a
-        out[f"B_{name}"] = big_b
+            kept = 1.0
+        out[f"A_{name}"] = kept
+        out[f"L_{name}"] = float(ewm_recursive(prices[first:], span)[-1])
     return out
 
 
@@ -161,7 +160,7 @@ def add_grouped_emas(
         T.StructField("trail", T.LongType()),
         T.StructField("has_price", T.BooleanType()),
         T.StructField("x_first", T.DoubleType()),
-    ] + [T.StructField(f"{p}_{n}", T.DoubleType()) for n in names for p in ("A", "B")]
+    ] + [T.StructField(f"{p}_{n}", T.DoubleType()) for n in names for p in ("A", "L")]
     summary_schema = T.StructType(summary_fields)
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -198,7 +197,7 @@ def add_grouped_emas(
             for n in names:
                 a = alpha(spans[n])
                 y1 = r["x_first"] if ys[n] is None else _step(ys[n], g, r["x_first"], a)
-                ys[n] = r[f"A_{n}"] * y1 + r[f"B_{n}"]
+                ys[n] = r[f"L_{n}"] + r[f"A_{n}"] * (y1 - r["x_first"])
             gap = int(r["trail"])
         return pd.DataFrame(out, columns=[f.name for f in state_fields])
 

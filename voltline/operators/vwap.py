@@ -14,6 +14,9 @@ trade of the frame is partly taken, so::
 
     vwap = (sum(p*q) - (sum(q) - W) * p_oldest) / W
 
+Prices become integers too, in hundredths of a EUR/MWh, and the only division comes
+last. Equal averages of two windows are therefore equal numbers, however the trades are cut.
+
 Frames are evaluated per chunk; the few trades of earlier chunks that a chunk's
 frames can reach (the last ``W`` MW before it) are copied into it first, so no
 frame ever needs a whole delivery in one task.
@@ -30,6 +33,7 @@ from voltline.operators.checks import require_columns
 from voltline.operators.ordered import CHUNK, N_CHUNKS, TAPE_ORDER, ascending, chunk_running_totals
 
 UNITS_PER_MW = 1000
+PRICE_UNITS = 100
 
 
 def window_units(window_mw: float) -> int:
@@ -44,18 +48,19 @@ def window_units(window_mw: float) -> int:
 
 def _frame_columns(units: Mapping[str, int], group_cols: Sequence[str], price_col: str) -> dict:
     positive = F.col("_q") > 0
+    price = F.round(F.col(price_col) * PRICE_UNITS).cast("long")
     out = {}
     for name, w in units.items():
         frame = Window.partitionBy(*group_cols).orderBy("_c").rangeBetween(-(w - 1), 0)
-        s_pq = F.sum(F.when(positive, F.col(price_col) * F.col("_q"))).over(frame)
+        s_pq = F.sum(F.when(positive, price * F.col("_q"))).over(frame)
         s_q = F.sum("_q").over(frame)
         n_null = F.sum(F.when(positive & F.col(price_col).isNull(), 1).otherwise(0)).over(frame)
         oldest = F.min(
-            F.when(positive, F.struct((F.col("_c") - F.col("_q")).alias("s"), F.col(price_col).alias("p")))
+            F.when(positive, F.struct((F.col("_c") - F.col("_q")).alias("s"), price.alias("p")))
         ).over(frame)
         out[name] = F.when(
             (F.col("_c") - F.col("_c_bar") >= w) & (n_null == 0),
-            (s_pq - (s_q - F.lit(w)) * oldest["p"]) / F.lit(float(w)),
+            (s_pq - (s_q - F.lit(w)) * oldest["p"]) / F.lit(float(w * PRICE_UNITS)),
         )
     return out
 

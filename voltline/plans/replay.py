@@ -36,7 +36,7 @@ from voltline.operators.ema import ewm_extend
 from voltline.operators.grouped import apply_sorted_groups
 from voltline.operators.ordered import TAPE_ORDER
 from voltline.operators.series import filter_series
-from voltline.operators.vwap import window_units
+from voltline.operators.vwap import PRICE_UNITS, window_units
 from voltline.plans import market
 from voltline.plans.signals import SignalParams
 
@@ -168,10 +168,11 @@ def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int =
     if len(pos) == 0:
         return out
     cp = c[pos]
-    pp = price[pos]
+    unpriced = np.isnan(price[pos])
+    pp = np.round(np.nan_to_num(price[pos]) * PRICE_UNITS).astype(np.int64)
     qp = q[pos]
-    pq = np.concatenate([[0.0], np.cumsum(np.where(np.isnan(pp), 0.0, pp * qp))])
-    nulls = np.concatenate([[0], np.cumsum(np.isnan(pp))])
+    pq = np.concatenate([[0], np.cumsum(pp * qp)])
+    nulls = np.concatenate([[0], np.cumsum(unpriced)])
     c, c_bar = c[start:], c_bar[start:]
     k1 = np.searchsorted(cp, c, "right") - 1
     k0 = np.searchsorted(cp, c - w + 1, "left")
@@ -179,7 +180,7 @@ def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int =
     k0c, k1c = np.clip(k0, 0, len(cp) - 1), np.clip(k1, 0, len(cp) - 1)
     ok &= (nulls[k1c + 1] - nulls[k0c]) == 0
     s_q = cp[k1c] - (cp[k0c] - qp[k0c])
-    val = (pq[k1c + 1] - pq[k0c] - (s_q - w) * pp[k0c]) / w
+    val = (pq[k1c + 1] - pq[k0c] - (s_q - w) * pp[k0c]) / float(w * PRICE_UNITS)
     out[ok] = val[ok]
     return out
 

@@ -15,12 +15,12 @@ def _indicator_ctes(windows: dict[str, float], spans: dict[str, float], tape_sql
     for name, w in windows.items():
         u = int(round(w * 1000))
         vw_cols.append(
-            f"CASE WHEN b.cum - b.cbar >= {u} AND coalesce({name}.nnull, 0) = 0 THEN {name}.s / {u} END AS {name}"
+            f"CASE WHEN b.cum - b.cbar >= {u} AND coalesce({name}.nnull, 0) = 0 THEN CAST({name}.s AS DOUBLE) / {u * 100} END AS {name}"
         )
         vw_joins.append(
             f"""LEFT JOIN (
               SELECT i.datetime_begin, i.rn,
-                     sum(j.price * (j.cum - greatest(j.cum - j.q, i.cum - {u}))) AS s,
+                     sum(CAST(round(j.price * 100) AS BIGINT) * (j.cum - greatest(j.cum - j.q, i.cum - {u}))) AS s,
                      count(*) FILTER (WHERE j.price IS NULL) AS nnull
               FROM b i JOIN b j ON j.datetime_begin = i.datetime_begin AND j.rn <= i.rn
                                AND j.q > 0 AND j.cum > i.cum - {u}
