@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltline import schemas
 from voltline.plans import warehouse
@@ -71,6 +73,46 @@ def test_batches_compare_with_earlier_batches(spark, scratch_dir):
     assert again.count() == 0
 
 
+def test_every_batch_gets_a_count(spark, scratch_dir):
+    target = stored(spark, os.path.join(scratch_dir, "fact"))
+    incoming = batch(spark, [(1, H1, 30.0, None), (2, H1, 30.0, None), (3, H3, 1.0, None), (3, H3, 2.0, None)])
+    out = warehouse.load_signal_batches(spark, incoming, members(spark), target, os.path.join(scratch_dir, "st"))
+    assert dict(warehouse.inserted_per_batch(incoming, out).collect()) == {1: 1, 2: 0, 3: 2}
+
+
+@pytest.fixture
+def budapest(monkeypatch):
+    """The local time zone of the Python process set to one that is not UTC."""
+    monkeypatch.setenv("TZ", "Europe/Budapest")
+    time.tzset()
+    yield
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_publish_twice_appends_once_with_utc_stamps(spark, scratch_dir, budapest):
+    target = stored(spark, os.path.join(scratch_dir, "fact"))
+    shaped = batch(spark, [(1, H1, 25.0, None), (1, H3, 7.5, None)]).drop("batch_id")
+    began = int(time.time())
+    first = warehouse.publish_signal_facts(spark, shaped, members(spark), target, os.path.join(scratch_dir, "st"))
+    assert sorted(float(r["fact_value"]) for r in first.collect()) == [7.5, 25.0]
+    table = read_parquet(spark, target, schemas.FACT_SIGNAL, "t")
+    newest = table.agg(F.unix_seconds(F.max("row_insert_datetime"))).first()[0]
+    assert began <= newest <= time.time() + 1
+    assert warehouse.publish_signal_facts(spark, shaped, members(spark), target, os.path.join(scratch_dir, "st")).count() == 0
+
+
+def test_append_with_audit_adds_every_row_at_one_instant(spark, scratch_dir, budapest):
+    target = stored(spark, os.path.join(scratch_dir, "fact"))
+    incoming = batch(spark, [(1, H1, 20.0, None), (1, H1, 20.0, None), (2, H3, None, None)])
+    began = int(time.time())
+    out = warehouse.append_with_audit(spark, incoming, members(spark), target, os.path.join(scratch_dir, "st"))
+    rows = out.select("fact_value", *(F.unix_seconds(c).alias(c[:10]) for c in ("row_insert_datetime", "row_update_datetime"))).collect()
+    assert [r[0] for r in rows].count(Decimal("20")) == 2 and [r[0] for r in rows].count(None) == 1
+    assert len({r[1] for r in rows} | {r[2] for r in rows}) == 1 and rows[0][1] >= began
+    assert read_parquet(spark, target, schemas.FACT_SIGNAL, "t").count() == 7
+
+
 def test_insert_ignore_conflicts_keeps_first_incoming(spark, scratch_dir):
     target = stored(spark, os.path.join(scratch_dir, "fact"))
     rows = [(2, H3, 7.0, None), (1, H3, 9.0, None), (1, H3, 8.0, None), (1, H1, 1.0, None)]

@@ -71,8 +71,8 @@ def newest_revisions(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def time_bounds(df: DataFrame, time_col: str = "datetime_begin"):
-    """The smallest and largest ``time_col`` (one tiny row to the Spark driver), or ``(None, None)``."""
-    row = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    """The smallest and largest ``time_col`` in microseconds since 1970 UTC, or ``(None, None)``."""
+    row = df.agg(F.unix_micros(F.min(time_col)).alias("lo"), F.unix_micros(F.max(time_col)).alias("hi")).first()
     return row["lo"], row["hi"]
 
 
@@ -80,7 +80,7 @@ def within_bounds(df: DataFrame, lo, hi, time_col: str = "datetime_begin") -> Da
     """Stored history restricted to a batch's span, as literals that reach the Parquet scan."""
     if lo is None:
         return df.limit(0)
-    return df.where(F.col(time_col).between(F.lit(lo), F.lit(hi)))
+    return df.where(F.col(time_col).between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))))
 
 
 def drop_unchanged(

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltline import schemas
+from voltline.functions.time import instant
 from voltline.operators import facts
 from voltline.operators.dimensions import FLOW_DIMENSIONS, SIGNAL_DIMENSIONS, resolve_keys
-from voltline.session import shared_dir
+from voltline.session import materialize, shared_dir
 from voltline.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -116,12 +117,11 @@ def _staging(spark: SparkSession, staging_dir: str | None, name: str) -> str:
 
 def _load_base(target: DataFrame) -> dt.datetime:
     """A load instant later than every stored insert time (and not before the wall clock)."""
-    row = target.agg(F.max("row_insert_datetime").alias("m")).first()
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    if row["m"] is None:
+    latest = target.agg(F.unix_seconds(F.max("row_insert_datetime"))).first()[0]
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    if latest is None:
         return now
-    latest = row["m"].replace(tzinfo=None) if row["m"].tzinfo else row["m"]
-    return max(now, latest.replace(microsecond=0) + dt.timedelta(seconds=1))
+    return max(now, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=latest + 1))
 
 
 def _append_batches(
@@ -157,6 +157,12 @@ def _append_batches(
     return counts
 
 
+def inserted_per_batch(batch: DataFrame, appended: DataFrame) -> DataFrame:
+    """``batch_id`` and ``inserted``: how many rows a load appended per incoming batch, 0 where nothing changed."""
+    counts = appended.groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    return batch.select("batch_id").distinct().join(counts, "batch_id", "left").fillna(0, ["inserted"])
+
+
 def load_signal_batches(
     spark: SparkSession,
     batch: DataFrame,
@@ -168,7 +174,7 @@ def load_signal_batches(
 
     A row is skipped when a newest revision of its key (stored, or appended by
     an earlier batch of this replay) has an equal value. Returns the appended
-    rows with their ``batch_id``; the per-batch counts are logged.
+    rows with their ``batch_id``; :func:`inserted_per_batch` counts them.
     """
     target = read_parquet(spark, target_path, schemas.FACT_SIGNAL, "fact_signal")
     rows = resolved_signal_rows(batch, members)
@@ -189,8 +195,11 @@ def publish_signal_facts(
     target_path: str,
     staging_dir: str | None = None,
 ) -> DataFrame:
-    """Load shaped signal facts as one batch: append rows whose key's newest stored value differs."""
-    batch = shaped.withColumn("batch_id", F.lit(0).cast("long"))
+    """Load shaped signal facts as one batch: append rows whose key's newest stored value differs.
+
+    The few shaped rows are written first, since the load reads them several times.
+    """
+    batch = materialize(shaped.withColumn("batch_id", F.lit(0).cast("long")), "shaped-signals")
     appended = load_signal_batches(spark, batch, members, target_path, staging_dir)
     return appended.drop("batch_id")
 
@@ -239,8 +248,8 @@ def append_with_audit(
     rows = (
         resolved_signal_rows(batch, members)
         .drop("batch_id")
-        .withColumn("row_insert_datetime", F.lit(stamp).cast(T.TimestampType()))
-        .withColumn("row_update_datetime", F.lit(stamp).cast(T.TimestampType()))
+        .withColumn("row_insert_datetime", instant(stamp))
+        .withColumn("row_update_datetime", instant(stamp))
         .select(*FACT_SIGNAL_COLUMNS)
     )
     staged_path = _staging(spark, staging_dir, "append-audit")
