@@ -11,9 +11,9 @@ no labels.
 from __future__ import annotations
 
 import html
-
 import random
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -46,6 +46,8 @@ CLUTTER_WORDS = frozenset(
     "signup social sponsor sponsored subscribe teaser toolbar widget".split()
 )
 
+NODES_PER_SCORING = 20_000
+
 
 @dataclass
 class Node:
@@ -281,11 +283,24 @@ def fit_trees(spark: SparkSession, pages: int = 600, seed: int = 11) -> Trees:
     return Trees(list(model.treeWeights), [table(tree._call_java("rootNode")) for tree in model.trees])
 
 
-def main_text(trees: Trees, page: str) -> str:
-    nodes = parse(page)
-    if len(nodes) == 1:
-        return ""
-    return " ".join(nodes[i].text for i in choose(nodes, trees.probability(node_features(nodes))))
+def main_texts(trees: Trees, pages: Iterable[str]) -> Iterator[str]:
+    """Main text of each page. Pages are scored together, as many as give about ``NODES_PER_SCORING`` nodes."""
+
+    def texts(group: list[list[Node]]) -> Iterator[str]:
+        probability = trees.probability(np.concatenate([node_features(nodes) for nodes in group]))
+        ends = np.cumsum([len(nodes) for nodes in group])
+        for nodes, end in zip(group, ends):
+            yield " ".join(nodes[i].text for i in choose(nodes, probability[end - len(nodes) : end]))
+
+    group, size = [], 0
+    for page in pages:
+        group.append(parse(page))
+        size += len(group[-1])
+        if size >= NODES_PER_SCORING:
+            yield from texts(group)
+            group, size = [], 0
+    if group:
+        yield from texts(group)
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, trees: Trees, page: str = "html") -> DataFrame:
@@ -299,7 +314,7 @@ def extract_text(spark: SparkSession, pages: DataFrame, trees: Trees, page: str
     def start():
         def run(raw: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
             texts = (raw[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:]))
-            return [pa.array([main_text(shared.value, t) for t in texts], pa.string())]
+            return [pa.array(list(main_texts(shared.value, texts)), pa.string())]
 
         return run
 
