@@ -16,7 +16,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltline.llm import components, decontaminate, near_duplicates, pieces, preferences, pseudonyms, repeated_bytes, search, token_files, toxicity
-from voltline.llm.text_hash import Fingerprints
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id bigint, text string, `row` string, features string"
@@ -171,21 +170,24 @@ def test_pieces_decode_to_the_exact_text_and_match_the_library(spark):
             assert total(found[i]["token_ids"]) == pytest.approx(total(library.encode(text)), rel=1e-5)
 
 
-def test_search_equals_scoring_every_document(spark):
-    docs = [(i, t) for i, t in corpus()]
+@pytest.mark.parametrize("shard_words, terms_per_pass", [(search.SHARD_WORDS, search.TERMS_PER_PASS), (500, 300)])
+def test_search_equals_scoring_every_document(spark, monkeypatch, shard_words, terms_per_pass):
+    monkeypatch.setattr(search, "SHARD_WORDS", shard_words)
+    docs = [(i, t) for i, t in corpus()] + [(5000, "w1 w2 onlyhere"), (5001, "w3")]
     frame_ = frame(spark, docs)
-    found = search.bm25_search(spark, frame_, frame_.where("doc_id % 4 = 0").select(F.col("doc_id").alias("query_id"), "text"), k=5, max_terms=8)
+    asked = frame_.where("doc_id % 4 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    asked = asked.unionAll(spark.createDataFrame([(-1, "onlyhere"), (-2, "nowhere")], "query_id bigint, text string"))
+    found = search.bm25_search(spark, frame_, asked, k=5, terms_per_pass=terms_per_pass)
     words = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER)) for i, t in docs}
     df = {w: sum(w in set(x) for x in words.values()) for x in words.values() for w in x}
     average = sum(map(len, words.values())) / len(docs)
     idf = {w: np.log(1 + (len(docs) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
-    prints = Fingerprints()
-    number = lambda w: int(prints.spans(np.frombuffer(w.encode(), np.uint8), np.array([0]), np.array([len(w.encode())])).view(np.int64)[0])
     got: dict[int, list] = {}
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["doc_id"], round(r["score"], 6)))
+    assert [d for d, _ in got[-1]] == [5000] and -2 not in got
     for query in [i for i, _ in docs if i % 4 == 0]:
-        terms = sorted({w for w in words[query] if df[w] > 1}, key=lambda w: (-words[query].count(w) / (words[query].count(w) + 1.2) * idf[w], number(w)))[:8]
+        terms = set(words[query])
         scored = []
         for doc, own in words.items():
             tf = [own.count(w) for w in terms]

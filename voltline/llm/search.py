@@ -1,19 +1,19 @@
-"""Exact BM25 top-k search with block-max WAND, run per shard of the documents.
+"""Exact BM25 top-k search with block-max pruning, run per shard of the documents.
 
 Document frequencies and lengths are counted over all documents first, so a score
 does not depend on the shard. Each shard then builds an inverted index of its own
 documents for the terms that are asked for, with the highest score of every block
-of postings, and skips blocks that cannot reach its current k-th score. Merging the
-shards' top k gives the exact top k of the whole corpus. Queries are taken in
-blocks of bounded size, one pass over the documents each.
+of postings, and leaves out documents that cannot reach its current k-th score. Merging
+the shards' top k gives the exact top k of the whole corpus. A query can be a whole
+document: all its words count. Memory is bounded by the words of a shard and by the
+words of the queries that are answered in one pass over the documents.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,11 @@ from voltline.session import materialize
 WORD_BYTES = ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 K1, B = 1.2, 0.75
 POSTINGS_PER_BLOCK = 64
-SHARD_WORDS = 12_000_000
+SHARD_WORDS = 10_000_000
+#: Words of queries that one pass over the documents answers.
+TERMS_PER_PASS = 250_000
+#: Looking a document up in a list takes as long as adding about so many postings.
+LOOKUP_COST = 16
 
 
 def _terms(prints: Fingerprints, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,121 +64,134 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term bigint, df bigint, words bigint").groupBy("term").agg(F.sum("df").alias("df"), F.sum("words").alias("words"))
 
 
-def query_terms(queries: DataFrame, statistics: DataFrame, documents: int, max_terms: int) -> DataFrame:
-    """The ``max_terms`` words of each query text with the highest BM25 weight that at least two documents hold.
-
-    The weight is the one of :func:`bm25_search` for a text of average length, so a word that many
-    documents hold does not win by being repeated.
-    """
+def query_terms(queries: DataFrame, statistics: DataFrame, documents: int) -> DataFrame:
+    """Every distinct word of each query text that a document holds, with its inverse document frequency."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints()
         for batch in batches:
             for lo, hi, raw, offsets in text_slices(batch, "text"):
                 terms, rows = _terms(prints, raw, offsets)
-                rows, terms, tf = _counts(rows, terms)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + lo)), pa.array(terms), pa.array(tf)], ["query_id", "term", "tf"])
+                rows, terms, _ = _counts(rows, terms)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + lo)), pa.array(terms)], ["query_id", "term"])
 
     idf = F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    counted = queries.select("query_id", "text").mapInArrow(run, "query_id bigint, term bigint, tf bigint")
-    ranked = counted.join(statistics.where("df > 1").select("term", "df"), "term").withColumn("idf", idf)
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") / (F.col("tf") + K1) * F.col("idf")), "term")
-    return ranked.withColumn("n", F.row_number().over(best)).where(F.col("n") <= max_terms).select("query_id", "term", "idf")
+    asked = queries.where("query_id is not null").select("query_id", "text").mapInArrow(run, "query_id bigint, term bigint").distinct()
+    return asked.join(statistics.select("term", "df"), "term").select("query_id", "term", idf.alias("idf"))
 
 
 class Postings:
     """Postings of one term in a shard: ascending documents, their scores, and each block's last document and best score."""
 
     def __init__(self, docs: np.ndarray, scores: np.ndarray) -> None:
-        blocks = np.arange(0, len(docs), POSTINGS_PER_BLOCK)
-        self.docs, self.scores = docs.tolist(), scores.tolist()
-        self.block_best = np.maximum.reduceat(scores, blocks).tolist()
-        self.block_last = docs[np.append(blocks[1:], len(docs)) - 1].tolist()
-        self.best = max(self.block_best)
+        self.docs, self.scores, self.best = docs, scores, float(scores.max())
+
+    @cached_property
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.arange(0, len(self.docs), POSTINGS_PER_BLOCK)
+        return self.docs[np.append(starts[1:], len(self.docs)) - 1], np.maximum.reduceat(self.scores, starts)
+
+    def bounds(self, docs: np.ndarray) -> np.ndarray:
+        """The most that this term can add to each of ``docs``."""
+        last, best = self.blocks
+        at = np.searchsorted(last, docs)
+        return np.where(at < len(last), best[np.minimum(at, len(last) - 1)], 0.0)
+
+    def of(self, docs: np.ndarray) -> np.ndarray:
+        """The score of this term in each of ``docs``, 0 where it does not occur."""
+        at = np.minimum(np.searchsorted(self.docs, docs), len(self.docs) - 1)
+        return np.where(self.docs[at] == docs, self.scores[at], 0.0)
 
 
 def top_k(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The ``k`` documents with the highest summed score, ties by smaller id, as ``(score, -id)``."""
-    live = [[p.docs[0], n, 0] for n, p in enumerate(lists)]
-    heap: list[tuple[float, int]] = []
-    while live:
-        live.sort()
-        least = heap[0][0] if len(heap) == k else 0.0
-        # The pivot is the first document that all lists up to it could lift to the k-th score.
-        bound, pivot = 0.0, -1
-        for at, (_, n, _) in enumerate(live):
-            bound += lists[n].best
-            if bound * (1 + 1e-9) >= least:
-                pivot = at
-                break
-        if pivot < 0:
-            break
-        doc = live[pivot][0]
-        while pivot + 1 < len(live) and live[pivot + 1][0] == doc:
-            pivot += 1
-        bound, following = 0.0, live[pivot + 1][0] if pivot + 1 < len(live) else 1 << 62
-        for _, n, _ in live[: pivot + 1]:
-            block = bisect_left(lists[n].block_last, doc)
-            if block < len(lists[n].block_last):
-                bound += lists[n].block_best[block]
-                following = min(following, lists[n].block_last[block] + 1)
-        if bound * (1 + 1e-9) >= least:
-            if live[0][0] == doc:
-                entry = (sum(lists[n].scores[at] for _, n, at in live[: pivot + 1]), -int(ids[doc]))
-                if len(heap) < k:
-                    heapq.heappush(heap, entry)
-                elif entry > heap[0]:
-                    heapq.heapreplace(heap, entry)
-                following = doc + 1
-            else:
-                following = doc
-        for cursor in live[: pivot + 1]:
-            docs = lists[cursor[1]].docs
-            cursor[2] = bisect_left(docs, following, cursor[2])
-            cursor[0] = docs[cursor[2]] if cursor[2] < len(docs) else -1
-        live = [c for c in live if c[0] >= 0]
-    return heap
+    """The ``k`` documents with the highest summed score, ties by smaller id, as ``(score, -id)``.
+
+    Lists are added up in the order given, rare words first at best. Once the lists left can lift only few
+    documents to the k-th score, the best scores of their blocks rule out more, and the rest are looked up one by one.
+    Every document's score is summed in the same order, so equal documents tie exactly.
+    """
+    total, docs = np.zeros(len(ids)), None
+    ahead = np.cumsum([p.best for p in reversed(lists)])[::-1].tolist() + [0.0]
+    left, added = sum(len(p.docs) for p in lists), 0
+    kth = lambda scores: float(np.partition(scores, -k)[-k]) * (1 - 1e-9) if len(scores) > k else 0.0
+    for n, postings in enumerate(lists):
+        if docs is None and added > len(ids):
+            added, least = 0, kth(total)
+            if least > ahead[n]:
+                near = np.flatnonzero(total + ahead[n] >= least)
+                if len(near) * (len(lists) - n) * LOOKUP_COST < left:
+                    bound = total[near] + sum(p.bounds(near) for p in lists[n:])
+                    docs = near[bound >= least]
+                    total = total[docs]
+        if docs is None:
+            total[postings.docs] += postings.scores
+            left -= len(postings.docs)
+            added += len(postings.docs)
+        else:
+            total += postings.of(docs)
+    found = np.flatnonzero((total >= kth(total)) & (total > 0))
+    return heapq.nlargest(k, zip(total[found].tolist(), (-ids[found if docs is None else docs[found]]).tolist()))
 
 
 def bm25_search(
-    spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int = 10, max_terms: int = 16, queries_per_pass: int = 20_000,
-    doc_id: str = "doc_id", text: str = "text",
+    spark: SparkSession, docs: DataFrame, queries: DataFrame, k: int = 10, terms_per_pass: int = TERMS_PER_PASS, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """The ``k`` best documents of each query by BM25: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    ``queries`` has ``query_id`` and ``text``. A query is made of the ``max_terms`` words of its
-    whole text that weigh most; words are runs of digits, letters and non-ASCII characters. Ties go to the smaller id.
-    Queries without a word that two documents share have no result; documents with a NULL id cannot be found.
+    ``queries`` has ``query_id`` and ``text``. Every distinct word of a query's text counts once;
+    words are runs of digits, letters and non-ASCII characters. Ties go to the smaller id.
+    Queries without a word that a document holds have no result; documents with a NULL id cannot be found.
     """
     docs = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     statistics = materialize(term_statistics(docs), "term-statistics")
     total = statistics.where("term is null").first()
     documents, words = (total["df"], total["words"]) if total else (0, 0)
     average = max(1.0, words / max(1, documents))
-    asked = materialize(query_terms(queries, statistics, documents, max_terms), "query-terms")
-    passes = max(1, -(-asked.select("query_id").distinct().count() // queries_per_pass))
+    asked = materialize(query_terms(queries, statistics, documents), "query-terms")
+    passes = max(1, -(-asked.count() // terms_per_pass))
     shards = docs.coalesce(max(spark.sparkContext.defaultParallelism, -(-words // SHARD_WORDS)))
     found = [
-        _search_shards(spark, shards, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == n).toPandas(), average, k) for n in range(passes)
+        _search_shards(spark, shards, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == n).toArrow(), average, k) for n in range(passes)
     ]
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     merged = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best))
     return merged.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-def _search_shards(spark: SparkSession, shards: DataFrame, asked: pd.DataFrame, average: float, k: int) -> DataFrame:
-    terms = asked.drop_duplicates("term").sort_values("term")
-    vocabulary = spark.sparkContext.broadcast((terms["term"].to_numpy(np.int64), terms["idf"].to_numpy(float)))
-    asked_terms = spark.sparkContext.broadcast(
-        {int(q): np.searchsorted(terms["term"].to_numpy(), g.to_numpy()) for q, g in asked.groupby("query_id")["term"]}
-    )
+def _search_shards(spark: SparkSession, docs: DataFrame, asked: pa.Table, average: float, k: int) -> DataFrame:
+    """The ``k`` best documents of each query in every shard; a partition of more than ``SHARD_WORDS`` words is several shards."""
+    query, term, idf = (asked[name].to_numpy() for name in ("query_id", "term", "idf"))
+    known, first, at = np.unique(term, return_index=True, return_inverse=True)
+    order = np.lexsort((term, -idf, query))
+    queries, starts = np.unique(query[order], return_index=True)
+    vocabulary = spark.sparkContext.broadcast((known, idf[first]))
+    asked_terms = spark.sparkContext.broadcast(dict(zip(queries.tolist(), np.split(at[order].astype(np.int32), starts[1:]))))
+
+    def search(ids: list[np.ndarray], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        ids = np.concatenate(ids)
+        term, doc, score = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
+        # Documents ascend already, and a stable sort keeps them so within a term.
+        order = np.argsort(term, kind="stable")
+        term, doc, score = term[order], doc[order], score[order]
+        starts = np.flatnonzero(np.diff(term, prepend=-1))
+        lists = {int(term[a]): Postings(doc[a:b], score[a:b]) for a, b in zip(starts, np.append(starts[1:], len(term)))}
+        rows = []
+        for query, wanted in asked_terms.value.items():
+            here = [lists[t] for t in wanted.tolist() if t in lists]
+            rows += [(query, -negative, value) for value, negative in top_k(here, ids, k)]
+        found = pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
+        return pa.RecordBatch.from_pandas(found.astype({"query_id": "int64", "doc_id": "int64", "score": "float64"}), preserve_index=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, idf = vocabulary.value
-        prints, ids, parts, seen = Fingerprints(), [], [], 0
+        prints, ids, parts, seen, size = Fingerprints(), [], [], 0, 0
         for batch in batches:
             for lo, hi, raw, offsets in text_slices(batch, "text"):
                 words, rows = _terms(prints, raw, offsets)
+                if parts and size + len(words) > SHARD_WORDS:
+                    yield search(ids, parts)
+                    ids, parts, seen, size = [], [], 0, 0
                 lengths = np.bincount(rows, minlength=hi - lo)
                 at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
                 hit = known[at] == words if len(known) else np.zeros(len(words), bool)
@@ -183,17 +200,8 @@ def _search_shards(spark: SparkSession, shards: DataFrame, asked: pd.DataFrame,
                 parts.append((term.astype(np.int32), (doc + seen).astype(np.int32), score))
                 ids.append(batch.column(0).slice(lo, hi - lo).to_numpy())
                 seen += hi - lo
-        if not parts:
-            return
-        term, doc, score = (np.concatenate(x) for x in zip(*parts))
-        ids = np.concatenate(ids)
-        order = np.lexsort((doc, term))
-        term, doc, score = term[order], doc[order], score[order]
-        borders = np.searchsorted(term, np.arange(len(known) + 1))
-        rows = []
-        for query, wanted in asked_terms.value.items():
-            lists = [Postings(doc[a:b], score[a:b]) for a, b in zip(borders[wanted], borders[wanted + 1]) if a < b]
-            rows += [(query, -negative, value) for value, negative in top_k(lists, ids, k)]
-        yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["query_id", "doc_id", "score"]).astype({"query_id": "int64", "doc_id": "int64", "score": "float64"}), preserve_index=False)
+                size += len(words)
+        if parts:
+            yield search(ids, parts)
 
-    return shards.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
+    return docs.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
