@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return near_duplicates.drop_near_duplicates(spark, docs)
+    """Keep one document of each group whose shingles agree by 80 percent or more."""
+    return near_duplicates.drop_near_duplicates(spark, docs, similarity_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from voltline.llm import components, decontaminate, near_duplicates, pieces, preferences, pseudonyms, repeated_bytes, search, token_files, toxicity
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -261,3 +262,10 @@ def test_empty_tables(spark):
     assert decontaminate.benchmark_hits(spark, docs, items).count() == 0
     assert decontaminate.drop_contaminated(spark, frame(spark, [(1, "a")]), items).count() == 1
     assert search.bm25_search(spark, docs, docs.select(F.col("doc_id").alias("query_id"), "text")).count() == 0
+
+
+def test_pipeline_drops_documents_that_agree_by_80_percent(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles each, 90 of them in both: 90 / 110 = 82 percent.
+    docs = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{i}" for i in range(10)])), (3, "another text")]
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, frame(spark, docs), "").collect()} == {1, 3}
