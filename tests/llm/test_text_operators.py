@@ -136,9 +136,9 @@ def test_pseudonyms_keep_formats_and_links(spark):
         shape = lambda text: re.sub(r"[a-f0-9]" if len(text) == 40 else r"[0-9]", "9", re.sub(r"[A-Za-z]", "a", text) if len(text) != 40 else text)
         if "@" not in value and "." not in value:
             assert shape(first) == shape(value)
-        assert (first == value) == (value in ("98079157627", "2021-02-30"))
+        assert (first == value) == (value in ("98079157627", "2021-02-30", "4111-1111-1111-1112"))
     luhn = lambda v: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(re.sub(r"\D", "", v)))) % 10
-    assert luhn(out[0][2:21]) == 0 and luhn(out[1][2:21]) != 0
+    assert luhn(out[0][2:21]) == 0
     dt.date.fromisoformat(out[6][2:12])
     assert all(int(o) < 256 for o in out[5][2:].split(",")[0].split("."))
 
@@ -269,3 +269,13 @@ def test_pipeline_drops_documents_that_agree_by_80_percent(spark):
     # 100 shingles each, 90 of them in both: 90 / 110 = 82 percent.
     docs = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{i}" for i in range(10)])), (3, "another text")]
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, frame(spark, docs), "").collect()} == {1, 3}
+
+
+def test_only_valid_card_numbers_are_replaced(spark):
+    # Made-up numbers; none belongs to anyone.
+    texts = ["order 9807915762804490 sent", "card 4111111111111111 used", "card 4111 1111 1111 1111 123 used", "4111111111111111 10.0.255.7 seen"]
+    out = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(frame(spark, list(enumerate(texts))), "key").collect()}
+    assert out[0] == texts[0]
+    assert "4111" not in out[1] and re.fullmatch(r"card [0-9]{16} used", out[1])
+    assert "4111 1111" not in out[2] and out[2].endswith(" 123 used")
+    assert out[3].split()[0] == out[1].split()[1] and "10.0.255.7" not in out[3]

@@ -24,7 +24,7 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 HEX = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 IPV4 = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|\.[0-9])"
 PHONE = r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
 ANY = "|".join((EMAIL, HEX, IPV4, DATE, PHONE, CARD))
 
@@ -97,12 +97,26 @@ def _kind(value: Column) -> Column:
     )
 
 
-def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one found value; a date that does not exist stays as it is.
+def _cards(value: Column) -> Column:
+    """The card numbers in a run of digits: runs of whole digit groups that pass the Luhn test, usual lengths first.
 
-    A card number's last digit is stored as its distance from the right check digit, so valid
-    numbers map to valid ones and mistyped or unchecked account numbers to others like them.
+    A number next to a card, such as its security code, can be part of the run. Short groups before the last
+    one are taken for such neighbours, unless the run as a whole passes.
     """
+    digits = lambda text: F.transform(_characters(F.regexp_replace(text, "[^0-9]", "")), lambda d: d.cast("int"))
+    valid = lambda text: let(digits(text), lambda d: F.element_at(d, -1) == _check_digit(F.slice(d, F.lit(1), F.size(d) - 1)))
+    parts = [F.regexp_extract_all(value, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))"), F.lit(1)) for n in (16, 15, 14, 13, 19, 18, 17)]
+    return F.filter(F.flatten(F.array(*parts)), lambda part: ((part == value) | ~part.rlike("(?<![0-9])[0-9]{1,3}[ -]")) & valid(part))
+
+
+def pseudonym(value: Column, key: Column) -> Column:
+    """The pseudonym of one found value; a date that does not exist and digits that hold no valid card number stay as they are."""
+    kind = _kind(value)
+    parts = F.when(kind == "card", _cards(value)).otherwise(F.array(value))
+    return F.aggregate(parts, value, lambda text, part: F.replace(text, part, _replaced(part, key)))
+
+
+def _replaced(value: Column, key: Column) -> Column:
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
     block = DATE_SIDE * DATE_SIDE
@@ -123,14 +137,13 @@ def pseudonym(value: Column, key: Column) -> Column:
         text = F.transform(new, lambda d: d.cast("string"))
         hexadecimal = F.array_join(F.transform(text, lambda v: F.conv(v, 10, 16)), "")
         date = F.date_add(F.lit("1900-01-01").cast("date"), new[0] * DATE_SIDE + new[1] + (day / block).cast("int") * block)
-        last = F.pmod(F.regexp_extract(value, "([0-9])$", 1).try_cast("int") - _check_digit(old) + _check_digit(new), F.lit(10))
         return (
             F.when(kind == "email", F.concat(_fill(F.substring_index(value, "@", 1), F.transform(new, F.char), "[0-9A-Za-z]"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(kind == "hex", F.when(value == F.upper(value), hexadecimal).otherwise(F.lower(hexadecimal)))
             .when(kind == "ipv4", F.array_join(text, "."))
             .when(kind == "date", F.coalesce(F.date_format(date, "yyyy-MM-dd"), value))
             .when(kind == "phone", F.concat(country, _fill(F.substring(value, F.length(country) + 1, F.length(value)), text, "[0-9]")))
-            .otherwise(_fill(value, F.concat(text, F.array(last.cast("string"))), "[0-9]"))
+            .otherwise(_fill(value, F.concat(text, F.array(_check_digit(new).cast("string"))), "[0-9]"))
         )
 
     return let(_kind(value), replaced)
