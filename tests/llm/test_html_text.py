@@ -47,3 +47,17 @@ def test_nothing_is_kept_below_a_cut_node():
     labels = {"#root": 0.9, "div": 0.01, "p": 0.6, "#text": 0.6}
     chosen = html_text.choose(nodes, html_text.np.array([labels[x.tag] for x in nodes]))
     assert [nodes[i].text for i in chosen] == ["c"]
+
+
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<head><title>t</title><body><p>Main text.", "Main text."),
+        ("<head><title>t<body><p>Main text.", "Main text."),
+        ("<p>One</p><svg viewBox='0 0 1 1' /><p>Two</p><svg><title>x</title></svg>", "One Two"),
+        ("<button><p>Main text.</p><button>OK</button>", "Main text."),
+        ("<p>One</p><svg><svg><text>x</text></svg>y</svg><p>Two<script>var a = '<p>'", "One Two"),
+    ],
+)
+def test_open_elements_do_not_swallow_the_page(page, expected):
+    assert " ".join(n.text for n in html_text.parse(page) if n.text) == expected

@@ -25,11 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from voltline.llm.text_map import map_texts
 from voltline.session import materialize
 
+#: An unclosed comment, script or style runs to the end of the page; an unclosed title ends at the next tag.
 PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|button|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>(?:[^<]*(?:<(?!/?(?:title|head|body)\b)[^<]*)*</title\s*>|[^<]*)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
+#: Elements whose content is not text of the page; those in NESTED can hold one of their own kind.
+HIDDEN = frozenset("noscript template svg iframe select textarea button".split())
+NESTED = frozenset("template svg".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Opening one of these ends an open paragraph; list and table parts also end their own kind.
@@ -62,6 +67,25 @@ class Node:
     children: list[int] = field(default_factory=list)
 
 
+def hidden_ends(pieces: list[re.Match[str]]) -> dict[int, int]:
+    """The piece that ends each hidden element, by the piece that starts it. An element left open hides nothing."""
+    ends: dict[int, int] = {}
+    left_open: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    for i, piece in enumerate(pieces):
+        tag = (piece[3] or "").lower()
+        if tag not in HIDDEN:
+            continue
+        starts = left_open[tag]
+        if piece[2]:
+            if starts:
+                ends[starts.pop()] = i
+        elif tag != "svg" or not piece[4].endswith("/"):
+            if tag not in NESTED:
+                starts.clear()
+            starts.append(i)
+    return ends
+
+
 def parse(page: str) -> list[Node]:
     """The page's block tree in page order; the root comes first. Broken and missing tags are tolerated."""
     nodes, open_nodes = [Node("#root", -1, 0)], [0]
@@ -93,12 +117,19 @@ def parse(page: str) -> list[Node]:
             if tag in scope:
                 return
 
-    end = 0
-    for match in PIECE.finditer(page):
+    pieces = list(PIECE.finditer(page))
+    hidden, end, hidden_to = hidden_ends(pieces), 0, -1
+    for i, match in enumerate(pieces):
+        if i <= hidden_to:
+            continue
         add(page[end : match.start()])
         end = match.end()
         tag = (match[3] or "").lower()
-        if not tag:
+        if tag in HIDDEN:
+            hidden_to = hidden.get(i, i)
+            end = pieces[hidden_to].end()
+            continue
+        if not tag or tag == "head":
             continue
         if tag in INLINE:
             if tag == "a":
