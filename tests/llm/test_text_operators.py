@@ -264,6 +264,17 @@ def test_empty_tables(spark):
     assert search.bm25_search(spark, docs, docs.select(F.col("doc_id").alias("query_id"), "text")).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_benchmark_hits_keep_rows_without_an_own_id(spark, block_bytes):
+    docs = [(None, "a b c"), (None, "x y"), (7, "a b"), (7, "q x y"), (7, "q")]
+    items = spark.createDataFrame([(1, "a b"), (2, "x y")], "item_id int, text string")
+    found = decontaminate.benchmark_hits(spark, frame(spark, docs), items, block_bytes=block_bytes).collect()
+    rows = [(r["doc_id"], r["n_words"], [tuple(s) for s in r["spans"]], r["items"]) for r in found]
+    assert sorted(rows, key=str) == sorted(
+        [(None, 3, [(0, 1)], ["1"]), (None, 2, [(0, 1)], ["2"]), (7, 2, [(0, 1)], ["1"]), (7, 3, [(1, 2)], ["2"]), (7, 1, [], [])], key=str
+    )
+
+
 def test_pipeline_drops_documents_that_agree_by_80_percent(spark):
     words = [f"w{i}" for i in range(104)]
     # 100 shingles each, 90 of them in both: 90 / 110 = 82 percent.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from voltline.llm.text_hash import Fingerprints, byte_class, lower_ascii, sequence_hashes, word_bounds
 from voltline.llm.text_map import map_texts
+from voltline.session import materialize
 
 WORD_BYTES = ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 BLOCK_BYTES = 16 << 20
@@ -128,14 +129,13 @@ def benchmark_hits(
     empty text has no words and no hits; an item with NULL id still marks words but is not
     listed; repeated documents give repeated rows.
     """
-    scans = [
-        _scan(docs, spark.sparkContext.broadcast(item_windows(block, window)), text).select(
-            F.col("row")[doc_id].alias("doc_id"), "n_words", "spans", "items"
-        )
-        for block in _blocks(items, item_id, item_text, block_bytes)
-    ]
-    if len(scans) == 1:
-        return scans[0]
+    windows = [spark.sparkContext.broadcast(item_windows(block, window)) for block in _blocks(items, item_id, item_text, block_bytes)]
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    if len(windows) == 1:
+        return _scan(docs, windows[0], "text").select("row.doc_id", "n_words", "spans", "items")
+    # Ids may be NULL or repeated, so every row gets a number of its own, written once for all scans to agree on.
+    docs = materialize(docs.withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    scans = [_scan(docs, block, "text").select("row.number", "row.doc_id", "n_words", "spans", "items") for block in windows]
     merged_spans = F.expr(
         "aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<first:bigint,last:bigint>>),"
         " (done, s) -> if(size(done) > 0 and s.first <= element_at(done, -1).last + 1,"
@@ -143,11 +143,13 @@ def benchmark_hits(
         " 'last', greatest(element_at(done, -1).last, s.last)))), concat(done, array(s))))"
     )
     # One document gives one row per block here, so a group is as small as the number of blocks.
-    return reduce(DataFrame.unionAll, scans).groupBy("doc_id").agg(
+    merged = reduce(DataFrame.unionAll, scans).groupBy("number").agg(
+        F.first("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
         merged_spans.alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
+    return merged.drop("number")
 
 
 def contamination_report(hits: DataFrame) -> DataFrame:
