@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import decontaminate, html_text, near_duplicates, pieces, pseudonyms, repeated_bytes, search, toxicity
+from voltline.llm import decontaminate, html_text, impact_search, near_duplicates, pieces, pseudonyms, repeated_bytes, search, toxicity
 
 TOXIC_SCORE = 0.7
 #: Names the environment variable with the secret of the pseudonyms; without it, they are only stable, not secret.
@@ -92,3 +92,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches, among all documents, of every document whose id is divisible by 100."""
     docs = table(spark, folder, "documents")
     return search.bm25_search(spark, docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that come closest to each benchmark item, to trace where its wording occurs."""
+    items = table(spark, folder, "benchmark")
+    return impact_search.impact_search(spark, table(spark, folder, "documents"), items, query_id="item_id").withColumnRenamed("query_id", "item_id")
