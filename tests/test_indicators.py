@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from voltline import schemas
 from voltline.operators.ema import ewm_recursive
 from voltline.plans import market, signals
-from voltline.plans.replay import vwap_array
+from voltline.plans.watch import vwap_array
 
 T0 = dt.datetime(2025, 1, 15, 8, 0)
 DELIVERY = dt.datetime(2025, 1, 15, 12, 0)

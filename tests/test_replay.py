@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from voltline import schemas
+from voltline import jobs, schemas
 from voltline.plans import replay, signals
+from voltline.plans.delivery_context import delivery_context
 
 D = dt.datetime
 DELIVERY = D(2025, 1, 15, 12)
@@ -96,14 +97,28 @@ def test_last_known_error_may_be_weeks_old(spark):
     assert got["pct_delta_filled"] == pytest.approx(-10)
 
 
-def test_error_fill_reads_back_to_the_newest_settled_hour(spark):
-    # Hour 3 is settled by 06:00, hour 5 loses its actual again at 09:00.
-    at = lambda h: D(2025, 1, 15, h)
-    steps = [(at(1), at(2), 1.0, 1.0), (at(3), at(4), 1.0, None), (at(3), at(6), 1.0, 1.0), (at(5), at(6), 1.0, 1.0), (at(5), at(9), 1.0, 0.0)]
-    deliveries = [(at(12), at(8)), (at(7), at(3)), (at(2), at(1))]
-    found = replay.fill_hours(
-        spark.createDataFrame(steps, "hour timestamp, at timestamp, forecast double, actual double"),
-        spark.createDataFrame(deliveries, "delivery timestamp, first_arrival timestamp"),
+def test_context_follows_the_newest_known_error(spark):
+    """Hour 5 loses its actual at 09:00, so the error of hour 3 holds again; the price changes at 09:30."""
+    at = lambda h, m=0: D(2025, 1, 15, h, m)
+    loads = [(at(3), None, 110.0, 100.0), (at(5), at(6), 120.0, 100.0), (at(5), at(9), 120.0, 0.0), (at(12), at(1), 500.0, None), (at(13), at(10, 30), 7.0, None)]
+    prices = [(at(12), at(2), 80.0), (at(12), at(9, 30), 81.0), (at(12), at(10), 82.0)]
+    found = delivery_context(
+        spark.createDataFrame(prices, "hour timestamp, at timestamp, spot double"),
+        spark.createDataFrame(loads, "hour timestamp, at timestamp, forecast double, actual double"),
     )
-    starts = {r[0].hour: r[1].hour for r in found.groupBy("delivery").agg(F.min("hour")).collect()}
-    assert starts == {12: 3, 7: 1, 2: 1}
+    rows = found.where(F.hour("datetime_begin") >= 12).orderBy("datetime_begin", "at").collect()
+    assert [(r["datetime_begin"].hour, r["at"], r["spot"], r["forecast"], round(r["pct_delta_filled"], 6)) for r in rows] == [
+        (12, at(8), 80.0, 500.0, 20.0), (12, at(9), 80.0, 500.0, 10.0), (12, at(9, 30), 81.0, 500.0, 10.0), (13, at(9), None, None, 10.0), (13, at(10, 30), None, 7.0, 10.0),
+    ]
+    assert rows[1]["forecasted_delta"] == pytest.approx(500 - 500 / 1.1)
+
+
+def test_replay_does_not_depend_on_arrow_batches(spark, data_dir):
+    """With three rows per batch, every delivery spans many batches, and instants are cut apart."""
+    folder = f"{data_dir}/sf0.001"
+    whole = jobs.replay_live_signals(spark, folder).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert whole and jobs.replay_live_signals(spark, folder).collect() == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

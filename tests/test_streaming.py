@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltline import jobs
 from voltline.sources.tables import Tables
@@ -51,23 +52,33 @@ def test_context_stream_equals_batch_context(spark, data_dir, scratch_dir):
     assert ctx.where("spot IS NOT NULL").count() == spot.count()
 
 
-def test_live_service_restart_emits_nothing_twice(spark, data_dir, scratch_dir):
-    from voltline.streaming import live
+def test_live_service_in_slices_equals_the_replay(spark, data_dir, scratch_dir):
+    """Feeds arrive in three slices, and both queries stop and restart after each; a last restart finds nothing new."""
+    from voltline import schemas
+    from voltline.streaming import context, live
 
     t = Tables(spark, sf(data_dir))
-    target = os.path.join(scratch_dir, "fact")
+    target, feeds_dir, root = (os.path.join(scratch_dir, name) for name in ("fact", "feeds", "live"))
     t.fact_signal.write.parquet(target)
-    root, ck = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "ck")
-    counts = []
-    for _ in range(2):
-        feeds = {n: read_feed(spark, sf(data_dir), n) for n in live.LIVE_SOURCES}
-        live.start_live_service(spark, feeds, t.contracts, t.dimension_members, target, root, ck).awaitTermination()
-        counts.append((live.emitted_signals(spark, root).count(), spark.read.option("recursiveFileLookup", "true").parquet(target).count()))
-    assert counts[0] == counts[1]
-    replayed = jobs.replay_live_signals(spark, sf(data_dir))
-    assert live.emitted_signals(spark, root).select("datetime_begin", "trade_id", "emitted_at").exceptAll(
-        replayed.select("datetime_begin", "trade_id", "emitted_at")
-    ).count() == 0
+    borders = [dt.datetime(1900, 1, 1), dt.datetime(2025, 1, 1, 6), dt.datetime(2025, 1, 1, 14, 20), dt.datetime(2100, 1, 1)]
+    feeds = {"trades": "received_at"} | {name: "row_insert_datetime" for name in context.CONTEXT_SOURCES}
+    sizes = []
+    for begin, end in [*zip(borders, borders[1:]), (borders[-1], borders[-1])]:
+        for name, arrival in feeds.items():
+            arrived = F.coalesce(arrival, F.lit(borders[0]))
+            rows = getattr(t, name).where((arrived >= F.lit(begin)) & (arrived < F.lit(end))).collect()
+            if rows or begin == borders[0]:
+                _append_feed(spark, feeds_dir, name, rows, schemas.TABLES[name])
+        following = {name: read_feed(spark, feeds_dir, name) for name in context.CONTEXT_SOURCES}
+        live.start_context_steps(spark, following, root, os.path.join(root, "context-checkpoint")).awaitTermination()
+        live.start_live_service(
+            spark, read_feed(spark, feeds_dir, "trades"), t.contracts, t.dimension_members, target, root, os.path.join(root, "checkpoint")
+        ).awaitTermination()
+        sizes.append((live.emitted_signals(spark, root).count(), live.expired_deliveries(spark, root).count(), spark.read.option("recursiveFileLookup", "true").parquet(target).count()))
+    assert sizes[0][1] < sizes[1][1] < sizes[2][1] and sizes[2] == sizes[3]
+    emitted, expired = live.emitted_signals(spark, root), live.expired_deliveries(spark, root)
+    assert sorted(map(tuple, emitted.collect())) == sorted(map(tuple, jobs.replay_live_signals(spark, sf(data_dir)).collect()))
+    assert sorted(map(tuple, expired.collect())) == sorted(map(tuple, jobs.expired_deliveries(spark, sf(data_dir)).collect()))
 
 
 def _append_feed(spark, folder, name, rows, schema):

@@ -178,7 +178,7 @@ def replay_live_signals(spark: SparkSession, base: str) -> DataFrame:
     return replay.replay_live_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
 
 
-def stream_deadline_expiry(spark: SparkSession, base: str) -> DataFrame:
+def expired_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries tracked but abandoned at their deadline, from the replay of the live service."""
     t = Tables(spark, base)
     emitted = replay.replay_live_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)

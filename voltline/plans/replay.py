@@ -13,35 +13,33 @@ How it is computed:
   price and the hourly load measures (forecast, actual, error) change only when
   a row of that hour is published, so one small Python group per hour lists
   the values from each publication instant on.
-* Per delivery, one Python group holds the delivery's lead-window trades with
-  their arrival times, its spot steps and the load steps of the hours the
-  error fill may read. It walks the instants at which anything visible
-  changes, skips those where the gate is shut or no spot is known, and
-  evaluates the indicators over the visible trades until one gives a signal.
+  :mod:`voltline.plans.delivery_context` turns them into the context of each delivery.
+* Trades and context of a delivery pass :class:`voltline.plans.watch.DeliveryWatch` in the order
+  they arrived, until a trade signals. The live stream feeds the same class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltline import schemas
 from voltline.functions import time as tfn
-from voltline.operators.ema import ewm_extend
 from voltline.operators.grouped import apply_sorted_groups
-from voltline.operators.ordered import TAPE_ORDER
 from voltline.operators.series import filter_series
-from voltline.operators.vwap import PRICE_UNITS, window_units
-from voltline.plans import market
+from voltline.plans import market, watch
+from voltline.plans.delivery_context import delivery_context
 from voltline.plans.signals import SignalParams
 
 LIVE_SIGNAL = T.StructType(schemas.SIGNALS.fields + [T.StructField("emitted_at", T.TimestampType())])
 LIVE_COLUMNS = [f.name for f in LIVE_SIGNAL.fields]
+LIVE_ROW = ["datetime_begin", "received_at", "at", "kind", *watch.TRADE_FIELDS, *watch.CONTEXT_FIELDS]
 
 # --- Context step functions ------------------------------------------------------------------
 
@@ -147,218 +145,6 @@ def spot_steps(day_ahead: DataFrame, params: SignalParams) -> DataFrame:
     return apply_sorted_groups(rows, ["hour"], _spot_steps_of_hour, _SPOT_STEP)
 
 
-# --- Indicators over one visible tape (numpy) ------------------------------------------------
-
-
-def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int = 0) -> np.ndarray:
-    """Volume-window VWAP at every row of one ordered delivery tape (NaN where undefined).
-
-    With ``start`` only rows from ``start`` on are computed (the result holds those rows).
-    """
-    w = window_units(window_mw)
-    n = len(price)
-    out = np.full(n - start, np.nan)
-    if n == start:
-        return out
-    bar = np.isnan(qt) | (qt < 0)
-    q = np.where(~bar & (qt > 0), np.round(np.nan_to_num(qt) * 1000.0), 0.0).astype(np.int64)
-    c = np.cumsum(q)
-    c_bar = np.maximum.accumulate(np.where(bar, c, 0))
-    pos = np.flatnonzero(q > 0)
-    if len(pos) == 0:
-        return out
-    cp = c[pos]
-    unpriced = np.isnan(price[pos])
-    pp = np.round(np.nan_to_num(price[pos]) * PRICE_UNITS).astype(np.int64)
-    qp = q[pos]
-    pq = np.concatenate([[0], np.cumsum(pp * qp)])
-    nulls = np.concatenate([[0], np.cumsum(unpriced)])
-    c, c_bar = c[start:], c_bar[start:]
-    k1 = np.searchsorted(cp, c, "right") - 1
-    k0 = np.searchsorted(cp, c - w + 1, "left")
-    ok = (c - c_bar >= w) & (k1 >= 0) & (k0 <= k1)
-    k0c, k1c = np.clip(k0, 0, len(cp) - 1), np.clip(k1, 0, len(cp) - 1)
-    ok &= (nulls[k1c + 1] - nulls[k0c]) == 0
-    s_q = cp[k1c] - (cp[k0c] - qp[k0c])
-    val = (pq[k1c + 1] - pq[k0c] - (s_q - w) * pp[k0c]) / float(w * PRICE_UNITS)
-    out[ok] = val[ok]
-    return out
-
-
-# --- Per-delivery replay -------------------------------------------------------------------------
-
-
-class _Steps:
-    """A step function as sorted arrays: ``values[k]`` holds from ``at[k]`` on (the first may be 'always')."""
-
-    def __init__(self, frame: pd.DataFrame, cols: Sequence[str]):
-        frame = frame.sort_values("at", na_position="first", kind="mergesort")
-        at = frame["at"]
-        # NaT is the smallest int64, which is exactly "in effect from the start".
-        self.at = at.to_numpy(dtype="datetime64[ns]").view(np.int64)
-        self.values = {c: frame[c].to_numpy(dtype="float64", na_value=np.nan) for c in cols}
-
-    def value(self, t_ns: int, col: str) -> float | None:
-        k = int(np.searchsorted(self.at, t_ns, "right")) - 1
-        if k < 0:
-            return None
-        v = self.values[col][k]
-        return None if np.isnan(v) else float(v)
-
-    def seen(self, t_ns: int) -> bool:
-        return len(self.at) > 0 and self.at[0] <= t_ns
-
-
-def _tail_start(units: np.ndarray, first: int, reach: int) -> int:
-    """Start of the shortest tail before ``first`` that holds at least ``reach`` units (or 0)."""
-    k = 64
-    while True:
-        lo = max(0, first - k)
-        if lo == 0 or int(units[lo:first].sum()) >= reach:
-            return lo
-        k *= 4
-
-
-def _trailing_unpriced(prices: np.ndarray, first: int) -> int:
-    """How many rows right before ``first`` have no price."""
-    k = 64
-    while True:
-        lo = max(0, first - k)
-        priced = np.flatnonzero(~np.isnan(prices[lo:first]))
-        if len(priced):
-            return first - lo - int(priced[-1]) - 1
-        if lo == 0:
-            return first
-        k *= 4
-
-
-def _pct(forecast, actual):
-    if forecast is None or actual is None or actual == 0:
-        return None
-    return (forecast - actual) / actual * 100.0
-
-
-def _replay_delivery(pdf: pd.DataFrame, p: SignalParams) -> pd.DataFrame:
-    kind = pdf["kind"]
-    trades = pdf[kind == "trade"].sort_values(list(TAPE_ORDER), kind="mergesort", na_position="last")
-    delivery = pdf["delivery"].iloc[0]
-    deadline = delivery - pd.Timedelta(hours=2)
-    trades = trades[trades["arrived"] < deadline]
-    if trades.empty:
-        return pd.DataFrame(columns=LIVE_COLUMNS)
-    spot_frame = pdf[kind == "spot"]
-    spot = _Steps(spot_frame, ["spot"])
-    load = pdf[kind == "load"]
-    load_by_hour = {h: _Steps(g, ["forecast", "actual"]) for h, g in load.groupby("hour")}
-    hours_desc = sorted((h for h in load_by_hour if h <= delivery), reverse=True)
-    own = load_by_hour.get(delivery)
-
-    def load_measures(t_ns):
-        fc = own.value(t_ns, "forecast") if own is not None else None
-        ac = own.value(t_ns, "actual") if own is not None else None
-        has_row = own is not None and own.seen(t_ns)
-        pct = _pct(fc, ac)
-        filled = None
-        for h in hours_desc:
-            g = load_by_hour[h]
-            v = _pct(g.value(t_ns, "forecast"), g.value(t_ns, "actual"))
-            if v is not None:
-                filled = v
-                break
-        est = None
-        if filled is not None and filled != -100 and fc is not None:
-            est = fc / (1.0 + filled / 100.0)
-        delta = fc - est if (fc is not None and est is not None) else None
-        return has_row, (ac, fc, pct, filled, est, delta)
-
-    first_arrival = trades["arrived"].min()
-    lo, hi = pd.Timestamp(first_arrival).value, pd.Timestamp(deadline).value
-    instants = set(trades["arrived"].to_numpy(dtype="datetime64[ns]").view(np.int64).tolist())
-    for steps in [spot, *load_by_hour.values()]:
-        instants.update(int(v) for v in steps.at[(steps.at >= lo) & (steps.at < hi)])
-    prices = trades["price"].to_numpy(dtype="float64", na_value=np.nan)
-    qts = trades["qt"].to_numpy(dtype="float64", na_value=np.nan)
-    arrived = trades["arrived"].to_numpy(dtype="datetime64[ns]").view(np.int64)
-
-    order_of_arrival = np.argsort(arrived, kind="mergesort")
-    arrival_sorted = arrived[order_of_arrival]
-    spans = (p.ema_short_span, p.ema_long_span)
-    windows = (p.short_window, p.long_window)
-    reach = max(window_units(w) for w in windows)
-    units = np.where(qts > 0, np.round(np.nan_to_num(qts) * 1000.0), 0.0).astype(np.int64)
-    v_idx = np.array([], dtype=np.int64)
-    px_v, qx_v, u_v = np.array([]), np.array([]), np.array([], dtype=np.int64)
-    ind = [np.array([]) for _ in range(4)]
-    checked, checked_spot = 0, None
-    seen = 0
-    for t_ns in sorted(instants):
-        # Trades that became visible: only rows from the first insertion point on change.
-        upto = int(np.searchsorted(arrival_sorted, t_ns, "right"))
-        if upto > seen:
-            new = np.sort(order_of_arrival[seen:upto])
-            seen = upto
-            at = np.searchsorted(v_idx, new)
-            first = int(at[0])
-            v_idx = np.insert(v_idx, at, new)
-            px_v, qx_v, u_v = np.insert(px_v, at, prices[new]), np.insert(qx_v, at, qts[new]), np.insert(u_v, at, units[new])
-            # The frames of the changed rows reach back at most `reach` units of volume before them.
-            lo = _tail_start(u_v, first, reach)
-            fresh = [vwap_array(px_v[lo:], qx_v[lo:], w, first - lo) for w in windows]
-            gap = _trailing_unpriced(px_v, first)
-            for k, span in enumerate(spans):
-                prev = ind[2 + k][first - 1] if first > 0 else np.nan
-                fresh.append(ewm_extend(px_v[first:], span, None if np.isnan(prev) else float(prev), gap))
-            ind = [np.concatenate([old[:first], f]) for old, f in zip(ind, fresh)]
-            checked = min(checked, first)
-        has_row, measures = load_measures(t_ns)
-        delta = measures[5]
-        if not has_row or delta is None or not delta < p.gate:
-            continue
-        s = spot.value(t_ns, "spot")
-        if s is None:
-            continue
-        if s != checked_spot:
-            checked, checked_spot = 0, s
-        v_short, v_long, e_short, e_long = ind
-        with np.errstate(invalid="ignore"):
-            f = (v_short[checked:] > v_long[checked:] + p.threshold) & (v_short[checked:] > s) & (e_short[checked:] > e_long[checked:])
-        hits = np.flatnonzero(f) + checked
-        checked = len(v_idx)
-        if len(hits) == 0:
-            continue
-        vis = np.zeros(len(trades), dtype=bool)
-        vis[v_idx] = True
-        k = hits[0]
-        row = trades[vis].iloc[k]
-
-        def nz(x):
-            return None if np.isnan(x) else float(x)
-
-        out = {
-            "trade_id": row["trade_id"],
-            "datetime_begin": delivery,
-            "trade_exec_time": row["trade_exec_time"],
-            "prod": row["prod"],
-            "price": row["price"],
-            "qt": row["qt"],
-            "ivwap_5mw": nz(v_short[k]),
-            "ivwap_20mw": nz(v_long[k]),
-            "ema_short": nz(e_short[k]),
-            "ema_long": nz(e_long[k]),
-            "spot": s,
-            "signal": True,
-            "actual": measures[0],
-            "forecast": measures[1],
-            "pct_delta": measures[2],
-            "pct_delta_filled": measures[3],
-            "estimated_actual": measures[4],
-            "forecasted_delta": measures[5],
-            "emitted_at": pd.Timestamp(t_ns),
-        }
-        return pd.DataFrame([out], columns=LIVE_COLUMNS)
-    return pd.DataFrame(columns=LIVE_COLUMNS)
-
-
 def arrived_tape(trades: DataFrame, contracts: DataFrame, params: SignalParams) -> DataFrame:
     """The lead-window tape of hourly contracts with each trade's arrival time (``received_at``)."""
     require = ["trade_id", "contract_id", "trade_exec_time", "px", "qty", "received_at"]
@@ -387,31 +173,33 @@ def arrived_tape(trades: DataFrame, contracts: DataFrame, params: SignalParams)
     )
 
 
-def fill_hours(steps: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The load hours each delivery's error fill can reach: ``delivery``, ``hour``.
+def live_rows(context: DataFrame, tape: DataFrame) -> DataFrame:
+    """Context and trades of all deliveries as one table by arrival: ``at``, times in microseconds, ``kind`` 0 for context and 1 for trades.
 
-    The fill takes the last known error at or before the delivery. It never looks past an hour
-    whose error is known by the delivery's ``first_arrival`` and stays known, so hours from the
-    newest such hour on are enough, however old it is; without one, all earlier hours are needed.
-    The scan over time holds one row per load hour and delivery, under two million in a century.
+    Trades keep ``received_at`` itself, which a stream has its watermark on.
     """
-    start = F.coalesce("at", F.lit("1900-01-01").cast("timestamp"))
-    known = F.coalesce(F.col("forecast").isNotNull() & (F.col("actual") != 0), F.lit(False))
-    gap = F.max(F.when(~known, start)).over(Window.partitionBy("hour"))
-    settled = (
-        steps.select("hour", start.alias("at"), known.alias("known"), gap.alias("gap"))
-        .groupBy("hour")
-        .agg(F.min(F.when(F.col("known") & (F.col("gap").isNull() | (F.col("at") > F.col("gap"))), F.col("at"))).alias("at"))
-    )
-    # An hour settled before it began could lie after the delivery; leaving it out only adds hours.
-    events = settled.select(
-        F.when(F.col("at") >= F.col("hour"), F.col("at")).alias("at"), "hour", F.lit(None).cast("timestamp").alias("delivery")
-    ).unionAll(deliveries.select("first_arrival", F.lit(None).cast("timestamp"), "delivery"))
-    so_far = Window.orderBy(F.col("at").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    settled_hour = F.max(F.when(F.col("at").isNotNull(), F.col("hour"))).over(so_far)
-    first_hour = F.min("hour").over(Window.partitionBy())
-    spans = events.select("delivery", F.coalesce(settled_hour, first_hour).alias("from")).where("delivery is not null and `from` <= delivery")
-    return spans.select("delivery", F.explode(F.sequence("from", "delivery", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    fields = [F.unix_micros("trade_exec_time").alias("trade_exec_time"), "trade_id", "price", "qt"]
+    news = context.select("datetime_begin", F.unix_micros("at").alias("at"), F.lit(0).alias("kind"), *watch.CONTEXT_FIELDS)
+    trades = tape.select("datetime_begin", F.unix_micros("received_at").alias("at"), F.lit(1).alias("kind"), *fields, "received_at")
+    return trades.unionByName(news, allowMissingColumns=True).select(*LIVE_ROW)
+
+
+def split_rows(rows: pd.DataFrame) -> tuple[list[np.ndarray], list[tuple]]:
+    """Rows of one delivery, ordered by arrival, as a watch takes them."""
+    trades = rows[rows["kind"] == 1].sort_values(["at", *watch.TRADE_FIELDS], kind="mergesort")
+    arrays = [trades[name].to_numpy(np.int64) for name in ("at", "trade_exec_time", "trade_id")]
+    arrays += [trades[name].to_numpy(np.float64, na_value=np.nan) for name in ("price", "qt")]
+    news = rows.loc[rows["kind"] == 0, ["at", *watch.CONTEXT_FIELDS]].astype(float)
+    return arrays, [(int(at), *values) for at, *values in news.itertuples(index=False)]
+
+
+def signal_row(delivery, found: watch.Signal) -> tuple:
+    """A signal as a row of :data:`LIVE_SIGNAL`."""
+    present = lambda values: [None if v != v else v for v in values]
+    executed, trade_id, price, qt = found.trade
+    spot, *measures = present(found.context)
+    instant = lambda micros: pd.Timestamp(micros, unit="us")
+    return (trade_id, delivery, instant(executed), market.HOURLY_PRODUCT, *present((price, qt)), *present(found.indicators), spot, True, *measures, instant(found.at))
 
 
 def replay_live_signals(
@@ -421,36 +209,38 @@ def replay_live_signals(
     load_forecast: DataFrame,
     load_actual: DataFrame,
     params: SignalParams = SignalParams(),
-    deliveries: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per delivery the live service would emit, with the instant it would emit it."""
-    p = params
-    tape = arrived_tape(trades, contracts, p)
-    if deliveries is not None:
-        tape = tape.join(deliveries.select("datetime_begin").distinct(), "datetime_begin", "left_semi")
-    deadline = F.col("datetime_begin") - tfn.duration_hours(2)
-    tape = tape.where(F.col("received_at") < deadline)
-    trade_rows = tape.select(
-        F.col("datetime_begin").alias("delivery"),
-        F.lit("trade").alias("kind"),
-        "trade_id",
-        "trade_exec_time",
-        "prod",
-        "price",
-        "qt",
-        F.col("received_at").alias("arrived"),
-    )
-    wanted = tape.groupBy(F.col("datetime_begin").alias("delivery")).agg(F.min("received_at").alias("first_arrival"))
-    sp = spot_steps(day_ahead, p)
-    spot_rows = wanted.join(sp, wanted["delivery"] == sp["hour"], "inner").select(
-        "delivery", F.lit("spot").alias("kind"), "hour", "at", "spot"
-    )
-    ld = load_steps(load_forecast, load_actual, p)
-    load_rows = fill_hours(ld, wanted).join(ld, "hour").select(
-        "delivery", F.lit("load").alias("kind"), "hour", "at", "forecast", "actual"
-    )
-    both = trade_rows.unionByName(spot_rows, allowMissingColumns=True).unionByName(load_rows, allowMissingColumns=True)
-    return apply_sorted_groups(both, ["delivery"], lambda pdf: _replay_delivery(pdf, p), LIVE_SIGNAL)
+    """One row per delivery the live service would emit, with the instant it would emit it.
+
+    The rows of a delivery stream through one task in the order they arrived, a batch at a time, until it signals.
+    """
+    context = delivery_context(spot_steps(day_ahead, params), load_steps(load_forecast, load_actual, params))
+    tape = arrived_tape(trades, contracts, params).where(F.col("received_at") < F.col("datetime_begin") - tfn.duration_hours(2))
+    ordered = live_rows(context, tape).repartition("datetime_begin").sortWithinPartitions("datetime_begin", "at")
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        delivery, watched, held = None, None, []
+        # An empty batch at the end releases the rows held back.
+        for batch in itertools.chain(batches, [None]):
+            found = []
+            rows = pd.concat(held + [batch]) if batch is not None and held else batch if batch is not None else pd.concat(held) if held else None
+            if rows is None or rows.empty:
+                continue
+            groups = list(rows.groupby("datetime_begin", sort=False))
+            held = []
+            for n, (begin, group) in enumerate(groups):
+                if begin != delivery:
+                    delivery, watched = begin, watch.DeliveryWatch(params)
+                if batch is not None and n == len(groups) - 1:
+                    # The next batch may hold more rows of the last instant.
+                    last = group["at"] == group["at"].iloc[-1]
+                    held, group = [group[last]], group[~last]
+                if not watched.done and (signal := watched.advance(*split_rows(group))):
+                    found.append(signal_row(begin, signal))
+            if found:
+                yield pd.DataFrame(found, columns=LIVE_COLUMNS)
+
+    return ordered.mapInPandas(scan, LIVE_SIGNAL)
 
 
 def deadline_expiry(

@@ -71,9 +71,18 @@ def add_indicators(
     return with_ema.select(*tape.columns, *windows, *spans)
 
 
+#: Two VWAPs are either equal or at least this far apart, whatever their windows; sums of prices round by less.
+PRICE_STEP = 1e-8
+
+
+def exceeds(short, long, threshold: float):
+    """Whether ``short`` is above ``long`` by more than ``threshold``, free of rounding error (columns or arrays)."""
+    return short - long > float(threshold) + PRICE_STEP
+
+
 def momentum_flag(v_short: Column, v_long: Column, e_short: Column, e_long: Column, spot: Column, threshold: float) -> Column:
     """Strict momentum test; any NULL operand makes it false."""
-    cond = (v_short > v_long + F.lit(float(threshold))) & (v_short > spot) & (e_short > e_long)
+    cond = exceeds(v_short, v_long, threshold) & (v_short > spot) & (e_short > e_long)
     return F.coalesce(cond, F.lit(False))
 
 

@@ -1,41 +1,123 @@
-"""The live signal service as a Structured Streaming job.
-
-Trades and the three context feeds arrive as one tagged stream. Each
-micro-batch stores its arrivals (epoch folders), then replays the service's
-decisions (:mod:`voltline.plans.replay`) over the rows arrived so far for
-the deliveries whose deadline has not passed before this micro-batch's first
-arrival and that have not emitted yet; trades of expired deliveries are no
-longer read (their files are skipped by their arrival-time statistics). New signals are written once per
-epoch and published, shaped as limit-price and direction facts, through the
-change-only load into the signal fact table.
-
-Because a signal is the earliest instant at which the arrived rows give one,
-feeding the same rows in any number of micro-batches (in arrival order) gives
-the same emissions as the batch replay.
+"""The live signal service as Structured Streaming jobs with keyed state.
+
+Two queries run side by side. The first follows the price and load feeds and writes what changes for the
+deliveries whose lead window is open: the context steps. The second joins arriving trades to their delivery and keeps one
+:class:`~voltline.plans.watch.DeliveryWatch` per delivery as state. A micro-batch reads its own rows and the
+state of the deliveries that they belong to, nothing else.
+
+The clock of the service is the arrival time of trades, as a watermark: an instant is judged once
+all trades up to it are in. When the clock passes a delivery's deadline, a timer drops its
+state and reports the delivery as expired if it never signalled. Because every instant is judged by the rows that arrived up to it,
+the decisions don't depend on how the feeds are cut into micro-batches, and equal the batch replay.
+
+The context query should be ahead of the trades; a trade judged before an earlier context row arrives is not judged again.
 """
 
 from __future__ import annotations
 
 import os
+import pickle
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from voltline import schemas
 from voltline.functions import time as tfn
-from voltline.plans import replay, signals
+from voltline.plans import replay, signals, watch
+from voltline.plans.delivery_context import DEADLINE_HOURS, delivery_context
 from voltline.plans.signals import SignalParams
-from voltline.streaming.context import arrived, store_arrivals, tagged_union
-from voltline.streaming.feeds import read_epochs, write_epoch
+from voltline.streaming.context import CONTEXT_SOURCES, arrived, store_arrivals, tagged_union
+from voltline.streaming.feeds import epoch_path, read_epochs, write_epoch
 from voltline.streaming.loader import load_epoch
 
-LIVE_SOURCES = ("trades", "day_ahead", "load_forecast", "load_actual")
+LIVE_SOURCES = ("trades", *CONTEXT_SOURCES)
+CONTEXT_STEP = T.StructType(
+    [T.StructField("datetime_begin", T.TimestampType()), T.StructField("at", T.TimestampType())]
+    + [T.StructField(name, T.DoubleType()) for name in watch.CONTEXT_FIELDS]
+)
+DECISION = T.StructType([*replay.LIVE_SIGNAL.fields, T.StructField("trades_seen", T.LongType())])
+_DEADLINE = DEADLINE_HOURS * 3_600_000_000
 
 
-def start_live_service(
+def start_context_steps(
     spark: SparkSession,
     feeds: dict[str, DataFrame],
+    work_root: str,
+    checkpoint: str,
+    params: SignalParams = SignalParams(),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Follow the three context feeds; new context steps go to ``work_root/steps``, one folder per micro-batch."""
+    arrived_root = os.path.join(work_root, "arrived")
+
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        store_arrivals(batch, arrived_root, epoch_id, CONTEXT_SOURCES)
+        known = [arrived(spark, arrived_root, name) for name in CONTEXT_SOURCES]
+        clock = lambda frame: frame.select(F.max("row_insert_datetime").alias("at"))
+        before = [clock(read_epochs(spark, os.path.join(arrived_root, name), frame.schema, before_epoch=epoch_id)) for name, frame in zip(CONTEXT_SOURCES, known)]
+        told, now = (
+            tagged_union(dict(zip(CONTEXT_SOURCES, clocks))).select(F.unix_micros(F.max("at"))).first()[0] for clocks in (before, map(clock, known))
+        )
+        steps = delivery_context(replay.spot_steps(known[0], params), replay.load_steps(known[1], known[2], params))
+        fresh = steps.where(F.unix_micros("at").between((told or -1) + 1, now or 0))
+        write_epoch(fresh.select(*CONTEXT_STEP.fieldNames()), os.path.join(work_root, "steps"), epoch_id)
+
+    writer = tagged_union(feeds).writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def watch_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, params: SignalParams) -> Iterator[pd.DataFrame]:
+    """One delivery's share of a micro-batch, or its timer: judge what the clock has passed, keep the rest."""
+    watched, waiting, seen = watch.DeliveryWatch(params), pd.DataFrame(columns=replay.LIVE_ROW), 0
+    if state.exists:
+        saved, waiting, seen = pickle.loads(state.get[0])
+        watched.__dict__.update(saved)
+    clock = state.getCurrentWatermarkMs() * 1000
+    deadline = pd.Timestamp(key[0]).value // 1000 - _DEADLINE
+    if not state.exists and clock >= deadline:
+        return
+    rows = [waiting, *batches] if not state.hasTimedOut else [waiting]
+    seen += sum(int((batch["kind"] == 1).sum()) for batch in rows[1:])
+    filled = [frame for frame in rows if len(frame)]
+    if filled and not watched.done:
+        waiting = pd.concat(filled).sort_values("at", kind="mergesort")
+        due = waiting["at"] <= clock
+        if due.any() and (signal := watched.advance(*replay.split_rows(waiting[due]))):
+            yield pd.DataFrame([(*replay.signal_row(key[0], signal), None)], columns=DECISION.fieldNames())
+        waiting = waiting[~due]
+    if watched.done:
+        waiting = waiting[:0]
+    if clock >= deadline:
+        state.remove()
+        if seen and not watched.done:
+            yield pd.DataFrame([{"datetime_begin": key[0], "trades_seen": seen}], columns=DECISION.fieldNames())
+        return
+    kept = {name: value for name, value in vars(watched).items() if name != "params"}
+    state.update((pickle.dumps((kept, waiting, seen)),))
+    wake = int(waiting["at"].iloc[0]) if len(waiting) else deadline
+    state.setTimeoutTimestamp(max(wake // 1000, clock // 1000 + 1))
+
+
+def decide(trades: DataFrame, steps: DataFrame, contracts: DataFrame, params: SignalParams, hold: str) -> DataFrame:
+    """The stream of decisions: a signal, or with ``trades_seen`` set, a delivery that expired without one."""
+    tape = replay.arrived_tape(trades.withWatermark("received_at", hold), contracts, params)
+    tape = tape.where(F.col("received_at") < F.col("datetime_begin") - tfn.duration_hours(DEADLINE_HOURS))
+    return (
+        replay.live_rows(steps, tape)
+        .groupBy("datetime_begin")
+        .applyInPandasWithState(
+            lambda key, batches, state: watch_delivery(key, batches, state, params), DECISION, "watch binary", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
+def start_live_service(
+    spark: SparkSession,
+    trades: DataFrame,
     contracts: DataFrame,
     members: DataFrame,
     fact_target: str,
@@ -44,52 +126,36 @@ def start_live_service(
     params: SignalParams = SignalParams(),
     provider_label: str = signals.DEFAULT_PROVIDER_LABEL,
     strategy_label: str = signals.DEFAULT_STRATEGY_LABEL,
+    hold: str = "1 second",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the service; emitted signals accumulate under ``work_root/emitted``."""
-    arrived_root = os.path.join(work_root, "arrived")
-    emitted_root = os.path.join(work_root, "emitted")
-    staging_root = os.path.join(work_root, "publish-staging")
+    """Watch the trade feed and publish signals; needs the context steps under the same ``work_root``.
 
-    def step(batch: DataFrame, epoch_id: int) -> None:
-        store_arrivals(batch, arrived_root, epoch_id, LIVE_SOURCES)
-        first = batch.select(
-            F.min(F.coalesce("received_at", "row_insert_datetime", F.lit("1970-01-01").cast("timestamp")))
-        ).first()[0]
-        trades = arrived(spark, arrived_root, "trades")
-        if first is not None:
-            # Open deliveries start after first + 2 h, so their lead-window trades were executed after
-            # first - 2 h: older ones belong to expired deliveries and stay unread.
-            trades = trades.where(F.col("trade_exec_time") > F.lit(first).cast("timestamp") - tfn.duration_hours(2))
-        emitted = read_epochs(spark, emitted_root, replay.LIVE_SIGNAL, before_epoch=epoch_id)
-        tape = replay.arrived_tape(trades, contracts, params)
-        open_deliveries = tape.select("datetime_begin").distinct().join(
-            emitted.select("datetime_begin"), "datetime_begin", "left_anti"
-        )
-        if first is not None:
-            open_deliveries = open_deliveries.where(
-                F.col("datetime_begin") - tfn.duration_hours(2) > F.lit(first).cast("timestamp")
-            )
-        new = replay.replay_live_signals(
-            trades,
-            contracts,
-            arrived(spark, arrived_root, "day_ahead"),
-            arrived(spark, arrived_root, "load_forecast"),
-            arrived(spark, arrived_root, "load_actual"),
-            params,
-            deliveries=open_deliveries,
-        )
-        path = write_epoch(new, emitted_root, epoch_id)
-        written = spark.read.schema(replay.LIVE_SIGNAL).parquet(path)
-        facts = signals.shape_signal_facts(written, provider_label, strategy_label).withColumn(
-            "batch_id", F.lit(epoch_id).cast("long")
-        )
-        load_epoch(spark, facts, members, fact_target, staging_root, epoch_id)
+    Decisions accumulate under ``work_root/decisions``: :func:`emitted_signals` and :func:`expired_deliveries` read
+    them. Signals are also loaded into the fact table, as limit-price and direction facts, through the
+    change-only load. ``hold`` is how far trades may arrive out of order.
+    """
+    decisions, staging = os.path.join(work_root, "decisions"), os.path.join(work_root, "publish-staging")
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch, decisions, epoch_id)
+        fresh = spark.read.schema(DECISION).parquet(epoch_path(decisions, epoch_id)).where("trades_seen is null")
+        facts = signals.shape_signal_facts(fresh, provider_label, strategy_label).withColumn("batch_id", F.lit(epoch_id).cast("long"))
+        load_epoch(spark, facts, members, fact_target, staging, epoch_id)
 
-    stream = tagged_union(feeds)
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    steps = spark.readStream.schema(CONTEXT_STEP).parquet(os.path.join(work_root, "steps"))
+    stream = decide(trades, steps, contracts, params, hold)
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def emitted_signals(spark: SparkSession, work_root: str) -> DataFrame:
-    return read_epochs(spark, os.path.join(work_root, "emitted"), replay.LIVE_SIGNAL)
+    decisions = read_epochs(spark, os.path.join(work_root, "decisions"), DECISION)
+    return decisions.where("trades_seen is null").select(*replay.LIVE_COLUMNS)
+
+
+def expired_deliveries(spark: SparkSession, work_root: str) -> DataFrame:
+    """Deliveries that reached their deadline without a signal, with the trades seen until then."""
+    decisions = read_epochs(spark, os.path.join(work_root, "decisions"), DECISION)
+    deadline = F.col("datetime_begin") - tfn.duration_hours(DEADLINE_HOURS)
+    return decisions.where("trades_seen is not null").select("datetime_begin", deadline.alias("deadline"), "trades_seen")
