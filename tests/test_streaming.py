@@ -137,6 +137,7 @@ def test_loader_restarts_after_partly_committed_staging(spark, data_dir, scratch
     import os
 
     from voltline import schemas
+    from voltline.plans import warehouse
     from voltline.sources.tables import Tables, read_parquet
     from voltline.streaming import loader
     from voltline.streaming.feeds import epoch_path
@@ -144,7 +145,7 @@ def test_loader_restarts_after_partly_committed_staging(spark, data_dir, scratch
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     target, staging = os.path.join(scratch_dir, "fact"), os.path.join(scratch_dir, "staging")
     t.fact_signal.write.parquet(target)
-    whole = loader.stage_changes(spark, t.signal_batch, t.dimension_members, target)
+    whole = warehouse.changed_rows(spark, t.signal_batch, t.dimension_members, target, warehouse.SIGNAL_FACTS)
     wanted = whole.count()
     assert wanted > 1
     part = epoch_path(staging, 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voltline import schemas
+from voltline.operators import facts
 from voltline.plans import warehouse
 from voltline.sources.tables import read_parquet
 
@@ -73,11 +75,40 @@ def test_batches_compare_with_earlier_batches(spark, scratch_dir):
     assert again.count() == 0
 
 
-def test_every_batch_gets_a_count(spark, scratch_dir):
+def test_the_report_counts_every_batch(spark, scratch_dir):
     target = stored(spark, os.path.join(scratch_dir, "fact"))
     incoming = batch(spark, [(1, H1, 30.0, None), (2, H1, 30.0, None), (3, H3, 1.0, None), (3, H3, 2.0, None)])
-    out = warehouse.load_signal_batches(spark, incoming, members(spark), target, os.path.join(scratch_dir, "st"))
-    assert dict(warehouse.inserted_per_batch(incoming, out).collect()) == {1: 1, 2: 0, 3: 2}
+    report = warehouse.load_all_batches(spark, [(warehouse.SIGNAL_FACTS, incoming, target)], members(spark))
+    assert sorted(map(tuple, report.collect())) == [("fact_signal", 1, 1, 1), ("fact_signal", 2, 1, 0), ("fact_signal", 3, 2, 2)]
+
+
+@pytest.mark.parametrize("type_name", ["decimal(38,10)", "float"])
+def test_batch_order_matches_a_row_by_row_replay(spark, type_name):
+    """Random made-up batches with repeated, missing and returning values against loading one batch after another."""
+    rng = random.Random(3)
+    keys = ["hour", "area"]
+    value = lambda: rng.choice([None, 0.0, -0.0, 1.5, 2.5, 3.5])
+    key = lambda: (rng.choice([1, 2, 3, None]), rng.choice(["a", "b"]))
+    newest = [(*key(), value()) for _ in range(8)]
+    incoming = [(n, rng.randrange(12), *key(), value()) for n in range(200)]
+    state: dict[tuple, set] = {}
+    for *k, v in newest:
+        state.setdefault(tuple(k), set()).add(v)
+    expected = []
+    for number in range(12):
+        fresh: dict[tuple, set] = {}
+        for row, b, *k, v in incoming:
+            if b == number and (None in k or v is None or v not in state.get(tuple(k), set())):
+                expected.append(row)
+                fresh.setdefault(tuple(k), set()).add(v)
+        state.update(fresh)
+    cast = lambda frame: frame.withColumn("fact_value", F.col("fact_value").cast(type_name))
+    found = facts.changed_in_batch_order(
+        cast(spark.createDataFrame(incoming, "row int, batch_id bigint, hour int, area string, fact_value double")),
+        cast(spark.createDataFrame(newest, "hour int, area string, fact_value double")),
+        keys,
+    )
+    assert sorted(r["row"] for r in found.collect()) == sorted(expected)
 
 
 @pytest.fixture

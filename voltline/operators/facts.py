@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,11 +59,6 @@ def conform_fact_types(df: DataFrame, target: str, overrides: Mapping[str, str]
     )
 
 
-def to_fact_decimal(value: F.Column) -> F.Column:
-    """A double as ``DECIMAL(38,10)``, from its shortest decimal form rounded half up; out of range gives NULL."""
-    return value.try_cast(schemas.DECIMAL_FACT)
-
-
 def newest_revisions(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every stored row at its key's newest insert time; NULL key parts group together."""
     return latest_with_ties(facts, keys, "row_insert_datetime")
@@ -106,53 +100,43 @@ def any_null(cols: Sequence[str]) -> F.Column:
 
 
 def changed_in_batch_order(
-    spark: SparkSession,
     incoming: DataFrame,
     newest: DataFrame,
     keys: Sequence[str],
     value_col: str = "fact_value",
     batch_col: str = "batch_id",
-    buckets: int | None = None,
 ) -> DataFrame:
     """Rows a replay of ``incoming`` batch by batch, in ``batch_col`` order, would append.
 
     Each batch is compared with the target as it stands after the earlier
     batches: once a batch appends rows for a key, those rows (all with that
     load's time) become the key's newest revisions. Rows of one batch are not
-    compared with each other. The replay is sequential per key only, so keys
-    are hashed into ``buckets`` groups and each group replays its keys in one
-    Python call over Arrow batches; no key's history crosses the Spark driver.
+    compared with each other.
+
+    The replay folds over each key's batches, which hold only the distinct values
+    of a key, collected before the shuffle. So a key that fills a large part of a batch costs
+    one entry per value, and the rows themselves only pass a semi-join.
     """
     require_columns(incoming, [batch_col, *keys, value_col], "changed_in_batch_order")
-    out_schema = incoming.schema
-    cols = incoming.columns
-    always = incoming.where(any_null(keys))
-    keyed = incoming.where(~any_null(keys)).withColumn("_stored", F.lit(False))
-    stored = (
-        newest.where(~any_null(keys) & F.col(value_col).isNotNull())
-        .select(*keys, value_col)
-        .withColumn("_stored", F.lit(True))
-    )
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    both = keyed.unionByName(stored, allowMissingColumns=True).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*keys), F.lit(n))
-    )
-    key_list = list(keys)
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        kept = []
-        for _, grp in pdf.groupby(key_list, sort=False, dropna=False):
-            state = set(grp.loc[grp["_stored"], value_col].tolist())
-            rows = grp.loc[~grp["_stored"]].sort_values(batch_col, kind="mergesort")
-            for _, batch in rows.groupby(batch_col, sort=True):
-                values = batch[value_col]
-                appended = batch[values.isna() | ~values.isin(state)]
-                if len(appended):
-                    kept.append(appended)
-                    state = set(appended[value_col].dropna().tolist())
-        if not kept:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in cols})
-        return pd.concat(kept)[cols]
-
-    decided = both.groupBy("_bucket").applyInPandas(replay, out_schema)
-    return always.unionByName(decided)
+    value = F.when(F.col(value_col) == 0, F.lit(0).cast(incoming.schema[value_col].dataType)).otherwise(F.col(value_col))
+    keyed = incoming.where(~any_null(keys))
+    batches = keyed.groupBy(*keys, batch_col).agg(F.collect_set(value).alias("values"), F.max(value.isNull()).alias("open"))
+    histories = batches.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(batch_col, "values", "open"))).alias("batches"))
+    stored = newest.where(~any_null(keys)).groupBy(*keys).agg(F.collect_set(value).alias("stored"))
+    taken_type = f"array<struct<{batch_col}:{incoming.schema[batch_col].dataType.simpleString()},value:{incoming.schema[value_col].dataType.simpleString()}>>"
+
+    def load(state: F.Column, batch: F.Column) -> F.Column:
+        fresh = F.array_except(batch["values"], state["newest"])
+        taken = F.transform(fresh, lambda v: F.struct(batch[batch_col].alias(batch_col), v.alias("value")))
+        # A row without a value is always appended and, as the newest revision, hides the older ones.
+        replaced = F.when((F.size(fresh) > 0) | batch["open"], fresh).otherwise(state["newest"])
+        return F.struct(replaced.alias("newest"), F.concat(state["taken"], taken).alias("taken"))
+
+    nothing = F.array().cast(f"array<{incoming.schema[value_col].dataType.simpleString()}>")
+    start = F.struct(F.coalesce("stored", nothing).alias("newest"), F.array().cast(taken_type).alias("taken"))
+    decided = histories.join(stored, list(keys), "left").select(*keys, F.inline(F.aggregate("batches", start, load)["taken"]))
+    chosen = decided.select(*(F.col(k).alias(f"_d_{k}") for k in (*keys, batch_col)), F.col("value").alias("_d_value"))
+    same = value == F.col("_d_value")
+    for k in (*keys, batch_col):
+        same = same & (F.col(k) == F.col(f"_d_{k}"))
+    return incoming.where(any_null([*keys, value_col])).unionByName(keyed.join(chosen, same, "left_semi"))

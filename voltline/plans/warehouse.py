@@ -14,10 +14,12 @@ coordinated.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,13 +32,36 @@ from voltline.operators.dimensions import FLOW_DIMENSIONS, SIGNAL_DIMENSIONS, re
 from voltline.session import materialize, shared_dir
 from voltline.sources.tables import read_parquet
 
-log = logging.getLogger(__name__)
-
 SIGNAL_KEY = ["datetime_begin", "value_type", *schemas.SIGNAL_KEY_COLUMNS]
 FLOW_KEY = ["datetime_begin", *schemas.FLOW_KEY_COLUMNS]
 SIGNAL_ROW_COLUMNS = [f.name for f in schemas.RESOLVED_SIGNAL_ROWS.fields]
 FACT_SIGNAL_COLUMNS = [f.name for f in schemas.FACT_SIGNAL.fields]
-FLOW_COLUMNS = [f.name for f in schemas.FACT_POWER_FLOW_FORECAST.fields]
+
+
+@dataclass(frozen=True)
+class FactTable:
+    """What a load needs to know about a fact table.
+
+    ``keys`` identify a fact, whatever its revision. ``lookups`` names the dimension and the member
+    column (``label`` or ``eic_code``) that each incoming text column matches. Incoming values take the stored type.
+    """
+
+    name: str
+    schema: T.StructType
+    keys: Sequence[str]
+    lookups: Mapping[str, tuple[str, str]]
+
+
+SIGNAL_FACTS = FactTable("fact_signal", schemas.FACT_SIGNAL, SIGNAL_KEY, SIGNAL_DIMENSIONS)
+FLOW_FACTS = FactTable("fact_power_flow_forecast", schemas.FACT_POWER_FLOW_FORECAST, FLOW_KEY, FLOW_DIMENSIONS)
+AUDIT_COLUMNS = ("row_insert_datetime", "row_update_datetime")
+
+
+class BatchLoad(NamedTuple):
+    """``rows`` are those appended, with their ``batch_id``. ``report`` has ``target``, ``batch_id``, ``data_len`` and ``inserted``."""
+
+    rows: DataFrame
+    report: DataFrame
 
 
 # --- Lookups and diagnostics -------------------------------------------------------------
@@ -52,18 +77,16 @@ def resolve_flow_keys(batch: DataFrame, members: DataFrame) -> DataFrame:
     return resolve_keys(batch, members, FLOW_DIMENSIONS)
 
 
-def resolved_signal_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
-    """Resolved signal rows with ``fact_value`` as the stored ``DECIMAL(38,10)``."""
-    return resolve_dimension_keys(batch, members).withColumn(
-        "fact_value", facts.to_fact_decimal(F.col("fact_value"))
-    ).select(*SIGNAL_ROW_COLUMNS)
+def resolved_rows(batch: DataFrame, members: DataFrame, fact: FactTable) -> DataFrame:
+    """Incoming rows in the columns of ``fact`` and ``batch_id``, with keys for labels and values as they are stored."""
+    stored_type = fact.schema["fact_value"].dataType
+    resolved = resolve_keys(batch, members, fact.lookups).withColumn("fact_value", F.col("fact_value").try_cast(stored_type))
+    return resolved.select("batch_id", *(f.name for f in fact.schema if f.name not in AUDIT_COLUMNS))
 
 
-def resolved_flow_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
-    """Resolved flow rows with ``fact_value`` at the stored single precision."""
-    return resolve_flow_keys(batch, members).withColumn(
-        "fact_value", F.col("fact_value").cast(T.FloatType())
-    )
+def resolved_signal_rows(batch: DataFrame, members: DataFrame) -> DataFrame:
+    """Resolved signal rows with ``fact_value`` as the stored ``DECIMAL(38,10)``."""
+    return resolved_rows(batch, members, SIGNAL_FACTS)
 
 
 def latest_stored_facts(fact_signal: DataFrame) -> DataFrame:
@@ -124,68 +147,56 @@ def _load_base(target: DataFrame) -> dt.datetime:
     return max(now, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=latest + 1))
 
 
-def _append_batches(
-    spark: SparkSession,
-    staged: DataFrame,
-    target_path: str,
-    target_columns: list[str],
-    base: dt.datetime,
-    batch_col: str | None = "batch_id",
-) -> dict[int, int]:
-    """Append staged rows to the target: one folder per batch, stamped later than the batch before.
-
-    The batches are written by one job (one folder ``load-<id>/batch=<n>`` each),
-    so the table ends as if each batch had been loaded in order, without one
-    job per batch. Returns the appended row count per batch, also logged.
+def changed_rows(spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, fact: FactTable) -> DataFrame:
+    """The rows a load of waiting batches would append, each stamped later than the batch before it."""
+    target = read_parquet(spark, target_path, fact.schema, fact.name)
+    rows = resolved_rows(batch, members, fact)
+    newest = facts.newest_revisions(facts.within_bounds(target, *facts.time_bounds(rows)), fact.keys)
+    # One row per batch, numbered in load order.
+    order = batch.select("batch_id").distinct().withColumn("_load", F.row_number().over(Window.orderBy("batch_id")) - 1)
+    stamp = instant(_load_base(target)) + F.make_dt_interval(secs=F.col("_load"))
+    return facts.changed_in_batch_order(rows, newest, fact.keys).join(order, "batch_id").withColumn("row_insert_datetime", stamp).drop("_load")
+
+
+def load_batches(
+    spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, fact: FactTable, staging_dir: str | None = None
+) -> BatchLoad:
+    """Load waiting batches in ``batch_id`` order into any fact table, appending only changes.
+
+    A row is skipped when a newest revision of its key (stored, or appended by
+    an earlier batch of this load) has an equal value. The rows to append are staged first and then
+    written by one job, so the table ends as if each batch had been loaded on its own.
     """
-    if batch_col is None:
-        staged = staged.withColumn("_batch", F.lit(0).cast("long"))
-        batch_col = "_batch"
-    counts = {r[0]: r[1] for r in staged.groupBy(batch_col).count().collect()}
-    order = sorted(counts)
-    stamps = spark.createDataFrame(
-        [(b, i, base + dt.timedelta(seconds=i)) for i, b in enumerate(order)],
-        f"{batch_col} bigint, _load bigint, row_insert_datetime timestamp",
+    staged_path = _staging(spark, staging_dir, fact.name)
+    changed_rows(spark, batch, members, target_path, fact).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    append_staged(staged, os.path.join(target_path, f"load-{uuid.uuid4().hex}"), fact)
+    inserted = staged.groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    received = batch.groupBy("batch_id").agg(F.count("*").alias("data_len"))
+    report = received.join(inserted, "batch_id", "left").select(
+        F.lit(fact.name).alias("target"), "batch_id", "data_len", F.coalesce("inserted", F.lit(0)).alias("inserted")
     )
-    out = staged.drop("row_insert_datetime").join(F.broadcast(stamps), batch_col, "inner")
-    if "row_update_datetime" in target_columns and "row_update_datetime" not in out.columns:
-        out = out.withColumn("row_update_datetime", F.lit(None).cast(T.TimestampType()))
-    folder = os.path.join(target_path, f"load-{uuid.uuid4().hex}")
-    out.select(*target_columns, "_load").write.partitionBy("_load").parquet(folder)
-    for b in order:
-        log.info("loaded %s rows of batch %s into %s", counts[b], b, target_path)
-    return counts
+    return BatchLoad(staged.drop("row_insert_datetime"), report)
 
 
-def inserted_per_batch(batch: DataFrame, appended: DataFrame) -> DataFrame:
-    """``batch_id`` and ``inserted``: how many rows a load appended per incoming batch, 0 where nothing changed."""
-    counts = appended.groupBy("batch_id").agg(F.count("*").alias("inserted"))
-    return batch.select("batch_id").distinct().join(counts, "batch_id", "left").fillna(0, ["inserted"])
+def append_staged(staged: DataFrame, folder: str, fact: FactTable) -> None:
+    """Write staged rows in the table's own columns as one folder, replacing an earlier attempt at it."""
+    updated = F.lit(None).cast(T.TimestampType())
+    staged.withColumn("row_update_datetime", updated).select(*fact.schema.fieldNames()).write.mode("overwrite").parquet(folder)
 
 
-def load_signal_batches(
-    spark: SparkSession,
-    batch: DataFrame,
-    members: DataFrame,
-    target_path: str,
-    staging_dir: str | None = None,
+def load_all_batches(
+    spark: SparkSession, loads: Sequence[tuple[FactTable, DataFrame, str]], members: DataFrame, staging_dir: str | None = None
 ) -> DataFrame:
-    """Replay incoming signal batches in ``batch_id`` order into the fact table, appending only changes.
+    """Load the waiting batches of several fact tables, given as ``(table, batches, target path)``; returns the joint report."""
+    return reduce(DataFrame.unionAll, [load_batches(spark, batch, members, path, fact, staging_dir).report for fact, batch, path in loads])
 
-    A row is skipped when a newest revision of its key (stored, or appended by
-    an earlier batch of this replay) has an equal value. Returns the appended
-    rows with their ``batch_id``; :func:`inserted_per_batch` counts them.
-    """
-    target = read_parquet(spark, target_path, schemas.FACT_SIGNAL, "fact_signal")
-    rows = resolved_signal_rows(batch, members)
-    lo, hi = facts.time_bounds(rows)
-    newest = latest_stored_facts(facts.within_bounds(target, lo, hi))
-    appended = facts.changed_in_batch_order(spark, rows, newest, SIGNAL_KEY)
-    staged_path = _staging(spark, staging_dir, "signal-batches")
-    appended.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    _append_batches(spark, staged, target_path, FACT_SIGNAL_COLUMNS, _load_base(target))
-    return staged.select(*SIGNAL_ROW_COLUMNS)
+
+def load_signal_batches(
+    spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, staging_dir: str | None = None
+) -> DataFrame:
+    """Load waiting signal batches (:func:`load_batches`) and return the appended rows."""
+    return load_batches(spark, batch, members, target_path, SIGNAL_FACTS, staging_dir).rows
 
 
 def publish_signal_facts(
@@ -229,7 +240,7 @@ def insert_ignore_conflicts(
     staged_path = _staging(spark, staging_dir, "insert-ignore")
     inserted.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    _append_batches(spark, staged, target_path, FACT_SIGNAL_COLUMNS, _load_base(target), batch_col=None)
+    append_staged(staged.withColumn("row_insert_datetime", instant(_load_base(target))), os.path.join(target_path, f"load-{uuid.uuid4().hex}"), SIGNAL_FACTS)
     return staged
 
 
@@ -260,26 +271,13 @@ def append_with_audit(
 
 
 def load_flow_forecasts(
-    spark: SparkSession,
-    batch: DataFrame,
-    members: DataFrame,
-    target_path: str,
-    staging_dir: str | None = None,
+    spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """Replay flow-forecast batches in order, appending only values that changed in single precision.
+    """Load waiting flow-forecast batches and return the appended rows.
 
-    The forecast issue time is kept on appended rows but neither keyed nor compared.
+    Values compare in single precision, as stored. The forecast issue time is kept on appended rows but neither keyed nor compared.
     """
-    target = read_parquet(spark, target_path, schemas.FACT_POWER_FLOW_FORECAST, "fact_power_flow_forecast")
-    rows = resolved_flow_rows(batch, members)
-    lo, hi = facts.time_bounds(rows)
-    newest = latest_stored_flows(facts.within_bounds(target, lo, hi))
-    appended = facts.changed_in_batch_order(spark, rows, newest, FLOW_KEY)
-    staged_path = _staging(spark, staging_dir, "flow-batches")
-    appended.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    _append_batches(spark, staged, target_path, FLOW_COLUMNS, _load_base(target))
-    return staged.select(
+    return load_batches(spark, batch, members, target_path, FLOW_FACTS, staging_dir).rows.select(
         "batch_id", "datetime_begin", "datetime_forecast", "fact_value", *schemas.FLOW_KEY_COLUMNS
     )
 

@@ -11,48 +11,34 @@ written to the target yet and the comparison is simply redone.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voltline import schemas
-from voltline.operators import facts
 from voltline.plans import warehouse
-from voltline.sources.tables import read_parquet
 from voltline.streaming.feeds import committed, epoch_path, read_epochs
 
 STAGED = T.StructType(schemas.RESOLVED_SIGNAL_ROWS.fields + [T.StructField("row_insert_datetime", T.TimestampType())])
 
 
-def stage_changes(spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str) -> DataFrame:
-    """The rows a batch-ordered change-only load would append, each stamped with its batch's load time."""
-    target = read_parquet(spark, target_path, schemas.FACT_SIGNAL, "fact_signal")
-    rows = warehouse.resolved_signal_rows(batch, members)
-    lo, hi = facts.time_bounds(rows)
-    newest = warehouse.latest_stored_facts(facts.within_bounds(target, lo, hi))
-    appended = facts.changed_in_batch_order(spark, rows, newest, warehouse.SIGNAL_KEY)
-    base = warehouse._load_base(target)
-    order = [r[0] for r in rows.select("batch_id").distinct().orderBy("batch_id").collect()]
-    stamps = spark.createDataFrame(
-        [(b, base + dt.timedelta(seconds=i)) for i, b in enumerate(order)],
-        "batch_id bigint, row_insert_datetime timestamp",
-    )
-    return appended.join(F.broadcast(stamps), "batch_id", "inner").select(*STAGED.fieldNames())
-
-
-def load_epoch(spark: SparkSession, batch: DataFrame, members: DataFrame, target_path: str, staging_root: str, epoch_id: int) -> None:
+def load_epoch(
+    spark: SparkSession,
+    batch: DataFrame,
+    members: DataFrame,
+    target_path: str,
+    staging_root: str,
+    epoch_id: int,
+    fact: warehouse.FactTable = warehouse.SIGNAL_FACTS,
+) -> None:
     staged_path = epoch_path(staging_root, epoch_id)
     if not committed(spark, staged_path):
-        stage_changes(spark, batch, members, target_path).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(STAGED).parquet(staged_path)
-    out = staged.withColumn("row_update_datetime", F.lit(None).cast(T.TimestampType())).select(
-        *schemas.FACT_SIGNAL.fieldNames()
-    )
-    out.write.mode("overwrite").parquet(os.path.join(target_path, f"stream-epoch={epoch_id:012d}"))
+        changes = warehouse.changed_rows(spark, batch, members, target_path, fact)
+        changes.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    warehouse.append_staged(staged, os.path.join(target_path, f"stream-epoch={epoch_id:012d}"), fact)
 
 
 def start_fact_loader(
