@@ -7,6 +7,8 @@ Each function takes ``(spark, folder)``, where the folder holds the tables as
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from voltline.llm import decontaminate, html_text, impact_search, near_duplicates, pieces, pseudonyms, repeated_bytes, search, toxicity
 
 TOXIC_SCORE = 0.7
-#: Names the environment variable with the secret of the pseudonyms; without it, they are only stable, not secret.
+#: Names the environment variable with the secret of the pseudonyms. Whoever knows it can undo them.
 KEY_VARIABLE = "PSEUDONYM_KEY"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -51,8 +53,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(spark, table(spark, folder, "documents"))
 
 
+@cache
+def _own_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    return os.environ.get(KEY_VARIABLE, "voltline")
+    """The configured secret, or one drawn for this process: then values are linked within its runs only."""
+    return os.environ.get(KEY_VARIABLE) or _own_key()
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Card numbers, phone numbers, IPv4 addresses, dates, e-mail addresses and long hex
 credentials are found by pattern and validated (a card number's check digit, a date's
-existence). The digits and letters that identify someone then go
+existence, a phone number's country code and length). The digits and letters that identify someone then go
 through a keyed Feistel network whose every position keeps its own alphabet, so a
 value becomes another valid value of the same format. The mapping is a permutation
 under one key: equal values get equal pseudonyms in every document, and different
@@ -20,13 +20,35 @@ ROUNDS = 6
 #: Dates are permuted within blocks of DATE_SIDE * DATE_SIDE days, about a century.
 DATE_SIDE = 191
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-HEX = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-IPV4 = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+# A host name has at most 127 labels of 63 characters.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,126}[A-Za-z]{2,63}"
+# Commit ids are public; any other long hex string may be a secret.
+HEX = r"(?<![0-9A-Za-z])(?<!\b(?i:commit)[ :]{1,2})(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
+OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+IPV4 = rf"(?<![0-9.])(?<!\b(?i:version|release|ver\.?|v)[ :]{{0,2}})(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])"
+YEAR, MONTH, DAY = "(?:19|20)[0-9]{2}", "(?:0[1-9]|1[0-2])", "(?:0[1-9]|[12][0-9]|3[01])"
+#: Date formats and their patterns. A slashed date has the month first, unless only the other order exists.
+DATES = {
+    "yyyy-MM-dd": rf"(?<![0-9-]){YEAR}-{MONTH}-{DAY}(?![0-9-])",
+    "dd.MM.yyyy": rf"(?<![0-9.]){DAY}\.{MONTH}\.{YEAR}(?![0-9]|\.[0-9])",
+    "MM/dd/yyyy": rf"(?<![0-9/]){MONTH}/{DAY}/{YEAR}(?![0-9/])",
+    "dd/MM/yyyy": rf"(?<![0-9/]){DAY}/{MONTH}/{YEAR}(?![0-9/])",
+}
+DATE = "|".join(DATES.values())
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
-ANY = "|".join((EMAIL, HEX, IPV4, DATE, PHONE, CARD))
+#: Country calling codes.
+COUNTRY = (
+    r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|2[1-689][0-9]|3[578][0-9]|42[0-9]|5[09][0-9]|6[789][0-9]|8[0578][0-9]|9[67][0-9]|99[2-68])"
+)
+# An international number has 8 to 15 digits.
+PHONE = (
+    r"(?<![0-9A-Za-z])(?=\+[0-9](?:[ .()-]{0,3}[0-9]){7,14}(?![0-9]))" + COUNTRY
+    + r"[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+)
+# In a ten-digit national number, neither the area code nor the exchange begins with 0 or 1.
+NATIONAL = r"(?<![0-9A-Za-z+.-])(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4}(?![0-9A-Za-z]|[.-][0-9])"
+ANY = "|".join((EMAIL, HEX, IPV4, DATE, PHONE, NATIONAL, CARD))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,6 +115,7 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(f"^(?:{IPV4})$"), "ipv4")
         .when(value.rlike(f"^(?:{DATE})$"), "date")
         .when(value.startswith("+"), "phone")
+        .when(value.rlike(f"^(?:{NATIONAL})$"), "national")
         .otherwise("card")
     )
 
@@ -117,8 +140,9 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 
 def _replaced(value: Column, key: Column) -> Column:
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}", 0)
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
+    country = F.regexp_extract(value, f"^{COUNTRY}", 0)
+    parsed = {form: F.when(value.rlike(f"^(?:{pattern})$"), F.try_to_date(value, form)) for form, pattern in DATES.items()}
+    day = F.datediff(F.coalesce(*parsed.values()), F.lit("1900-01-01").cast("date"))
     block = DATE_SIDE * DATE_SIDE
     digits = lambda text: F.transform(_characters(F.regexp_replace(text, "[^0-9]", "")), lambda d: d.cast("int"))
 
@@ -129,6 +153,7 @@ def _replaced(value: Column, key: Column) -> Column:
             .when(kind == "ipv4", F.transform(F.split(value, r"\."), lambda o: o.cast("int")))
             .when(kind == "date", F.array((day % block / DATE_SIDE).cast("int"), (day % DATE_SIDE).cast("int")))
             .when(kind == "phone", digits(F.substring(value, F.length(country) + 1, F.length(value))))
+            .when(kind == "national", F.concat(F.slice(digits(value), F.lit(2), F.lit(2)), F.slice(digits(value), F.lit(5), F.lit(6))))
             .otherwise(F.slice(digits(value), F.lit(1), F.size(digits(value)) - 1))
         )
         return let(numbers, lambda old: let(_permuted(old, kind, key), lambda new: written(kind, old, new)))
@@ -137,12 +162,15 @@ def _replaced(value: Column, key: Column) -> Column:
         text = F.transform(new, lambda d: d.cast("string"))
         hexadecimal = F.array_join(F.transform(text, lambda v: F.conv(v, 10, 16)), "")
         date = F.date_add(F.lit("1900-01-01").cast("date"), new[0] * DATE_SIDE + new[1] + (day / block).cast("int") * block)
+        written_date = F.coalesce(*[F.when(found.isNotNull(), F.date_format(date, form)) for form, found in parsed.items()], value)
+        leading = lambda at: F.substring(F.regexp_replace(value, "[^0-9]", ""), at, 1)
         return (
             F.when(kind == "email", F.concat(_fill(F.substring_index(value, "@", 1), F.transform(new, F.char), "[0-9A-Za-z]"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(kind == "hex", F.when(value == F.upper(value), hexadecimal).otherwise(F.lower(hexadecimal)))
             .when(kind == "ipv4", F.array_join(text, "."))
-            .when(kind == "date", F.coalesce(F.date_format(date, "yyyy-MM-dd"), value))
+            .when(kind == "date", written_date)
             .when(kind == "phone", F.concat(country, _fill(F.substring(value, F.length(country) + 1, F.length(value)), text, "[0-9]")))
+            .when(kind == "national", _fill(value, F.concat(F.array(leading(1)), F.slice(text, 1, 2), F.array(leading(4)), F.slice(text, 3, 6)), "[0-9]"))
             .otherwise(_fill(value, F.concat(text, F.array(_check_digit(new).cast("string"))), "[0-9]"))
         )
 
@@ -173,8 +201,3 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Most texts have no digit and no @, which one look shows.
     return docs.withColumn(text, F.when(column.rlike("[0-9@]"), joined).otherwise(column))
 
-
-def found_values(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document and found value, in text order, with its pseudonym: ``doc_id``, ``position``, ``value``, ``pseudonym``."""
-    values = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("position", "value"))
-    return values.withColumn("pseudonym", pseudonym(F.col("value"), F.lit(key)))
