@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import market, replay, signals, warehouse
-from voltline.session import shared_dir
+from voltline.plans import backtest, market, replay, signals, warehouse
+from voltline.session import materialize, shared_dir
 from voltline.sources.sql import TAPE_COUNT_SQL, register_market_views, run_sql
 from voltline.sources.tables import Tables
 from voltline.sources.text import import_trade_text as run_import
@@ -178,6 +178,42 @@ def replay_live_signals(spark: SparkSession, base: str) -> DataFrame:
     return replay.replay_live_signals(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
 
 
+def signal_diagnosis(spark: SparkSession, base: str) -> DataFrame:
+    """Why each delivery hour signals or does not."""
+    t = Tables(spark, base)
+    return signals.signal_diagnosis(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
+
+
+def current_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The stored signal facts as the desk reads them."""
+    t = Tables(spark, base)
+    return warehouse.current_orders(t.fact_signal, t.dimension_members)
+
+
+def signal_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Per signal of the live service, the average price of the delivery's trades after it."""
+    t = Tables(spark, base)
+    return backtest.signal_outcomes(materialize(replay_live_signals(spark, base), "live-signals"), t.trades, t.contracts)
+
+
+def limit_order_fills(spark: SparkSession, base: str) -> DataFrame:
+    """How a 5 MW order at the limit price of each live signal would have filled."""
+    t = Tables(spark, base)
+    return backtest.limit_order_fills(materialize(replay_live_signals(spark, base), "live-signals"), t.trades, t.contracts)
+
+
+def parameter_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """Signals and later price moves for each combination of indicator parameters."""
+    t = Tables(spark, base)
+    return backtest.parameter_scorecard(t.trades, t.contracts, t.day_ahead, t.load_forecast, t.load_actual)
+
+
+def load_gate_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """For every delivery hour, the load error projected at the live deadline beside the real one."""
+    t = Tables(spark, base)
+    return backtest.load_gate_backtest(t.load_forecast, t.load_actual)
+
+
 def expired_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Deliveries tracked but abandoned at their deadline, from the replay of the live service."""
     t = Tables(spark, base)

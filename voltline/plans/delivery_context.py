@@ -30,17 +30,17 @@ class _Known:
 
     def __init__(self, lead: int, deadline: int) -> None:
         self.lead, self.deadline = lead, deadline
-        self.values: dict[int, dict[str, float | None]] = {}
+        self.values: dict[int, dict] = {}
         self.errors: dict[int, float] = {}
         self.hours: list[int] = []
         self.told: dict[int, tuple] = {}
 
     def take(self, kind: str, hour: int, spot: float | None, forecast: float | None, actual: float | None, error: float | None) -> None:
-        mine = self.values.setdefault(hour, {"spot": None, "forecast": None, "actual": None})
+        mine = self.values.setdefault(hour, {"spot": None, "forecast": None, "actual": None, "load": False})
         if kind == "spot":
             mine["spot"] = spot
         elif kind == "load":
-            mine["forecast"], mine["actual"] = forecast, actual
+            mine.update(forecast=forecast, actual=actual, load=True)
             if error is None and hour in self.errors:
                 del self.errors[hour]
                 self.hours.remove(hour)
@@ -56,7 +56,7 @@ class _Known:
             mine = self.values.get(delivery)
             if mine:
                 before = bisect_right(self.hours, delivery)
-                filled = self.errors[self.hours[before - 1]] if before else None
+                filled = self.errors[self.hours[before - 1]] if before and mine["load"] else None
                 now = mine["spot"], mine["forecast"], mine["actual"], filled
                 if self.told.get(delivery) != now:
                     self.told[delivery] = now
@@ -69,9 +69,11 @@ def delivery_context(spot_steps: DataFrame, load_steps: DataFrame, lead_hours: f
 
     ``spot_steps`` has ``hour``, ``at`` and ``spot``; ``load_steps`` has ``hour``, ``at``, ``forecast`` and ``actual``, each
     row the newest values of its hour from ``at`` on (NULL: from the start). The first row of a delivery is at
-    ``lead_hours`` before it, the last before ``deadline_hours`` before it. Hours without any load or price row have none.
+    ``lead_hours`` before it, the last before ``deadline_hours`` before it; if both are equal, only the first is given. A delivery without a
+    load row of its own has no error, and hours without any row are left out.
     """
-    lead, deadline = round(lead_hours * _HOUR), round(deadline_hours * _HOUR)
+    lead = round(lead_hours * _HOUR)
+    deadline = min(round(deadline_hours * _HOUR), lead - 1)
     error = load_fn.percent_error(F.col("forecast"), F.col("actual"))
     load = load_steps.select(F.lit("load").alias("kind"), "hour", "at", "forecast", "actual", error.alias("error"))
     spot = spot_steps.select(F.lit("spot").alias("kind"), "hour", "at", "spot")

@@ -187,6 +187,37 @@ def momentum_signals(
     return gated.select(*SIGNAL_COLUMNS)
 
 
+def signal_diagnosis(
+    trades: DataFrame,
+    contracts: DataFrame,
+    day_ahead: DataFrame,
+    load_forecast: DataFrame,
+    load_actual: DataFrame,
+    params: SignalParams = SignalParams(),
+) -> DataFrame:
+    """Every listed delivery hour with its ``outcome``: ``signal``, or the first condition that stopped it.
+
+    In this order: ``no_trades`` in the lead window, ``no_spot`` price, ``not_flagged`` (no trade showed momentum),
+    ``no_load`` delta, and ``gate_shut``.
+    """
+    _require_inputs(trades, contracts, day_ahead, load_forecast, load_actual)
+    p = params
+    hourly = contracts.where((F.col("prod") == market.HOURLY_PRODUCT) & (F.col("dlvrystart") >= tfn.lookback_cutoff(p.as_of, p.total_hours)))
+    per_delivery = signal_flags(trades, contracts, day_ahead, p).groupBy("datetime_begin").agg(
+        F.count("*").alias("trades"), F.max("signal").alias("flagged")
+    )
+    delta = market.load_forecast_delta(load_forecast, load_actual, p.as_of, p.total_hours, p.zone).select("datetime_begin", "forecasted_delta")
+    spot = market.hourly_spot(day_ahead, p.as_of, p.total_hours, p.zone).select("datetime_begin", "spot")
+    every = hourly.select(F.col("dlvrystart").alias("datetime_begin")).distinct()
+    for part in (per_delivery, spot, delta):
+        every = every.join(part, "datetime_begin", "left")
+    outcome = (
+        F.when(F.col("trades").isNull(), "no_trades").when(F.col("spot").isNull(), "no_spot").when(~F.col("flagged"), "not_flagged")
+        .when(F.col("forecasted_delta").isNull(), "no_load").when(F.col("forecasted_delta") >= p.gate, "gate_shut").otherwise("signal")
+    )
+    return every.select("datetime_begin", F.coalesce("trades", F.lit(0)).alias("trades"), "spot", "forecasted_delta", outcome.alias("outcome"))
+
+
 def signal_parameter_sweep(
     trades: DataFrame,
     contracts: DataFrame,

@@ -99,6 +99,28 @@ def latest_stored_flows(flows: DataFrame) -> DataFrame:
     return facts.newest_revisions(flows, FLOW_KEY)
 
 
+def current_orders(fact_signal: DataFrame, members: DataFrame) -> DataFrame:
+    """The newest stored signal facts as orders: limit price and regulation state side by side, with plain labels.
+
+    The two values are chosen on their own, each the newest of its kind (ties: the larger one). A newest value that is
+    NULL stays NULL. Facts whose keys are all equal, NULL included, are one order.
+    """
+    names = [d for d in schemas.DIMENSIONS if d != "signal_type"]
+    keys = ["datetime_begin", *(f"dim_{name}_sk" for name in names)]
+    # NULL counts as the newest insert time and as the smallest value.
+    age = F.struct(F.col("row_insert_datetime").isNull(), "row_insert_datetime", F.col("fact_value").isNotNull(), "fact_value")
+    newest = lambda kind: F.max_by("fact_value", F.when(F.col("value_type") == kind, age))
+    orders = (
+        fact_signal.where(F.col("value_type").isin("price", "REGULATION_STATE"))
+        .groupBy(*keys)
+        .agg(newest("price").alias("limit_price"), newest("REGULATION_STATE").alias("regulation_state"))
+    )
+    for name in names:
+        labels = members.where(F.col("dimension") == name).select(F.col("member_sk").alias(f"dim_{name}_sk"), F.col("label").alias(name))
+        orders = orders.join(labels, f"dim_{name}_sk", "left")
+    return orders.select("datetime_begin", *names, "limit_price", "regulation_state")
+
+
 def batch_time_bounds(signal_batch: DataFrame, flow_batch: DataFrame) -> DataFrame:
     """First and last delivery and row count of every incoming batch of either feed."""
     both = signal_batch.select(F.lit("signal_batch").alias("source"), "batch_id", "datetime_begin").unionByName(
