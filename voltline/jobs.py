@@ -14,7 +14,6 @@ import uuid
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltline.plans import backtest, market, replay, signals, warehouse
 from voltline.session import materialize, shared_dir

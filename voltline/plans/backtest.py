@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.functions import time as tfn
 from voltline.operators.vwap import window_units
 from voltline.plans import market, replay
 from voltline.plans.delivery_context import DEADLINE_HOURS, delivery_context
