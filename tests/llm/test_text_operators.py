@@ -197,17 +197,18 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, shard_words, t
         assert got.get(query, []) == [(d, -s) for s, d in sorted(scored)[:5]]
 
 
-def test_block_max_search_skips_but_never_loses():
+@pytest.mark.parametrize("bar", [0.0, 0.9, 1.0])
+def test_block_max_search_skips_but_never_loses(bar):
     rng = np.random.default_rng(1)
-    lists = []
-    for size in (3000, 700, 90, 5):
-        docs = np.sort(rng.choice(5000, size, replace=False))
-        lists.append((docs, rng.random(size) * 100 / size))
-    total = np.zeros(5000)
-    for docs, scores in lists:
-        total[docs] += scores
-    found = sorted(search.top_k([search.Postings(*x) for x in lists], np.arange(5000), 10), reverse=True)
-    assert [-i for _, i in found] == np.argsort(-total, kind="stable")[:10].tolist()
+    df = np.array([1, 5, 90, 700, 700, 3000, 4990])
+    docs = [np.sort(rng.choice(5000, n, replace=False)) for n in df]
+    shard = search.Shard(5000, df, np.concatenate(docs), np.concatenate([rng.random(n) * 9 / np.log(n + 2) for n in df]))
+    for terms in ([0], [6], [1, 2], [3, 5, 6], range(7)):
+        total = shard.sums(np.array(terms))
+        kth = np.sort(total)[-10]
+        found, scores = search.block_max_wand(shard, np.array(terms), 10, bar * kth)
+        assert found.tolist() == np.flatnonzero((total >= kth) & (total > 0)).tolist()
+        assert (scores == total[found]).all()
 
 
 @pytest.mark.parametrize("block", [1, 3, 1000])

@@ -1,37 +1,41 @@
-"""Exact BM25 top-k search with block-max pruning, run per shard of the documents.
-
-Document frequencies and lengths are counted over all documents first, so a score
-does not depend on the shard. Each shard then builds an inverted index of its own
-documents for the terms that are asked for, with the highest score of every block
-of postings, and leaves out documents that cannot reach its current k-th score. Merging
-the shards' top k gives the exact top k of the whole corpus. A query can be a whole
-document: all its words count. Memory is bounded by the words of a shard and by the
-words of the queries that are answered in one pass over the documents.
+"""Exact BM25 top-k search: block-max WAND over inverted indexes of shards, merged with global statistics.
+
+The documents are split into words once. Every shard keeps an inverted index of its own documents as one row of a
+table, and all queries are run against that table. Document frequencies and lengths are summed over all shards
+first, so a score does not depend on the shard, and the best of the shards' top k is the exact top k of the corpus.
+
+A query can be a whole document: all its words count. Memory is bounded by the words of a shard and by the words
+of the queries that are answered in one pass over the index.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltline.llm.text_hash import Fingerprints, byte_class, lower_ascii, text_slices, word_bounds
+from voltline.llm.text_hash import Fingerprints, byte_class, lower_ascii, spread, text_slices, word_bounds
 from voltline.session import materialize
 
 WORD_BYTES = ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 K1, B = 1.2, 0.75
-POSTINGS_PER_BLOCK = 64
+#: Neighbouring documents that share one block maximum.
+BLOCK_DOCUMENTS = 32
 SHARD_WORDS = 10_000_000
-#: Words of queries that one pass over the documents answers.
-TERMS_PER_PASS = 250_000
-#: Looking a document up in a list takes as long as adding about so many postings.
-LOOKUP_COST = 16
+#: Words and queries that one pass over the index answers; both bound what is broadcast.
+TERMS_PER_PASS = 1_000_000
+QUERIES_PER_PASS = 50_000
+#: A word is common if one document in so many has it.
+COMMON_SHARE = 12
+#: Lists of common words that are looked up before documents are ruled out again.
+LISTS_PER_STEP = 8
+#: Scores of single words are multiples of this.
+GRAIN = 2.0**-28
+INDEX = "ids binary, lengths binary, terms binary, df binary, docs binary, counts binary"
 
 
 def _terms(prints: Fingerprints, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,19 +53,58 @@ def _counts(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows[first], terms[first], np.diff(np.append(first, len(rows)))
 
 
-def term_statistics(docs: DataFrame) -> DataFrame:
-    """``term`` and ``df``, the number of documents that hold it; the row with a NULL term has the number of documents and of words."""
+def build_index(docs: DataFrame) -> DataFrame:
+    """One row per shard of ``doc_id`` and ``text``: its documents, their lengths, and the postings of every word."""
+
+    def shard(ids: list[np.ndarray], lengths: list[np.ndarray], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        docs, terms, counts = (np.concatenate(x) for x in zip(*parts))
+        # Documents ascend already, and a stable sort keeps them so within a term.
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        starts = np.flatnonzero(np.concatenate([[True], terms[1:] != terms[:-1]])) if len(terms) else np.empty(0, np.int64)
+        df = np.diff(np.append(starts, len(terms))).astype(np.int32)
+        columns = [np.concatenate(ids), np.concatenate(lengths), terms[starts], df, docs[order], counts[order]]
+        return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], [field.split()[0] for field in INDEX.split(", ")])
+
+    shard_words = SHARD_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints = Fingerprints()
+        prints, ids, lengths, parts, seen, size = Fingerprints(), [], [], [], 0, 0
         for batch in batches:
             for lo, hi, raw, offsets in text_slices(batch, "text"):
                 terms, rows = _terms(prints, raw, offsets)
-                distinct, df = np.unique(_counts(rows, terms)[1], return_counts=True)
-                for key, count, words in ((pa.nulls(1, pa.int64()), [hi - lo], [len(terms)]), (pa.array(distinct), df, np.zeros(len(df), np.int64))):
-                    yield pa.RecordBatch.from_arrays([key, pa.array(count, pa.int64()), pa.array(words, pa.int64())], ["term", "df", "words"])
+                if parts and size + len(terms) > shard_words:
+                    yield shard(ids, lengths, parts)
+                    ids, lengths, parts, seen, size = [], [], [], 0, 0
+                doc, term, tf = _counts(rows, terms)
+                parts.append(((doc + seen).astype(np.int32), term, tf.astype(np.int32)))
+                ids.append(batch.column(0).slice(lo, hi - lo).to_numpy())
+                lengths.append(np.bincount(rows, minlength=hi - lo).astype(np.int32))
+                seen += hi - lo
+                size += len(terms)
+        if parts:
+            yield shard(ids, lengths, parts)
+
+    return docs.select("doc_id", "text").mapInArrow(run, INDEX)
 
-    return docs.select("text").mapInArrow(run, "term bigint, df bigint, words bigint").groupBy("term").agg(F.sum("df").alias("df"), F.sum("words").alias("words"))
+
+def _column(batch: pa.RecordBatch, name: str, row: int, dtype: type) -> np.ndarray:
+    return np.frombuffer(batch.column(batch.schema.get_field_index(name))[row].as_buffer(), dtype)
+
+
+def term_statistics(index: DataFrame) -> DataFrame:
+    """``term`` and ``df``, the number of documents that hold it; the row with a NULL term has the number of documents and of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lengths, terms, df = (_column(batch, *x) for x in (("lengths", row, np.int32), ("terms", row, np.int64), ("df", row, np.int32)))
+                total = [len(lengths)], [int(lengths.sum(dtype=np.int64))]
+                for key, count, words in ((pa.nulls(1, pa.int64()), *total), (pa.array(terms), df, np.zeros(len(df), np.int64))):
+                    yield pa.RecordBatch.from_arrays([key, pa.array(count).cast(pa.int64()), pa.array(words, pa.int64())], ["term", "df", "words"])
+
+    counted = index.select("lengths", "terms", "df").mapInArrow(run, "term bigint, df bigint, words bigint")
+    return counted.groupBy("term").agg(F.sum("df").alias("df"), F.sum("words").alias("words"))
 
 
 def query_terms(queries: DataFrame, statistics: DataFrame, documents: int) -> DataFrame:
@@ -80,57 +123,112 @@ def query_terms(queries: DataFrame, statistics: DataFrame, documents: int) -> Da
     return asked.join(statistics.select("term", "df"), "term").select("query_id", "term", idf.alias("idf"))
 
 
-class Postings:
-    """Postings of one term in a shard: ascending documents, their scores, and each block's last document and best score."""
+class Shard:
+    """Posting lists of one shard for the words that are asked for, numbered from rare to common.
+
+    ``docs`` and ``scores`` hold all lists end to end, list ``t`` from ``starts[t]`` on. The lists of common words, from ``common``
+    on, are also kept as one row of scores each, with the best score of every block of neighbouring documents.
+    """
 
-    def __init__(self, docs: np.ndarray, scores: np.ndarray) -> None:
-        self.docs, self.scores, self.best = docs, scores, float(scores.max())
+    def __init__(self, size: int, df: np.ndarray, docs: np.ndarray, scores: np.ndarray) -> None:
+        self.size, self.docs = size, docs
+        # Sums of multiples of GRAIN are exact in any order, so equal documents tie in all shards.
+        self.scores = np.round(scores / GRAIN) * GRAIN
+        self.starts = np.append(0, np.cumsum(df))
+        self.best = np.maximum.reduceat(self.scores, self.starts[:-1]) if len(df) else np.empty(0)
+        self.common = int(np.searchsorted(df, max(1, size // COMMON_SHARE)))
+        width = -(-size // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
+        self.rows = np.zeros((len(df) - self.common, width))
+        first = self.starts[self.common]
+        self.rows[np.repeat(np.arange(len(self.rows)), df[self.common :]), docs[first:]] = self.scores[first:]
+        self.blocks = self.rows.reshape(len(self.rows), -1, BLOCK_DOCUMENTS).max(axis=2)
 
-    @cached_property
-    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
-        starts = np.arange(0, len(self.docs), POSTINGS_PER_BLOCK)
-        return self.docs[np.append(starts[1:], len(self.docs)) - 1], np.maximum.reduceat(self.scores, starts)
+    def sums(self, terms: np.ndarray) -> np.ndarray:
+        """What the lists of ``terms`` add to each document."""
+        at = spread(self.starts[terms], self.starts[terms + 1] - self.starts[terms])
+        return np.bincount(self.docs[at], self.scores[at], self.size).astype(np.float64, copy=False)
 
-    def bounds(self, docs: np.ndarray) -> np.ndarray:
-        """The most that this term can add to each of ``docs``."""
-        last, best = self.blocks
-        at = np.searchsorted(last, docs)
-        return np.where(at < len(last), best[np.minimum(at, len(last) - 1)], 0.0)
 
-    def of(self, docs: np.ndarray) -> np.ndarray:
-        """The score of this term in each of ``docs``, 0 where it does not occur."""
-        at = np.minimum(np.searchsorted(self.docs, docs), len(self.docs) - 1)
-        return np.where(self.docs[at] == docs, self.scores[at], 0.0)
+def _kth(scores: np.ndarray, k: int) -> float:
+    return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
 
 
-def top_k(lists: list[Postings], ids: np.ndarray, k: int) -> list[tuple[float, int]]:
-    """The ``k`` documents with the highest summed score, ties by smaller id, as ``(score, -id)``.
+def block_max_wand(shard: Shard, terms: np.ndarray, k: int, bar: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that can be among the ``k`` best for the ascending ``terms``, and their scores; ties with the k-th are included.
 
-    Lists are added up in the order given, rare words first at best. Once the lists left can lift only few
-    documents to the k-th score, the best scores of their blocks rule out more, and the rest are looked up one by one.
-    Every document's score is summed in the same order, so equal documents tie exactly.
+    ``bar`` is a score that ``k`` documents are known to reach. WAND's pivot is the list from which on all lists together
+    stay below the bar: a document that occurs in those only is never looked at. Documents from before the pivot are taken a set at
+    a time. They go on only if the maxima of their blocks in the common lists left can lift them over the bar, which rises
+    with the scores found.
     """
-    total, docs = np.zeros(len(ids)), None
-    ahead = np.cumsum([p.best for p in reversed(lists)])[::-1].tolist() + [0.0]
-    left, added = sum(len(p.docs) for p in lists), 0
-    kth = lambda scores: float(np.partition(scores, -k)[-k]) * (1 - 1e-9) if len(scores) > k else 0.0
-    for n, postings in enumerate(lists):
-        if docs is None and added > len(ids):
-            added, least = 0, kth(total)
-            if least > ahead[n]:
-                near = np.flatnonzero(total + ahead[n] >= least)
-                if len(near) * (len(lists) - n) * LOOKUP_COST < left:
-                    bound = total[near] + sum(p.bounds(near) for p in lists[n:])
-                    docs = near[bound >= least]
-                    total = total[docs]
-        if docs is None:
-            total[postings.docs] += postings.scores
-            left -= len(postings.docs)
-            added += len(postings.docs)
-        else:
-            total += postings.of(docs)
-    found = np.flatnonzero((total >= kth(total)) & (total > 0))
-    return heapq.nlargest(k, zip(total[found].tolist(), (-ids[found if docs is None else docs[found]]).tolist()))
+    ahead = np.append(np.cumsum(shard.best[terms][::-1])[::-1], 0.0)
+    rare = int(np.searchsorted(terms, shard.common))
+    # The lists of rare words are shorter than the bounds on them, so all are read.
+    total = shard.sums(terms[:rare])
+    bar = max(bar, _kth(total, k))
+    pivot = max(rare, int(np.count_nonzero(ahead[:-1] >= bar)))
+    rows = terms[rare:] - shard.common
+    for row in rows[: pivot - rare]:
+        total += shard.rows[row, : shard.size]
+    bar = max(bar, _kth(total, k)) if pivot > rare else bar
+    left = shard.blocks[rows[pivot - rare :]].sum(axis=0)
+    docs = np.flatnonzero((total > 0) & (total + np.repeat(left, BLOCK_DOCUMENTS)[: shard.size] >= bar))
+    scores = total[docs]
+    for at in range(pivot, len(terms), LISTS_PER_STEP):
+        step = rows[at - rare : at - rare + LISTS_PER_STEP]
+        scores = scores + shard.rows[step[:, None], docs].sum(axis=0)
+        bar = max(bar, _kth(scores, k))
+        near = scores + ahead[min(at + LISTS_PER_STEP, len(terms))] >= bar
+        docs, scores = docs[near], scores[near]
+    best = (scores > 0) & (scores >= max(bar, _kth(scores, k)))
+    return docs[best], scores[best]
+
+
+def _load(batch: pa.RecordBatch, row: int, known: np.ndarray, idf: np.ndarray, average: float) -> tuple[np.ndarray, np.ndarray, Shard]:
+    """Document ids of an index row, the number of each known word in the shard (-1: it is not there), and the shard."""
+    ids, lengths, terms, df, docs, counts = (
+        _column(batch, name, row, dtype)
+        for name, dtype in (("ids", np.int64), ("lengths", np.int32), ("terms", np.int64), ("df", np.int32), ("docs", np.int32), ("counts", np.int32))
+    )
+    at = np.searchsorted(terms, known)
+    held = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == known) if len(terms) else np.empty(0, np.int64)
+    held = held[np.argsort(df[at[held]], kind="stable")]
+    numbers = np.full(len(known), -1, np.int32)
+    numbers[held] = np.arange(len(held))
+    df, starts = df[at[held]].astype(np.int64), np.append(0, np.cumsum(df, dtype=np.int64))[at[held]]
+    read = spread(starts, df)
+    docs, tf = docs[read], counts[read]
+    scores = np.repeat(idf[held], df) * tf * (K1 + 1) / (tf + (K1 * (1 - B + B * lengths / average))[docs])
+    return ids, numbers, Shard(len(ids), df, docs, scores)
+
+
+def _search(index: DataFrame, asked: pa.Table, average: float, k: int) -> DataFrame:
+    """The ``k`` best documents of each query in every task's shards."""
+    query, term, idf = (asked[name].to_numpy() for name in ("query_id", "term", "idf"))
+    known, first, at = np.unique(term, return_index=True, return_inverse=True)
+    order = np.argsort(query, kind="stable")
+    queries, starts = np.unique(query[order], return_index=True)
+    shared = index.sparkSession.sparkContext.broadcast((known, idf[first], queries, np.append(starts, len(query)), at[order].astype(np.int32)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, idf, queries, starts, wanted = shared.value
+        # The best scores of earlier shards are a bar for the later ones.
+        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.zeros((len(queries), k))
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, numbers, shard = _load(batch, row, known, idf, average)
+                for n in range(len(queries)):
+                    terms = numbers[wanted[starts[n] : starts[n + 1]]]
+                    terms = np.sort(terms[terms >= 0])
+                    if len(terms):
+                        docs, scores = block_max_wand(shard, terms, k, best_scores[n, -1])
+                        docs, scores = np.append(best_ids[n], ids[docs]), np.append(best_scores[n], scores)
+                        top = np.lexsort((docs, -scores))[:k]
+                        best_ids[n], best_scores[n] = docs[top], scores[top]
+        row, rank = np.nonzero(best_scores)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (queries[row], best_ids[row, rank], best_scores[row, rank])], ["query_id", "doc_id", "score"])
+
+    return index.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
 
 
 def bm25_search(
@@ -139,69 +237,19 @@ def bm25_search(
     """The ``k`` best documents of each query by BM25: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
     ``queries`` has ``query_id`` and ``text``. Every distinct word of a query's text counts once;
-    words are runs of digits, letters and non-ASCII characters. Ties go to the smaller id.
+    words are runs of digits, letters and non-ASCII characters. Ties go to the smaller id. Rows that share a query id are one query.
     Queries without a word that a document holds have no result; documents with a NULL id cannot be found.
     """
     docs = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    statistics = materialize(term_statistics(docs), "term-statistics")
+    index = materialize(build_index(docs), "search-index")
+    statistics = materialize(term_statistics(index), "term-statistics")
     total = statistics.where("term is null").first()
     documents, words = (total["df"], total["words"]) if total else (0, 0)
     average = max(1.0, words / max(1, documents))
     asked = materialize(query_terms(queries, statistics, documents), "query-terms")
-    passes = max(1, -(-asked.count() // terms_per_pass))
-    shards = docs.coalesce(max(spark.sparkContext.defaultParallelism, -(-words // SHARD_WORDS)))
-    found = [
-        _search_shards(spark, shards, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == n).toArrow(), average, k) for n in range(passes)
-    ]
+    size, distinct = asked.agg(F.count("*"), F.count_distinct("query_id")).first()
+    passes = max(1, -(-size // terms_per_pass), -(-distinct // QUERIES_PER_PASS))
+    found = [_search(index, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(passes)) == n).toArrow(), average, k) for n in range(passes)]
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     merged = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best))
     return merged.where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
-
-
-def _search_shards(spark: SparkSession, docs: DataFrame, asked: pa.Table, average: float, k: int) -> DataFrame:
-    """The ``k`` best documents of each query in every shard; a partition of more than ``SHARD_WORDS`` words is several shards."""
-    query, term, idf = (asked[name].to_numpy() for name in ("query_id", "term", "idf"))
-    known, first, at = np.unique(term, return_index=True, return_inverse=True)
-    order = np.lexsort((term, -idf, query))
-    queries, starts = np.unique(query[order], return_index=True)
-    vocabulary = spark.sparkContext.broadcast((known, idf[first]))
-    asked_terms = spark.sparkContext.broadcast(dict(zip(queries.tolist(), np.split(at[order].astype(np.int32), starts[1:]))))
-
-    def search(ids: list[np.ndarray], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        ids = np.concatenate(ids)
-        term, doc, score = (np.concatenate(x) for x in zip(*parts))
-        parts.clear()
-        # Documents ascend already, and a stable sort keeps them so within a term.
-        order = np.argsort(term, kind="stable")
-        term, doc, score = term[order], doc[order], score[order]
-        starts = np.flatnonzero(np.diff(term, prepend=-1))
-        lists = {int(term[a]): Postings(doc[a:b], score[a:b]) for a, b in zip(starts, np.append(starts[1:], len(term)))}
-        rows = []
-        for query, wanted in asked_terms.value.items():
-            here = [lists[t] for t in wanted.tolist() if t in lists]
-            rows += [(query, -negative, value) for value, negative in top_k(here, ids, k)]
-        found = pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
-        return pa.RecordBatch.from_pandas(found.astype({"query_id": "int64", "doc_id": "int64", "score": "float64"}), preserve_index=False)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, idf = vocabulary.value
-        prints, ids, parts, seen, size = Fingerprints(), [], [], 0, 0
-        for batch in batches:
-            for lo, hi, raw, offsets in text_slices(batch, "text"):
-                words, rows = _terms(prints, raw, offsets)
-                if parts and size + len(words) > SHARD_WORDS:
-                    yield search(ids, parts)
-                    ids, parts, seen, size = [], [], 0, 0
-                lengths = np.bincount(rows, minlength=hi - lo)
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                hit = known[at] == words if len(known) else np.zeros(len(words), bool)
-                doc, term, tf = _counts(rows[hit], at[hit])
-                score = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / average))
-                parts.append((term.astype(np.int32), (doc + seen).astype(np.int32), score))
-                ids.append(batch.column(0).slice(lo, hi - lo).to_numpy())
-                seen += hi - lo
-                size += len(words)
-        if parts:
-            yield search(ids, parts)
-
-    return docs.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
