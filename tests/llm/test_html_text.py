@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -56,8 +57,31 @@ def test_nothing_is_kept_below_a_cut_node():
         ("<head><title>t<body><p>Main text.", "Main text."),
         ("<p>One</p><svg viewBox='0 0 1 1' /><p>Two</p><svg><title>x</title></svg>", "One Two"),
         ("<button><p>Main text.</p><button>OK</button>", "Main text."),
+        ("<p class='a' \">One</p><p title=\"a>b\">Two</p><a href=\"x>Three</a>", "One Two Three"),
+        ("<ul><li>One<div><p>Two<li>Three</div><li>Four</ul></b></ul>Five", "One Two Three Four Five"),
         ("<p>One</p><svg><svg><text>x</text></svg>y</svg><p>Two<script>var a = '<p>'", "One Two"),
     ],
 )
 def test_open_elements_do_not_swallow_the_page(page, expected):
     assert " ".join(n.text for n in html_text.parse(page) if n.text) == expected
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<script ", "<title>", "<a b=", "<x><p></y>", "<p><td><x></li>", "<svg>", "<div>", "</div>", "<a b='"])
+def test_long_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    html_text.parse("<p>text</p>" + piece * 30_000)
+    assert time.process_time() - started < 5
+
+
+def test_lists_of_links_in_an_article_are_main_text(spark, trees):
+    # A made-up article that names its sources.
+    text = "The bridge was closed for repairs in spring, and it opened again after the summer. Many people came to see it."
+    page = (
+        '<body><nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+        f'<article><h1>The bridge</h1><p>{text}</p><ul><li><a href="/1">Report of the city</a></li><li><a href="/2">Plans for the bridge</a></li></ul><p>{text}</p></article>'
+        "<footer>Contact us</footer></body>"
+    )
+    pages = spark.createDataFrame([(1, page)], "page_id int, html string")
+    found = html_text.extract_text(spark, pages, trees).first()["main_text"]
+    assert found == f"The bridge {text} Report of the city Plans for the bridge {text}"
+    assert html_text.extract_text(spark, pages.limit(0), trees).count() == 0

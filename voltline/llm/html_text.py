@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,11 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from voltline.llm.text_map import map_texts
 from voltline.session import materialize
 
-#: An unclosed comment, script or style runs to the end of the page; an unclosed title ends at the next tag.
+#: An unclosed comment, script, style or tag runs to the end of the page; an unclosed title ends at the next tag. A tag's
+#: attributes are matched without backtracking, so broken markup takes linear time too.
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<title\b[^>]*>(?:[^<]*(?:<(?!/?(?:title|head|body)\b)[^<]*)*</title\s*>|[^<]*)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 #: Elements whose content is not text of the page; those in NESTED can hold one of their own kind.
@@ -91,6 +93,7 @@ def parse(page: str) -> list[Node]:
     nodes, open_nodes = [Node("#root", -1, 0)], [0]
     buffer: list[str] = []
     links, in_link = 0, 0
+    levels: defaultdict[str, list[int]] = defaultdict(list)
 
     def flush() -> None:
         nonlocal links
@@ -109,13 +112,13 @@ def parse(page: str) -> list[Node]:
             links += len(text) if in_link else 0
 
     def close(tags, scope) -> None:
-        for level in range(len(open_nodes) - 1, 0, -1):
-            tag = nodes[open_nodes[level]].tag
-            if tag in tags:
-                del open_nodes[level:]
-                return
-            if tag in scope:
-                return
+        """End the innermost open element of ``tags`` and all in it, unless it lies outside of one of ``scope``."""
+        innermost = lambda names: max((levels[name][-1] for name in names if levels[name]), default=0)
+        level = innermost(tags)
+        if level and level >= innermost(scope):
+            for at in open_nodes[level:]:
+                levels[nodes[at].tag].pop()
+            del open_nodes[level:]
 
     pieces = list(PIECE.finditer(page))
     hidden, end, hidden_to = hidden_ends(pieces), 0, -1
@@ -154,6 +157,7 @@ def parse(page: str) -> list[Node]:
         at = len(nodes)
         nodes[open_nodes[-1]].children.append(at)
         nodes.append(Node(tag, open_nodes[-1], len(open_nodes), words))
+        levels[tag].append(len(open_nodes))
         open_nodes.append(at)
     add(page[end:])
     flush()
@@ -244,7 +248,8 @@ def made_up_page(rng: random.Random) -> str:
         if kind < 0.8:
             return f"<h2>{MAIN}{sentence(7)}</h2>"
         if kind < 0.9:
-            return "<ul>" + "".join(f"<li>{MAIN}{sentence(15)}</li>" for _ in range(rng.randint(1, 6))) + "</ul>"
+            item = rng.choice((sentence, sentence, lambda most: f'<a href="/{word()}">{sentence(most)}</a>'))
+            return "<ul>" + "".join(f"<li>{MAIN}{item(15)}</li>" for _ in range(rng.randint(1, 6))) + "</ul>"
         return rng.choice((f"<blockquote>{text}</blockquote>", f"<div>{text}</div>", f"<table><tr><td>{MAIN}{sentence(6)}</td><td>{text}</td></tr></table>"))
 
     blocks = [main_block() for _ in range(int(rng.paretovariate(0.7)) % 25 + 1)]
