@@ -37,8 +37,13 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the piece ids of each text, their number, and whether they decode to the exact text."""
-    return jobs.encode_checked(spark, docs).select("row.*", "token_ids", "n_tokens", "lossless")
+    """Add the piece ids of each text, their number, and whether they decode to the exact text.
+
+    Columns of the documents that have one of these names are replaced.
+    """
+    added = ("token_ids", "n_tokens", "lossless")
+    kept = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
+    return jobs.encode_checked(spark, docs).select(*kept, *added)
 
 
 STAGES = [
