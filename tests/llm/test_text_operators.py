@@ -237,6 +237,9 @@ def test_preferences_share_their_first_turns(spark):
     assert [tuple(s) for s in out[1]["rejected"]] == [("<|assistant|>\nc\n", True)]
     assert [out[i]["prompt_turns"] for i in (1, 2, 3, 4, 5)] == [3, 2, 0, 1, 0]
     assert [len(out[i]["rejected"]) for i in (2, 3, 4, 5)] == [0, 2, 0, 0] and out[2]["chosen"] == []
+    clash = spark.createDataFrame([(1, "old", 7, start, start)], f"id int, Prompt string, prompt_turns int, chosen {pair}, rejected {pair}")
+    again = preferences.format_preferences(clash)
+    assert sorted(again.columns) == ["chosen", "id", "prompt", "prompt_turns", "rejected"] and again.first()["prompt_turns"] == 2
 
 
 def test_toxicity_on_held_out_rows(spark, data_dir):
@@ -291,3 +294,22 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert "4111" not in out[1] and re.fullmatch(r"card [0-9]{16} used", out[1])
     assert "4111 1111" not in out[2] and out[2].endswith(" 123 used")
     assert out[3].split()[0] == out[1].split()[1] and "10.0.255.7" not in out[3]
+
+
+def test_pipeline_on_odd_rows_and_clashing_columns(spark, scratch_dir):
+    # All texts are made up for the test.
+    words = lambda seed, n: " ".join(f"w{(seed * 7919 + i * i * 31) % 9973}" for i in range(n))
+    passage, copied = words(1, 12), words(2, 200)
+    texts = {1: copied, 2: copied, 3: copied + " end", 4: f"{words(4, 30)} {passage} {words(5, 30)}", 5: None, 6: "", 7: "write to ann@example.org", 8: "x" * 1_000_000}
+    texts |= {i: words(i, 40) + (" you stupid idiot" if i % 4 == 0 else "") for i in range(100, 200)}
+    rows = [(i, t, 3, "old", [1], "kept") for i, t in texts.items()] + [(None, "no id", 3, "old", [1], "kept")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, N_tokens int, lossless string, token_ids array<int>, `a.b` string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(100, 200)], "doc_id bigint, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, scratch_dir)
+    assert sorted(found.columns) == ["a.b", "doc_id", "lossless", "n_tokens", "text", "token_ids"]
+    out = {r["doc_id"]: r for r in found.collect()}
+    assert set(out) == {None, 1, 5, 6, 7, 8} | {i for i in range(100, 200) if i % 4}
+    assert all(r["a.b"] == "kept" and r["lossless"] for r in out.values())
+    assert out[5]["n_tokens"] == out[6]["n_tokens"] == 0 and "ann@example.org" not in out[7]["text"]

@@ -250,4 +250,4 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, similarity_percen
     Rows with a NULL id stay, and so does every row of a kept id.
     """
     dropped = near_duplicate_groups(spark, docs, similarity_percent).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])

@@ -32,8 +32,10 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen", rejected: str =
     longest run of equal first turns becomes ``prompt``, one rendered string. ``chosen`` and
     ``rejected`` become arrays of ``{text, learned}`` for the turns after it, where ``learned`` masks
     the loss. NULL roles and texts render as empty; a NULL conversation counts as one without
-    turns; equal conversations leave two empty completions. Other columns stay.
+    turns; equal conversations leave two empty completions. ``prompt_turns`` counts the turns of the prompt. Other
+    columns stay, but for those named ``prompt`` and ``prompt_turns``, which are replaced.
     """
+    pairs = pairs.drop("prompt", "prompt_turns")
     none = F.expr("cast(array() as array<struct<role:string,text:string>>)")
     left, right = (F.coalesce(F.col(c), none) for c in (chosen, rejected))
     differs = F.zip_with(left, right, lambda a, b: a.isNull() | b.isNull() | ~_same(a, b))

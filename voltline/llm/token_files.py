@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from voltline.session import materialize
 
+#: Tasks that share the blocks of all files; more would cost Spark more to track than to run.
+MAX_SCAN_TASKS = 20_000
+
 
 def document_token_counts(spark: SparkSession, path: str, separator: int, dtype: str = "<u2", block_tokens: int = 8 << 20) -> DataFrame:
     """Token counts of all documents in the files under ``path``: ``file``, ``document``, ``first_token``, ``n_tokens``.
@@ -42,8 +45,8 @@ def document_token_counts(spark: SparkSession, path: str, separator: int, dtype:
                     ends = np.append(ends, tokens)
                 yield pd.DataFrame({"file": [file], "first": [first], "ends": [ends], "n": [len(ends)], "last": [ends[-1] if len(ends) else -1]})
 
-    # Each block is a task's worth of reading, wherever its file's listing row was.
-    dealt = blocks.repartition(max(1, blocks.count()), "file", "first")
+    # Blocks are dealt to tasks wherever their file's listing row was; a task reads one at a time.
+    dealt = blocks.repartition(min(max(1, blocks.count()), MAX_SCAN_TASKS), "file", "first")
     scanned = materialize(dealt.mapInPandas(scan, "file string, first bigint, ends array<bigint>, n bigint, last bigint"), "document-ends")
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select(

@@ -149,18 +149,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1), picked by a hash of the id.
 
-    Four fifths of them fit the trees and the rest the calibration. Rows without a label or a
-    document are ignored; with labels of one kind only, every text gets the same score.
+    Four fifths of them give the lexicon and fit the trees; the rest, unseen by both, fit the calibration. Rows without a
+    label or a document are ignored. If the four fifths have labels of one kind only, every text gets the share of toxic labels as its score.
+    The lexicon keeps the ``lexicon_size`` words and as many word beginnings that most toxic texts hold.
     """
     picked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)
-    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "labelled")
-    bad, good = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    if not bad or not good:
-        return ToxicityModel(spark.sparkContext.broadcast(([], [])), None, None, float(bad > 0))
-    lexicon = spark.sparkContext.broadcast(_learn_lexicon(labelled, min_toxic, lexicon_size))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)).alias("part")
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("*", part), "labelled")
+    learned = labelled.where("part > 0")
+    if learned.select("toxic").distinct().count() < 2:
+        return ToxicityModel(spark.sparkContext.broadcast(([], [])), None, None, labelled.agg(F.avg("toxic")).first()[0] or 0.0)
+    lexicon = spark.sparkContext.broadcast(_learn_lexicon(learned, min_toxic, lexicon_size))
     rows = materialize(
-        _features(labelled, "text", lexicon).select(F.col("row.toxic").cast("double").alias("label"), F.pmod(F.xxhash64("row.doc_id", F.lit(1)), F.lit(5)).alias("part"), "features"),
+        _features(labelled, "text", lexicon).select(F.col("row.toxic").cast("double").alias("label"), "row.part", "features"),
         "toxicity-features",
     )
     trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=1).fit(rows.where("part > 0"))
