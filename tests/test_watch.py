@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from voltline.operators.ema import ewm_from_state
 from voltline.plans.signals import SignalParams, exceeds
+from voltline.plans.replay import LIVE_ROW
 from voltline.plans.watch import CONTEXT_FIELDS, DeliveryWatch, vwap_array
+from voltline.streaming.live import watch_delivery
 
 PARAMS = SignalParams(short_window=1, long_window=3, ema_short_span=2, ema_long_span=5, threshold=0.5, gate=-300)
 NAN = float("nan")
@@ -76,3 +81,47 @@ def test_equal_averages_never_exceed():
     cents = np.arange(500, 60_000)
     assert not exceeds(cents / 100, (cents - 500) / 100, 5).any()
     assert exceeds(cents / 100 + 1e-6, (cents - 500) / 100, 5).all()
+
+
+class HeldState:
+    """The state of one delivery as the stream hands it over, kept in the test."""
+
+    def __init__(self):
+        self.value, self.clock, self.hasTimedOut, self.wake = None, 0, False, None
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def getCurrentWatermarkMs(self):
+        return self.clock
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, at):
+        self.wake = at
+
+
+def busy_delivery(delivery, count):
+    """Trades in batches, the latest arrivals first."""
+    opens = pd.Timestamp(delivery).value // 1000 - 4 * 3_600_000_000
+    for begin in range(count - 10_000, -1, -10_000):
+        n = np.arange(begin, begin + 10_000)
+        at = opens + n * 10_000
+        rows = pd.DataFrame({"at": at, "kind": 1, "trade_exec_time": at - 50_000, "trade_id": n, "price": 100 + n % 700 / 100, "qt": n % 90 / 10}, columns=LIVE_ROW)
+        yield rows.assign(datetime_begin=delivery, received_at=pd.to_datetime(at, unit="us")).astype(dict.fromkeys(CONTEXT_FIELDS, float))
+
+
+def test_a_busy_delivery_waits_in_little_memory():
+    delivery, count, state = dt.datetime(2025, 1, 2, 18), 400_000, HeldState()
+    tracemalloc.start()
+    assert not list(watch_delivery((delivery,), busy_delivery(delivery, count), state, PARAMS))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(state.value[0]) < 40 * count and peak < 250 * count
+    state.hasTimedOut, state.clock = True, state.wake + 1_000_000_000
+    expired = pd.concat(watch_delivery((delivery,), iter(()), state, PARAMS))
+    assert expired["trades_seen"].tolist() == [count] and not state.exists

@@ -19,7 +19,9 @@ import os
 import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,35 +72,64 @@ def start_context_steps(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _pack(kept: tuple) -> bytes:
+    """Pickle with each array compressed by itself, so that no second whole copy is made."""
+    arrays: list[pickle.PickleBuffer] = []
+    frame = pickle.dumps(kept, protocol=5, buffer_callback=arrays.append)
+    return pickle.dumps((frame, [(array.raw().nbytes, pa.compress(array.raw(), codec="zstd", asbytes=True)) for array in arrays]))
+
+
+def _unpack(state: bytes) -> tuple:
+    frame, arrays = pickle.loads(state)
+    return pickle.loads(frame, buffers=[pa.decompress(data, decompressed_size=size, codec="zstd") for size, data in arrays])
+
+
 def watch_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, params: SignalParams) -> Iterator[pd.DataFrame]:
-    """One delivery's share of a micro-batch, or its timer: judge what the clock has passed, keep the rest."""
-    watched, waiting, seen = watch.DeliveryWatch(params), pd.DataFrame(columns=replay.LIVE_ROW), 0
+    """One delivery's share of a micro-batch, or its timer: judge what the clock has passed, keep the rest.
+
+    One delivery can get a large share of all trades. Each batch is therefore reduced to plain arrays of the trade
+    fields at once, and the state is compressed.
+    """
+    watched, trades, context, seen = watch.DeliveryWatch(params), [np.empty(0, kind) for kind in "qqqdd"], [], 0
     if state.exists:
-        saved, waiting, seen = pickle.loads(state.get[0])
+        saved, trades, context, seen = _unpack(state.get[0])
         watched.__dict__.update(saved)
     clock = state.getCurrentWatermarkMs() * 1000
     deadline = pd.Timestamp(key[0]).value // 1000 - _DEADLINE
     if not state.exists and clock >= deadline:
         return
-    rows = [waiting, *batches] if not state.hasTimedOut else [waiting]
-    seen += sum(int((batch["kind"] == 1).sum()) for batch in rows[1:])
-    filled = [frame for frame in rows if len(frame)]
-    if filled and not watched.done:
-        waiting = pd.concat(filled).sort_values("at", kind="mergesort")
-        due = waiting["at"] <= clock
-        if due.any() and (signal := watched.advance(*replay.split_rows(waiting[due]))):
+    if not state.hasTimedOut:
+        columns = [[column] for column in trades]
+        for batch in batches:
+            fresh, news = replay.split_rows(batch)
+            seen += len(fresh[0])
+            if not watched.done:
+                context += news
+                for column, part in zip(columns, fresh):
+                    column.append(part)
+        # Column by column, so that the parts of one are freed before the next is joined.
+        trades = [np.concatenate(columns.pop(0)) for _ in trades]
+    due = trades[0] <= clock
+    known = sorted((news for news in context if news[0] <= clock), key=lambda news: news[0])
+    if due.any() or known:
+        judged = [column[due] for column in trades]
+        trades, context = [column[~due] for column in trades], [news for news in context if news[0] > clock]
+        order = np.lexsort(judged[::-1])
+        for n, column in enumerate(judged):
+            judged[n] = column[order]
+        if signal := watched.advance(judged, known):
             yield pd.DataFrame([(*replay.signal_row(key[0], signal), None)], columns=DECISION.fieldNames())
-        waiting = waiting[~due]
+        del judged, order, column
     if watched.done:
-        waiting = waiting[:0]
+        trades, context = [column[:0].copy() for column in trades], []
     if clock >= deadline:
         state.remove()
         if seen and not watched.done:
             yield pd.DataFrame([{"datetime_begin": key[0], "trades_seen": seen}], columns=DECISION.fieldNames())
         return
     kept = {name: value for name, value in vars(watched).items() if name != "params"}
-    state.update((pickle.dumps((kept, waiting, seen)),))
-    wake = int(waiting["at"].iloc[0]) if len(waiting) else deadline
+    state.update((_pack((kept, trades, context, seen)),))
+    wake = min([deadline, *(news[0] for news in context), *([int(trades[0].min())] if len(trades[0]) else [])])
     state.setTimeoutTimestamp(max(wake // 1000, clock // 1000 + 1))
 
 
