@@ -12,6 +12,7 @@ import pytest
 
 from voltline.operators.ema import ewm_from_state
 from voltline.plans.signals import SignalParams, exceeds
+from voltline.plans import watch
 from voltline.plans.replay import LIVE_ROW
 from voltline.plans.watch import CONTEXT_FIELDS, DeliveryWatch, vwap_array
 from voltline.streaming.live import watch_delivery
@@ -125,3 +126,30 @@ def test_a_busy_delivery_waits_in_little_memory():
     state.hasTimedOut, state.clock = True, state.wake + 1_000_000_000
     expired = pd.concat(watch_delivery((delivery,), iter(()), state, PARAMS))
     assert expired["trades_seen"].tolist() == [count] and not state.exists
+
+
+def test_indicators_of_a_busy_delivery_need_little_memory():
+    count = 2_000_000
+    n = np.arange(count)
+    watched = DeliveryWatch(PARAMS)
+    tracemalloc.start()
+    context = (count, 1e6, 1.0, 2.0, 3.0, 4.0, 5.0, -400.0)
+    assert watched.advance([n, n, n, 100 + n % 700 / 100, n % 90 / 10], [context]) is None
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert watched.computed == count and peak < 150 * count
+
+
+def test_indicators_do_not_depend_on_the_pieces(monkeypatch):
+    for seed in range(100):
+        trades, _ = made_up_delivery(random.Random(seed))
+        columns = [np.array([t[n] for t in sorted(trades)], np.int64 if n < 3 else np.float64) for n in range(5)]
+        found = []
+        for size in (watch.PIECE_TRADES, 3):
+            monkeypatch.setattr(watch, "PIECE_TRADES", size)
+            watched = DeliveryWatch(PARAMS)
+            watched.advance([column.copy() for column in columns], [(99, 1e6, 1.0, 2.0, 3.0, 4.0, 5.0, -400.0)])
+            found.append(watched.indicators)
+            monkeypatch.undo()
+        for whole, pieces in zip(*found):
+            assert pieces == pytest.approx(whole, nan_ok=True), seed

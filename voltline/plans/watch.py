@@ -18,6 +18,8 @@ from voltline.plans.signals import SignalParams, exceeds
 
 CONTEXT_FIELDS = ("spot", "actual", "forecast", "pct_delta", "pct_delta_filled", "estimated_actual", "forecasted_delta")
 TRADE_FIELDS = ("trade_exec_time", "trade_id", "price", "qt")
+#: Trades whose indicators are computed at a time, which bounds the memory for intermediate results.
+PIECE_TRADES = 500_000
 
 
 def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int = 0) -> np.ndarray:
@@ -55,12 +57,13 @@ def vwap_array(price: np.ndarray, qt: np.ndarray, window_mw: float, start: int =
     return out
 
 
-def _tail_start(units: np.ndarray, first: int, reach: int) -> int:
-    """Start of the shortest tail before ``first`` that holds at least ``reach`` units (or 0)."""
+def _tail_start(qt: np.ndarray, first: int, reach: int) -> int:
+    """Start of a short tail before ``first`` whose quantities make at least ``reach`` units (or 0)."""
     k = 64
     while True:
         lo = max(0, first - k)
-        if lo == 0 or int(units[lo:first].sum()) >= reach:
+        tail = qt[lo:first]
+        if lo == 0 or int(np.round(tail[tail > 0] * 1000.0).astype(np.int64).sum()) >= reach:
             return lo
         k *= 4
 
@@ -140,6 +143,7 @@ class DeliveryWatch:
         highest = np.maximum.accumulate(rank)
         in_order = np.ones(len(arrived), bool)
         in_order[len(arrived) - len(rank) + 1 :] = rank[1:] > highest[:-1]
+        del keys, rank, highest
         begin = 0
         while begin < len(arrived):
             if in_order[begin]:
@@ -176,17 +180,20 @@ class DeliveryWatch:
         self.computed, self.checked = min(self.computed, first), min(self.checked, first)
 
     def _compute(self) -> None:
-        p, first = self.params, self.computed
+        p = self.params
         _, _, price, qt = self.trades
         windows = (p.short_window, p.long_window)
-        units = np.where(qt[:first] > 0, np.round(np.nan_to_num(qt[:first]) * 1000.0), 0.0).astype(np.int64)
-        low = _tail_start(units, first, max(map(window_units, windows)))
-        fresh = [vwap_array(price[low:], qt[low:], window, first - low) for window in windows]
-        gap = _trailing_unpriced(price, first)
-        for old, span in zip(self.indicators[2:], (p.ema_short_span, p.ema_long_span)):
-            previous = old[first - 1] if first else np.nan
-            fresh.append(ewm_extend(price[first:], span, None if np.isnan(previous) else float(previous), gap))
-        self.indicators = [np.concatenate([old[:first], new]) for old, new in zip(self.indicators, fresh)]
+        parts = [[old[: self.computed]] for old in self.indicators]
+        for first in range(self.computed, len(price), PIECE_TRADES):
+            end = first + PIECE_TRADES
+            low = _tail_start(qt, first, max(map(window_units, windows)))
+            for part, window in zip(parts, windows):
+                part.append(vwap_array(price[low:end], qt[low:end], window, first - low))
+            gap = _trailing_unpriced(price, first)
+            for part, span in zip(parts[2:], (p.ema_short_span, p.ema_long_span)):
+                previous = part[-1][-1] if first else np.nan
+                part.append(ewm_extend(price[first:end], span, None if np.isnan(previous) else float(previous), gap))
+        self.indicators = [np.concatenate(part) for part in parts]
         self.computed = len(price)
 
     def _check(self, at: int | np.ndarray, known: int = 0) -> Signal | None:
