@@ -211,6 +211,26 @@ def test_block_max_search_skips_but_never_loses(bar):
         assert (scores == total[found]).all()
 
 
+@pytest.mark.parametrize("sums", [1, 2000, 10**6])
+def test_limits_of_many_queries_hold_for_every_document(monkeypatch, sums):
+    monkeypatch.setattr(search, "SUMS_PER_STEP", sums)
+    rng = np.random.default_rng(2)
+    df = np.array([2, 40, 300, 301, 650, 999])
+    docs = [np.sort(rng.choice(1001, n, replace=False)) for n in df]
+    shard = search.Shard(1001, df, np.concatenate(docs), rng.random(df.sum()) * 5)
+    queries = [np.array(terms, int) for terms in ([], [0, 1], [5], [0, 2, 4], [1, 3, 4, 5], range(6))]
+    limits = list(shard.limits(queries))
+    assert len(limits) == len(queries)
+    for terms, row in zip(queries, limits):
+        common = shard.sums(terms[terms >= shard.common])
+        assert (np.tile(row, search.BLOCK_DOCUMENTS) >= common).all()
+        alone, given = search.block_max_wand(shard, terms, 10), search.block_max_wand(shard, terms, 10, limits=row)
+        total = shard.sums(terms)
+        expected = np.flatnonzero((total >= np.sort(total)[-10]) & (total > 0))
+        assert alone[0].tolist() == given[0].tolist() == expected.tolist()
+        assert (alone[1] == total[expected]).all() and (given[1] == total[expected]).all()
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_files_are_split_at_separators(spark, scratch_dir, block):
     files = {"a.bin": [5, 6, 0, 0, 7, 0], "b.bin": [0, 9, 9, 9, 9, 9, 9, 9, 1], "c.bin": [], "d.bin": [3]}

@@ -23,16 +23,18 @@ from voltline.session import materialize
 
 WORD_BYTES = ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 K1, B = 1.2, 0.75
-#: Neighbouring documents that share one block maximum.
-BLOCK_DOCUMENTS = 32
+#: Documents that share one block maximum.
+BLOCK_DOCUMENTS = 2
 SHARD_WORDS = 10_000_000
 #: Words and queries that one pass over the index answers; both bound what is broadcast.
-TERMS_PER_PASS = 1_000_000
+TERMS_PER_PASS = 3_000_000
 QUERIES_PER_PASS = 50_000
+#: Block maxima are added up for as many queries at once as give so many sums.
+SUMS_PER_STEP = 2_500_000
 #: A word is common if one document in so many has it.
-COMMON_SHARE = 12
-#: Lists of common words that are looked up before documents are ruled out again.
-LISTS_PER_STEP = 8
+COMMON_SHARE = 16
+#: Documents that are scored first to raise the bar, if more than these can reach it.
+FIRST_DOCUMENTS = 64
 #: Scores of single words are multiples of this.
 GRAIN = 2.0**-28
 INDEX = "ids binary, lengths binary, terms binary, df binary, docs binary, counts binary"
@@ -127,60 +129,67 @@ class Shard:
     """Posting lists of one shard for the words that are asked for, numbered from rare to common.
 
     ``docs`` and ``scores`` hold all lists end to end, list ``t`` from ``starts[t]`` on. The lists of common words, from ``common``
-    on, are also kept as one row of scores each, with the best score of every block of neighbouring documents.
+    on, are also kept as one column of scores each, with the best score of every block. Document ``d`` is
+    in block ``d % len(blocks)``, and ``size`` is rounded up to full blocks.
     """
 
     def __init__(self, size: int, df: np.ndarray, docs: np.ndarray, scores: np.ndarray) -> None:
-        self.size, self.docs = size, docs
+        self.size, self.docs = -(-size // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS, docs
         # Sums of multiples of GRAIN are exact in any order, so equal documents tie in all shards.
         self.scores = np.round(scores / GRAIN) * GRAIN
         self.starts = np.append(0, np.cumsum(df))
-        self.best = np.maximum.reduceat(self.scores, self.starts[:-1]) if len(df) else np.empty(0)
         self.common = int(np.searchsorted(df, max(1, size // COMMON_SHARE)))
-        width = -(-size // BLOCK_DOCUMENTS) * BLOCK_DOCUMENTS
-        self.rows = np.zeros((len(df) - self.common, width))
+        columns = len(df) - self.common
         first = self.starts[self.common]
-        self.rows[np.repeat(np.arange(len(self.rows)), df[self.common :]), docs[first:]] = self.scores[first:]
-        self.blocks = self.rows.reshape(len(self.rows), -1, BLOCK_DOCUMENTS).max(axis=2)
+        self.columns = np.zeros((self.size, columns))
+        self.columns[docs[first:], np.repeat(np.arange(columns), df[self.common :])] = self.scores[first:]
+        self.blocks = self.columns.reshape(BLOCK_DOCUMENTS, self.size // BLOCK_DOCUMENTS, columns).max(axis=0)
 
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """What the lists of ``terms`` add to each document."""
         at = spread(self.starts[terms], self.starts[terms + 1] - self.starts[terms])
         return np.bincount(self.docs[at], self.scores[at], self.size).astype(np.float64, copy=False)
 
+    def limits(self, queries: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each query, the most that its common words can add to a document of each block: one matrix product for many queries."""
+        step = max(1, SUMS_PER_STEP // max(1, len(self.blocks)))
+        for start in range(0, len(queries), step):
+            asked = np.zeros((len(queries[start : start + step]), self.blocks.shape[1]))
+            for row, terms in zip(asked, queries[start:]):
+                row[terms[terms >= self.common] - self.common] = 1
+            yield from asked @ self.blocks.T
+
 
 def _kth(scores: np.ndarray, k: int) -> float:
     return float(np.partition(scores, -k)[-k]) if len(scores) >= k else 0.0
 
 
-def block_max_wand(shard: Shard, terms: np.ndarray, k: int, bar: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-    """Documents that can be among the ``k`` best for the ascending ``terms``, and their scores; ties with the k-th are included.
+def block_max_wand(shard: Shard, terms: np.ndarray, k: int, bar: float = 0.0, limits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Documents that can be among the ``k`` best for the distinct ``terms``, and their scores; ties with the k-th are included.
 
-    ``bar`` is a score that ``k`` documents are known to reach. WAND's pivot is the list from which on all lists together
-    stay below the bar: a document that occurs in those only is never looked at. Documents from before the pivot are taken a set at
-    a time. They go on only if the maxima of their blocks in the common lists left can lift them over the bar, which rises
-    with the scores found.
+    ``bar`` is a score that ``k`` documents are known to reach, and ``limits`` the query's row of ``Shard.limits``, if it is at hand.
+    The lists of rare words are shorter than the bounds on them, so all are read. The lists of common words are read only for
+    documents that the maxima of their block can lift over the bar. The most promising documents go first, as they raise the bar.
     """
-    ahead = np.append(np.cumsum(shard.best[terms][::-1])[::-1], 0.0)
-    rare = int(np.searchsorted(terms, shard.common))
-    # The lists of rare words are shorter than the bounds on them, so all are read.
-    total = shard.sums(terms[:rare])
-    bar = max(bar, _kth(total, k))
-    pivot = max(rare, int(np.count_nonzero(ahead[:-1] >= bar)))
-    rows = terms[rare:] - shard.common
-    for row in rows[: pivot - rare]:
-        total += shard.rows[row, : shard.size]
-    bar = max(bar, _kth(total, k)) if pivot > rare else bar
-    left = shard.blocks[rows[pivot - rare :]].sum(axis=0)
-    docs = np.flatnonzero((total > 0) & (total + np.repeat(left, BLOCK_DOCUMENTS)[: shard.size] >= bar))
-    scores = total[docs]
-    for at in range(pivot, len(terms), LISTS_PER_STEP):
-        step = rows[at - rare : at - rare + LISTS_PER_STEP]
-        scores = scores + shard.rows[step[:, None], docs].sum(axis=0)
-        bar = max(bar, _kth(scores, k))
-        near = scores + ahead[min(at + LISTS_PER_STEP, len(terms))] >= bar
-        docs, scores = docs[near], scores[near]
-    best = (scores > 0) & (scores >= max(bar, _kth(scores, k)))
+    limits = next(shard.limits([terms])) if limits is None else limits
+    total = shard.sums(terms[terms < shard.common])
+    common = terms[terms >= shard.common] - shard.common
+
+    def score(docs: np.ndarray) -> np.ndarray:
+        return total[docs] + shard.columns[docs[:, None], common].sum(axis=1)
+
+    bound = (total.reshape(BLOCK_DOCUMENTS, -1) + limits).ravel()
+    near = bound >= max(bar, GRAIN)
+    first = max(k, FIRST_DOCUMENTS)
+    if np.count_nonzero(near) > first:
+        # The best of each of so many stretches.
+        width = shard.size // first
+        best = bound[: first * width].reshape(first, width).argmax(axis=1) + np.arange(first) * width
+        bar = max(bar, _kth(score(best), k))
+        near = bound >= max(bar, GRAIN)
+    docs = np.flatnonzero(near)
+    scores = score(docs)
+    best = scores >= max(bar, GRAIN, _kth(scores, k))
     return docs[best], scores[best]
 
 
@@ -217,11 +226,11 @@ def _search(index: DataFrame, asked: pa.Table, average: float, k: int) -> DataFr
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, numbers, shard = _load(batch, row, known, idf, average)
-                for n in range(len(queries)):
-                    terms = numbers[wanted[starts[n] : starts[n + 1]]]
-                    terms = np.sort(terms[terms >= 0])
-                    if len(terms):
-                        docs, scores = block_max_wand(shard, terms, k, best_scores[n, -1])
+                asked = [numbers[wanted[lo:hi]] for lo, hi in zip(starts[:-1], starts[1:])]
+                asked = [terms[terms >= 0] for terms in asked]
+                for n, (terms, limits) in enumerate(zip(asked, shard.limits(asked))):
+                    docs, scores = block_max_wand(shard, terms, k, best_scores[n, -1], limits)
+                    if len(docs):
                         docs, scores = np.append(best_ids[n], ids[docs]), np.append(best_scores[n], scores)
                         top = np.lexsort((docs, -scores))[:k]
                         best_ids[n], best_scores[n] = docs[top], scores[top]
